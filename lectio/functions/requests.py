@@ -35,7 +35,7 @@ def parse_object(body: Column) -> Column:
 
 def field(v: Column, key: str) -> Column:
     """The raw variant value of ``key`` (SQL null when the key is absent)."""
-    return F.variant_get(v, f"$.{key}")
+    return F.variant_get(v, f"$.{key}", "variant")
 
 
 def field_kind(v: Column, key: str) -> Column:

@@ -45,10 +45,11 @@ def python_round1(x: float) -> float:
 
 
 class TenthsGrid:
-    """The doubles 1.0, 1.1, ..., 10.0 and exact thresholds for half-even rounding.
+    """The doubles lo/10, ..., hi/10 and exact thresholds for half-even rounding.
 
-    ``index(x)`` returns the grid position that ``round(x, 1)`` lands on, for any
-    double in [1, 10], using only comparisons against precomputed doubles, so a
+    ``thresholds[k]`` is the least double that Python's ``round(x, 1)`` sends to
+    ``values[k + 1]``; so the grid position of ``round(x, 1)`` for any x within
+    the grid is the number of thresholds at most x (a ``searchsorted``), and a
     vector of values rounds exactly like Python without per-element calls.
     """
 
