@@ -21,5 +21,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def dedupe_by(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Keep one row per ``key`` (redelivered copies repeat every column)."""
-    return df.dropDuplicates([key])
+    """Keep one row per ``key``.
+
+    A redelivered request repeats every column of its first delivery, so one
+    row per ``key`` is one row per distinct row.  ``distinct`` plans a hash
+    aggregate that drops copies map-side before the shuffle, where
+    ``dropDuplicates([key])`` would sort every row to keep the first.
+    """
+    assert key in df.columns
+    return df.distinct()

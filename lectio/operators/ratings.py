@@ -40,7 +40,12 @@ def decode_rating_requests(raw: DataFrame) -> DataFrame:
     Malformed: not exactly one JSON object, ``id`` neither string nor null, or
     ``rating`` neither number nor null (a quoted number is malformed).
     """
-    parsed = dedupe_by(raw).select("seq", "received_at", parse_object(F.col("body")).alias("_v"))
+    return decode_rating_requests_stream(dedupe_by(raw))
+
+
+def decode_rating_requests_stream(raw: DataFrame) -> DataFrame:
+    """Row-wise decoding that keeps redelivered copies (usable on a stream)."""
+    parsed = raw.select("seq", "received_at", parse_object(F.col("body")).alias("_v"))
     kinds = parsed.select("seq", "received_at", "_v", field_kind(F.col("_v"), "id").alias("_ik"),
                           field_kind(F.col("_v"), "rating").alias("_rk"))
     malformed = (F.col("_v").isNull() | ~F.col("_ik").isin("absent", "null", "string")

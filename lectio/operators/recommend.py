@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lectio.functions.labels import REASON_COMMUNITY, REASON_SHARED_PREFIX
 
-EMPTY = F.array().cast("array<string>")
+def empty_strings():
+    return F.array().cast("array<string>")
 
 
 def talk_features(catalog: DataFrame) -> DataFrame:
@@ -54,15 +55,15 @@ def score_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
     src = features.select(F.col("id").alias("source_id"), F.col("subjects").alias("s_subjects"),
                           F.col("tags").alias("s_tags"))
     joined = pairs.join(cand, "id", "inner").join(src, "source_id", "inner")
-    s_subj = F.coalesce(F.col("s_subjects"), EMPTY)
-    c_subj = F.coalesce(F.col("subjects"), EMPTY)
+    s_subj = F.coalesce(F.col("s_subjects"), empty_strings())
+    c_subj = F.coalesce(F.col("subjects"), empty_strings())
     shared = F.array_distinct(F.filter(s_subj, lambda x: F.array_contains(c_subj, x)))
     return joined.select(
         "source_id", "id", "title", "speaker", "image", "subjects",
         F.coalesce(F.col("avg_rating"), F.lit(0.0)).alias("rating"),
         F.size(F.array_intersect(s_subj, c_subj)).alias("subject_match"),
-        F.size(F.array_intersect(F.coalesce(F.col("s_tags"), EMPTY),
-                                 F.coalesce(F.col("c_tags"), EMPTY))).alias("tag_match"),
+        F.size(F.array_intersect(F.coalesce(F.col("s_tags"), empty_strings()),
+                                 F.coalesce(F.col("c_tags"), empty_strings()))).alias("tag_match"),
         shared.alias("shared_subjects"),
     )
 

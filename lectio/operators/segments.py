@@ -63,3 +63,21 @@ def running_max_before(df: DataFrame, order: str, value: str, span: int = DEFAUL
     best = F.when(prev_inside.isNull(), F.col("_off_max")).when(
         F.col("_off_max").isNull(), prev_inside).otherwise(F.greatest(prev_inside, F.col("_off_max")))
     return joined.withColumn("_max_before", best).drop(seg, "_off_max")
+
+
+def ordered_collect(df: DataFrame, keys: list[str], order: str, value: Column,
+                    span: int = DEFAULT_SPAN, name: str = "values") -> DataFrame:
+    """Per ``keys``, the array of ``value`` in ascending ``order``.
+
+    Each key's rows are first collected and sorted per ``seq`` segment (at most
+    ``span`` rows each, spread over tasks), and only the already sorted segment
+    arrays are concatenated per key.
+    """
+    seg = "_seg"
+    d = df.withColumn(seg, segment_of(F.col(order), span))
+    per_seg = d.groupBy(*keys, seg).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), value.alias("_v")))).alias("_part"))
+    per_key = per_seg.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(seg), F.col("_part")))).alias("_parts"))
+    return per_key.select(*keys, F.transform(F.flatten(F.transform("_parts", lambda p: p["_part"])),
+                                             lambda e: e["_v"]).alias(name))

@@ -11,7 +11,8 @@ from lectio.operators.common import broadcast_if_small
 from lectio.sources.documents import json_documents
 from lectio.sources.tables import Tables
 
-EMPTY = F.array().cast("array<string>")
+def empty_strings():
+    return F.array().cast("array<string>")
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("talks")))
     return counts.join(lookup, "tag", "left").select(
         "tag", "rows", "talks", F.col("subject_pairs").isNotNull().alias("mapped"),
-        F.coalesce(F.array_distinct(F.transform("subject_pairs", lambda p: p["subject"])), EMPTY)
+        F.coalesce(F.array_distinct(F.transform("subject_pairs", lambda p: p["subject"])), empty_strings())
         .alias("subjects"))
 
 
@@ -221,7 +222,7 @@ def talk_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy)
     return attrs.select("id", F.coalesce("title", F.lit("")).alias("title"),
                         F.col("main_image_url").alias("image"),
-                        F.coalesce("subjects", EMPTY).alias("subjects"))
+                        F.coalesce("subjects", empty_strings()).alias("subjects"))
 
 
 def talk_detail_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,4 +232,4 @@ def talk_detail_view(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce("description", F.lit("")).alias("description"),
                        F.coalesce("duration", F.lit("")).alias("duration"),
                        F.coalesce("url", F.lit("")).alias("url"),
-                       F.coalesce("subjects", EMPTY).alias("subjects"))
+                       F.coalesce("subjects", empty_strings()).alias("subjects"))

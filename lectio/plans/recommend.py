@@ -109,3 +109,12 @@ def related_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (t.talks.select("id", "slug").join(by_slug, "slug", "left")
             .select("id", F.coalesce(F.col("in_links"), F.lit(0)).alias("in_links"),
                     F.coalesce(F.col("sources"), F.lit(0)).alias("sources")))
+
+
+def related_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Talks grouped into components of the undirected related-link graph."""
+    from lectio.operators.graph import connected_components, with_component_sizes
+    t = Tables(spark, tables_dir)
+    edges = cat.related_edges(t.related, t.talks).select(F.col("source_id").alias("src"),
+                                                         F.col("target_id").alias("dst"))
+    return with_component_sizes(connected_components(t.talks.select("id"), edges))

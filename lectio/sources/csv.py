@@ -51,3 +51,46 @@ def write_csv(df: DataFrame, path: str, dialect: str, mode: str = "overwrite") -
        .options(header="true", ignoreLeadingWhiteSpace="false",
                 ignoreTrailingWhiteSpace="false", **opts)
        .csv(path))
+
+
+def _normalised(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Null and empty text compare equal in a round trip."""
+    return df.select([F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
+
+
+def round_trip_report(name: str, source: DataFrame, read_back: DataFrame) -> DataFrame:
+    """One row: ``table``, records read, and source rows lacking an identical read row
+    (a multiset difference, computed as one distributed ``exceptAll``)."""
+    cols = source.columns
+    missing = _normalised(source, cols).exceptAll(_normalised(read_back, cols))
+    rows = read_back.select(F.count(F.lit(1))).scalar()
+    mismatched = missing.select(F.count(F.lit(1))).scalar()
+    spark = source.sparkSession
+    return spark.range(1).select(F.lit(name).alias("table"), rows.alias("rows"), mismatched.alias("mismatched"))
+
+
+def ingest_csv_tables(spark: SparkSession, csv_dir: str, output: str | None = None,
+                      reference_dir: str | None = None,
+                      tables: dict[str, str] | None = None) -> DataFrame:
+    """Read each raw export folder ``csv_dir/<table>`` with its dialect and declared
+    string schema, write it as Parquet under ``output`` when given, and report
+    the rows read and, against ``reference_dir`` tables, the rows that differ."""
+    from lectio.schemas import TABLE_SCHEMAS
+    from lectio.sources.tables import read_table
+
+    reports = []
+    for name, dialect in (tables or TABLE_DIALECTS).items():
+        read_back = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}", TABLE_SCHEMAS[name], dialect)
+        if output:
+            read_back.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{name}.parquet")
+            read_back = spark.read.parquet(f"{output.rstrip('/')}/{name}.parquet")
+        if reference_dir:
+            reports.append(round_trip_report(name, read_table(spark, reference_dir, name), read_back))
+        else:
+            reports.append(spark.range(1).select(
+                F.lit(name).alias("table"), read_back.select(F.count(F.lit(1))).scalar().alias("rows"),
+                F.lit(None).cast("bigint").alias("mismatched")))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
