@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER_LITERAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _JSON_BLANKS = r"[ \t\r\n]+"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -25,12 +25,24 @@ def _skeleton(text: Column) -> Column:
     return F.regexp_replace(out, _JSON_BLANKS, "")
 
 
-def parse_object(body: Column) -> Column:
-    """The body as a VARIANT when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    complete = F.length(_skeleton(body)) == F.length(_skeleton(F.to_json(v)))
-    return F.when(v.isNotNull() & is_object & complete, v)
+def object_or_null(body: Column, parsed: Column) -> Column:
+    """``parsed`` (``try_parse_json(body)``) when the body is exactly one JSON object, else null."""
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    complete = F.length(_skeleton(body)) == F.length(_skeleton(F.to_json(parsed)))
+    return F.when(parsed.isNotNull() & is_object & complete, parsed)
+
+
+def parse_objects(df, keep: list[str], body: str = "body", keys: tuple[str, ...] = ()):
+    """Add ``_v`` (the body as one JSON object, else null) and ``_k_<key>`` field kinds.
+
+    Parsing and the structural check run once per row, behind generators,
+    however many later expressions and pushed-down filters read the result.
+    """
+    from lectio.operators.common import materialize
+    parsed = materialize(df, [*keep, body], {"_p": F.try_parse_json(F.col(body))})
+    checked = materialize(parsed, keep, {"_v": object_or_null(F.col(body), F.col("_p"))})
+    return materialize(checked, keep, {"_v": F.col("_v"),
+                                       **{f"_k_{k}": field_kind(F.col("_v"), k) for k in keys}})
 
 
 def field(v: Column, key: str) -> Column:

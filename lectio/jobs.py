@@ -86,7 +86,7 @@ def job_submit_ratings(spark, a):
                                             catalog.select(F.col("_id").alias("id")))
     ok = validated.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
     state = catalog.select(F.col("_id").alias("id"), "avg_rating", "num_votes")
-    finals, _ = rt.fold_states(ok, state, a.span)
+    finals = rt.fold_states(ok, state, a.span)
     if a.output_catalog.rstrip("/") == a.catalog.rstrip("/"):
         raise SystemExit("the new catalog snapshot must not overwrite the one it reads")
     _write(rt.update_ratings(catalog, finals), a.output_catalog)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectio.functions import labels as L
-from lectio.functions.requests import field, field_kind, parse_object, string_field
+from lectio.functions.requests import field, parse_objects, string_field
 from lectio.functions.text import is_blank, trim_unicode
 from lectio.operators.common import dedupe_by
 from lectio.operators.segments import DEFAULT_SPAN, ordered_collect, running_totals
@@ -101,9 +101,7 @@ def decode_assignment_requests(raw: DataFrame) -> DataFrame:
 
 def decode_assignment_requests_stream(raw: DataFrame) -> DataFrame:
     """Row-wise decoding that keeps redelivered copies (usable on a stream)."""
-    parsed = raw.select("seq", "received_at", parse_object(F.col("body")).alias("_v"))
-    kinds = parsed.select("seq", "received_at", "_v",
-                          *[field_kind(F.col("_v"), k).alias(f"_k_{k}") for k in ASSIGNMENT_KEYS])
+    kinds = parse_objects(raw, ["seq", "received_at"], keys=ASSIGNMENT_KEYS)
     bad_field = F.lit(False)
     for k in ASSIGNMENT_KEYS:
         bad_field = bad_field | ~F.col(f"_k_{k}").isin("absent", "null", "string")

@@ -20,6 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def materialize(df: DataFrame, keep: list[str], exprs: dict[str, "F.Column"]) -> DataFrame:
+    """Evaluate ``exprs`` once per row, behind a generator.
+
+    Catalyst may push a later filter below an ordinary projection and inline
+    the projected expressions into it, evaluating an expensive expression
+    (JSON parsing, regular expressions) once per reference.  A filter on a
+    generator's output cannot move below the generator, so expressions
+    produced by ``inline`` of a one-element array are computed exactly once.
+    """
+    row = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def dedupe_by(df: DataFrame, key: str = "seq") -> DataFrame:
     """Keep one row per ``key``.
 

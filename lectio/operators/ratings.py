@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectio.functions import labels as L
-from lectio.functions.requests import double_field, field_kind, parse_object, string_field
+from lectio.functions.requests import double_field, parse_objects, string_field
 from lectio.functions.rounding import TenthsGrid
 from lectio.functions.text import is_blank
 from lectio.operators.common import dedupe_by
@@ -45,11 +45,9 @@ def decode_rating_requests(raw: DataFrame) -> DataFrame:
 
 def decode_rating_requests_stream(raw: DataFrame) -> DataFrame:
     """Row-wise decoding that keeps redelivered copies (usable on a stream)."""
-    parsed = raw.select("seq", "received_at", parse_object(F.col("body")).alias("_v"))
-    kinds = parsed.select("seq", "received_at", "_v", field_kind(F.col("_v"), "id").alias("_ik"),
-                          field_kind(F.col("_v"), "rating").alias("_rk"))
-    malformed = (F.col("_v").isNull() | ~F.col("_ik").isin("absent", "null", "string")
-                 | ~F.col("_rk").isin("absent", "null", "number"))
+    kinds = parse_objects(raw, ["seq", "received_at"], keys=("id", "rating"))
+    malformed = (F.col("_v").isNull() | ~F.col("_k_id").isin("absent", "null", "string")
+                 | ~F.col("_k_rating").isin("absent", "null", "number"))
     return kinds.select(
         "seq", "received_at",
         F.when(~malformed, string_field(F.col("_v"), "id")).alias("talk_id"),
@@ -188,70 +186,83 @@ def _grid_index(value) -> F.Column:
     return (F.round(value * 10).cast("int") - F.lit(_GRID_LO))
 
 
-def _segmented(votes: DataFrame, state: DataFrame, span: int) -> DataFrame:
-    """Accepted votes with their segment, the count before the segment, and the talk's start."""
+def _segmented(votes: DataFrame, state: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
+    """Accepted votes with their segment, and per (talk, segment): its size, its
+    0-based position among the talk's segments, whether it is the last, the
+    count before it and the talk's starting state."""
     v = votes.select("seq", "talk_id", "rating").withColumn("_seg", segment_of(F.col("seq"), span))
     per_seg = v.groupBy("talk_id", "_seg").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy("talk_id").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    first = Window.partitionBy("talk_id").orderBy("_seg")
-    st = state.select(F.col("id").alias("talk_id"),
-                      F.coalesce(F.col("avg_rating"), F.lit(0.0)).alias("_start_avg"),
-                      F.coalesce(F.col("num_votes"), F.lit(0)).cast("bigint").alias("_start_n"))
+    order = Window.partitionBy("talk_id").orderBy("_seg")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    st = state.select(F.col("id").alias("talk_id"), F.col("avg_rating").alias("_a"), F.col("num_votes").alias("_n"))
     segs = (per_seg.join(st, "talk_id", "left")
             .select("talk_id", "_seg", "_c",
-                    F.coalesce(F.col("_start_avg"), F.lit(0.0)).alias("_start_avg"),
-                    F.coalesce(F.col("_start_n"), F.lit(0)).alias("_start_n"),
-                    (F.coalesce(F.col("_start_n"), F.lit(0))
-                     + F.coalesce(F.sum("_c").over(before), F.lit(0))).alias("_n_start"),
-                    (F.row_number().over(first) == 1).alias("_first")))
+                    F.coalesce(F.col("_a"), F.lit(0.0)).alias("_start_avg"),
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("_start_n"),
+                    (F.row_number().over(order) - 1).alias("_j"),
+                    F.count(F.lit(1)).over(Window.partitionBy("talk_id")).alias("_segs_of_talk"),
+                    F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before")))
+    segs = segs.select("talk_id", "_seg", "_c", "_start_avg", "_start_n", "_j",
+                       (F.col("_j") == 0).alias("_first"), (F.col("_j") == F.col("_segs_of_talk") - 1).alias("_last"),
+                       (F.col("_start_n") + F.col("_before")).alias("_n_start"))
     return v, segs
 
 
-def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> tuple[DataFrame, DataFrame]:
-    """Fold accepted votes ``(seq, talk_id, rating)`` into starting states
-    ``(id, avg_rating, num_votes)``; missing states start at ``(0, 0)``.
+def segment_starts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> tuple[DataFrame, DataFrame]:
+    """Votes by segment, and each segment's starting ``(mean, count)``.
 
-    Returns ``(finals, segments)``: per talk ``id, start_avg, start_votes,
-    avg_rating, num_votes, applied``; and per segment its starting mean and count.
+    A talk's first segment starts from its own state.  A later segment starts
+    where the earlier ones leave it: each earlier segment folds into a 101-entry
+    transition table over the tenths grid (the first one from its exact start),
+    and the tables compose in order.  Only non-final segments are summarised,
+    so a talk with one segment (the common case) costs nothing here.
     """
     v, segs = _segmented(votes, state, span)
-    rows = v.join(segs.select("talk_id", "_seg", "_n_start", "_start_avg", "_first"), ["talk_id", "_seg"])
+    inner = segs.filter(~F.col("_last"))
+    rows = v.join(inner.select("talk_id", "_seg", "_n_start", "_start_avg", "_first"), ["talk_id", "_seg"])
     summaries = _by_segment(rows).mapInPandas(_summarise_partition, SEGMENT_SUMMARY_SCHEMA)
-    info = summaries.join(segs, ["talk_id", "_seg"])
-    per_talk = info.groupBy("talk_id").agg(
-        F.array_sort(F.collect_list(F.struct("_seg", "_end", "_table", "_c", "_n_start"))).alias("_segs"),
-        F.first("_start_avg").alias("start_avg"), F.first("_start_n").alias("start_votes"),
-        F.sum("_c").alias("applied"))
-    first_idx = _grid_index(F.get(F.col("_segs"), 0)["_end"])
-    # after[j]: grid index after segment j; later segments apply their tables in order.
+    per_talk = summaries.groupBy("talk_id").agg(
+        F.array_sort(F.collect_list(F.struct("_seg", "_end", "_table"))).alias("_parts"))
+    first_idx = _grid_index(F.get(F.col("_parts"), 0)["_end"])
+    # after[j]: grid index after non-final segment j; later ones apply their tables in order.
     after = F.aggregate(
-        F.slice(F.col("_segs"), 2, F.greatest(F.size("_segs") - 1, F.lit(1))),
+        F.slice(F.col("_parts"), 2, F.greatest(F.size("_parts") - 1, F.lit(1))),
         F.array(first_idx),
-        lambda acc, s: F.concat(acc, F.array(F.element_at(s["_table"], F.element_at(acc, -1) + 1))))
-    with_after = per_talk.withColumn("_after", after)
-    finals = with_after.select(
-        F.col("talk_id").alias("id"), "start_avg", "start_votes",
-        _grid_value(F.element_at(F.col("_after"), -1)).alias("avg_rating"),
-        (F.col("start_votes") + F.col("applied")).cast("bigint").alias("num_votes"),
-        F.col("applied").cast("bigint").alias("applied"))
-    exploded = with_after.select("talk_id", "start_avg", "_after",
-                                 F.posexplode("_segs").alias("_j", "_s"))
-    seg_starts = exploded.select(
-        "talk_id", F.col("_s._seg").alias("_seg"), F.col("_s._n_start").alias("_n_start"),
-        F.when(F.col("_j") == 0, F.col("start_avg"))
-        .otherwise(_grid_value(F.element_at(F.col("_after"), F.col("_j").cast("int"))))
-        .alias("_seg_avg"))
-    return finals, seg_starts
+        lambda acc, part: F.concat(acc, F.array(F.element_at(part["_table"], F.element_at(acc, -1) + 1))))
+    composed = per_talk.select("talk_id", after.alias("_after"))
+    starts = segs.join(composed, "talk_id", "left").select(
+        "talk_id", "_seg", "_n_start",
+        F.when(F.col("_j") == 0, F.col("_start_avg"))
+        .otherwise(_grid_value(F.element_at(F.col("_after"), F.col("_j").cast("int")))).alias("_seg_avg"))
+    return v, starts, segs
 
 
 def rating_receipts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """For every folded vote: the mean before and after it and the new vote total."""
-    _, seg_starts = fold_states(votes, state, span)
-    v = votes.select("seq", "talk_id", "rating").withColumn("_seg", segment_of(F.col("seq"), span))
-    rows = v.join(seg_starts, ["talk_id", "_seg"])
+    v, starts, _ = segment_starts(votes, state, span)
+    rows = v.join(starts, ["talk_id", "_seg"])
     return _by_segment(rows).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
 
 
+def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Fold accepted votes ``(seq, talk_id, rating)`` into starting states
+    ``(id, avg_rating, num_votes)``; a talk without a state starts at ``(0, 0)``.
+
+    Returns per folded talk ``id, start_avg, start_votes, avg_rating,
+    num_votes, applied``: the final state is the talk's last receipt.
+    """
+    v, starts, segs = segment_starts(votes, state, span)
+    receipts = _by_segment(v.join(starts, ["talk_id", "_seg"])).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
+    last = receipts.groupBy("talk_id").agg(
+        F.max_by(F.struct("new_avg", "total_votes"), F.col("seq")).alias("_last"),
+        F.count(F.lit(1)).alias("applied"))
+    start = segs.filter(F.col("_first")).select("talk_id", "_start_avg", "_start_n")
+    return last.join(start, "talk_id").select(
+        F.col("talk_id").alias("id"), F.col("_start_avg").alias("start_avg"),
+        F.col("_start_n").alias("start_votes"), F.col("_last.new_avg").alias("avg_rating"),
+        F.col("_last.total_votes").alias("num_votes"), F.col("applied").cast("bigint"))
+
+
 def update_ratings(catalog: DataFrame, finals: DataFrame) -> DataFrame:
     """Overwrite ``avg_rating`` and ``num_votes`` of talks present in ``finals``; never insert."""
     f = finals.select(F.col("id").alias("_fid"), F.col("avg_rating").alias("_favg"),

@@ -68,14 +68,15 @@ def score_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-RANK_WINDOW = Window.partitionBy("source_id").orderBy(
-    F.col("subject_match").desc(), F.col("rating").desc(), F.col("tag_match").desc(),
-    F.col("id").asc())
+def rank_window():
+    """Lexicographic order within a source: shared subjects, rating, shared tags, then id."""
+    return Window.partitionBy("source_id").orderBy(
+        F.col("subject_match").desc(), F.col("rating").desc(), F.col("tag_match").desc(), F.col("id").asc())
 
 
 def rank_candidates(scored: DataFrame) -> DataFrame:
     """Every candidate with its 1-based rank within its source."""
-    return scored.withColumn("rank", F.row_number().over(RANK_WINDOW))
+    return scored.withColumn("rank", F.row_number().over(rank_window()))
 
 
 def reason(shared_subjects) -> F.Column:

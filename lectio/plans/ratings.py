@@ -23,8 +23,7 @@ def _ok_requests(t: Tables) -> DataFrame:
 
 
 def final_fold_states(t: Tables, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
-    finals, _ = rt.fold_states(_ok_requests(t), cat.seed_ratings(t.talks, seed), span)
-    return finals
+    return rt.fold_states(_ok_requests(t), cat.seed_ratings(t.talks, seed), span)
 
 
 def decode_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
