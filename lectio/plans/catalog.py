@@ -233,3 +233,12 @@ def talk_detail_view(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce("duration", F.lit("")).alias("duration"),
                        F.coalesce("url", F.lit("")).alias("url"),
                        F.coalesce("subjects", empty_strings()).alias("subjects"))
+
+
+def suggest_subjects(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Subjects suggested for interdisciplinary talks from titles and descriptions."""
+    from lectio.operators.suggest import suggest_subjects as suggest
+    core = _core(spark, tables_dir)
+    texts = core.select(F.col("_id").alias("id"),
+                        F.concat_ws(" ", F.col("title"), F.col("description")).alias("text"))
+    return suggest(texts, core.select(F.col("_id").alias("id"), "subjects"), k)

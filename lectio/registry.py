@@ -30,6 +30,7 @@ QUERIES = {
     "subject_cooccurrence": catalog.subject_cooccurrence,
     "talk_cards": catalog.talk_cards,
     "talk_detail_view": catalog.talk_detail_view,
+    "suggest_subjects": catalog.suggest_subjects,
     # recommendation
     "watch_next": recommend.watch_next,
     "related_candidates": recommend.related_candidates,
