@@ -90,9 +90,7 @@ def job_submit_ratings(spark, a):
     if a.output_catalog.rstrip("/") == a.catalog.rstrip("/"):
         raise SystemExit("the new catalog snapshot must not overwrite the one it reads")
     _write(rt.update_ratings(catalog, finals), a.output_catalog)
-    receipts = rt.rating_receipts(ok, state, a.span).drop("talk_id")
-    outcomes = validated.join(receipts, "seq", "left").select("seq", "talk_id", "status", "old_avg",
-                                                              "new_avg", "total_votes")
+    outcomes = rt.request_outcomes(validated, rt.rating_receipts(ok, state, a.span))
     _write(outcomes, a.output_outcomes, sort_by=["seq"])
 
 

@@ -85,7 +85,7 @@ def tag_profile(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     subjects in taxonomy order (without fallback) and the number of distinct
     mapped tag values.  The taxonomy is small and broadcast after a size check,
     so tags are never shuffled by tag value (tag popularity is skewed)."""
-    lookup = broadcast_if_small(taxonomy_by_tag(taxonomy))
+    lookup = broadcast_if_small(taxonomy_by_tag(taxonomy), bounded_by=taxonomy)
     tagged = tags.join(lookup, "tag", "left")
     return (tagged.groupBy("id").agg(
         F.array_sort(F.collect_list("tag")).alias("tags"),
@@ -108,7 +108,7 @@ def unmapped_tags(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each tag value equal to no taxonomy tag (null is one value), with its
     row count and number of distinct ids.  Partial aggregation runs before the
     shuffle on the tag, so popular tags do not pile up in one task."""
-    known = broadcast_if_small(taxonomy.select("tag").distinct())
+    known = broadcast_if_small(taxonomy.select("tag").distinct(), bounded_by=taxonomy)
     return (tags.join(known, "tag", "left_anti")
             .groupBy("tag").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("talks")))
 

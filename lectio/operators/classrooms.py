@@ -95,8 +95,12 @@ def replace_classrooms(current: DataFrame, incoming: DataFrame) -> DataFrame:
 # --- assignment requests -----------------------------------------------------------
 
 def decode_assignment_requests(raw: DataFrame) -> DataFrame:
-    """Typed assignment requests, one row per seq, telling an absent date from a null one."""
-    return decode_assignment_requests_stream(dedupe_by(raw))
+    """Typed assignment requests, one row per seq, telling an absent date from a null one.
+
+    Decoding precedes the removal of redelivered copies, so that shuffle moves
+    typed fields rather than raw bodies.
+    """
+    return decode_assignment_requests_stream(raw).distinct()
 
 
 def decode_assignment_requests_stream(raw: DataFrame) -> DataFrame:
@@ -154,9 +158,12 @@ def assignment_outcomes(classrooms: DataFrame, validated: DataFrame, span: int =
     ok = validated.filter(F.col("status") == L.OK).select("seq", "classroom_id")
     ranked = running_totals(ok, ["classroom_id"], "seq", {}, span)
     sizes = classrooms.select("classroom_id", F.coalesce(F.size("assignments"), F.lit(0)).alias("_size"))
-    idx = ranked.join(sizes, "classroom_id", "left").select(
-        "seq", (F.coalesce(F.col("_size"), F.lit(0)) + F.col("_n") - 1).cast("int").alias("entry_index"))
-    return validated.join(idx, "seq", "left").select("seq", "status", "classroom_id", "entry_index")
+    accepted = ranked.join(sizes, "classroom_id", "left").select(
+        "seq", F.lit(L.OK).alias("status"), "classroom_id",
+        (F.coalesce(F.col("_size"), F.lit(0)) + F.col("_n") - 1).cast("int").alias("entry_index"))
+    other = validated.filter(F.col("status") != L.OK).select(
+        "seq", "status", "classroom_id", F.lit(None).cast("int").alias("entry_index"))
+    return accepted.unionByName(other)
 
 
 # --- adding talks to a class's assigned list --------------------------------------

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when a bounded count shows it is small.
 
-    Counting stops after ``max_rows + 1`` rows, so the check itself stays cheap
-    on a large input; a larger side keeps the planner's own join choice.
+    The rows counted are those of ``bounded_by`` when given: a table whose row
+    count bounds ``df``'s (``df`` derived from it by projection, filter or
+    aggregation), so the check is a cheap scan instead of running ``df``'s own
+    plan.  Counting stops after ``max_rows + 1`` rows; a larger side keeps the
+    planner's own join choice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -23,7 +23,6 @@ from lectio.functions import labels as L
 from lectio.functions.requests import double_field, parse_objects, string_field
 from lectio.functions.rounding import TenthsGrid
 from lectio.functions.text import is_blank
-from lectio.operators.common import dedupe_by
 from lectio.operators.segments import DEFAULT_SPAN, segment_of
 
 GRID = TenthsGrid(0, 100)
@@ -37,10 +36,14 @@ _GRID_LO = GRID.lo
 def decode_rating_requests(raw: DataFrame) -> DataFrame:
     """Typed ``(seq, received_at, talk_id, rating, malformed)``, one row per seq.
 
+    Bodies are decoded where they are read and copies are removed afterwards,
+    so the shuffle that drops redelivered copies moves a few typed fields
+    rather than raw bodies (copies decode identically).
+
     Malformed: not exactly one JSON object, ``id`` neither string nor null, or
     ``rating`` neither number nor null (a quoted number is malformed).
     """
-    return decode_rating_requests_stream(dedupe_by(raw))
+    return decode_rating_requests_stream(raw).distinct()
 
 
 def decode_rating_requests_stream(raw: DataFrame) -> DataFrame:
@@ -263,6 +266,19 @@ def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) ->
         F.col("_last.total_votes").alias("num_votes"), F.col("applied").cast("bigint"))
 
 
+def request_outcomes(validated: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per request: accepted ones with their receipt, others with nulls.
+
+    Receipts exist exactly for the accepted requests, so the outcome table is a
+    union of the two disjoint parts rather than a join on seq.
+    """
+    ok = receipts.select("seq", "talk_id", F.lit(L.OK).alias("status"), "old_avg", "new_avg", "total_votes")
+    other = validated.filter(F.col("status") != L.OK).select(
+        "seq", "talk_id", "status", F.lit(None).cast("double").alias("old_avg"),
+        F.lit(None).cast("double").alias("new_avg"), F.lit(None).cast("bigint").alias("total_votes"))
+    return ok.unionByName(other)
+
+
 def update_ratings(catalog: DataFrame, finals: DataFrame) -> DataFrame:
     """Overwrite ``avg_rating`` and ``num_votes`` of talks present in ``finals``; never insert."""
     f = finals.select(F.col("id").alias("_fid"), F.col("avg_rating").alias("_favg"),

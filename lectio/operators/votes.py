@@ -63,10 +63,23 @@ def running_rating_summary(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFr
 
 
 def record_votes(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
-    """One outcome per distinct seq, with the running mean and count for ok votes."""
-    d = dedupe_by(votes).select("seq", "talk_id", rating_check(F.col("talk_id"), F.col("rating")).alias("status"))
-    running = running_rating_summary(votes, span).drop("talk_id")
-    return d.join(running, "seq", "left").select("seq", "talk_id", "status", "avg_rating", "total_votes")
+    """One outcome per distinct seq, with the running mean and count for ok votes.
+
+    Accepted votes carry their running figures and rejected ones carry nulls;
+    the two parts are disjoint by status, so a union (no join on seq) gives
+    one row per request.
+    """
+    d = dedupe_by(votes).select("seq", "talk_id", "rating",
+                                rating_check(F.col("talk_id"), F.col("rating")).alias("status"))
+    ok = d.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
+    run = running_totals(ok, ["talk_id"], "seq", {"_sum": F.col("rating")}, span).select(
+        "seq", "talk_id", F.lit(L.OK).alias("status"),
+        round_binary_half_up(F.col("_sum") / F.col("_n")).alias("avg_rating"),
+        F.col("_n").cast("bigint").alias("total_votes"))
+    rejected = d.filter(F.col("status") != L.OK).select(
+        "seq", "talk_id", "status", F.lit(None).cast("double").alias("avg_rating"),
+        F.lit(None).cast("bigint").alias("total_votes"))
+    return run.unionByName(rejected)
 
 
 def daily_vote_summary(votes: DataFrame) -> DataFrame:

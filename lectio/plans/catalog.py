@@ -174,7 +174,7 @@ def unresolved_related_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    lookup = broadcast_if_small(cat.taxonomy_by_tag(t.taxonomy))
+    lookup = broadcast_if_small(cat.taxonomy_by_tag(t.taxonomy), bounded_by=t.taxonomy)
     counts = (t.tags.filter(F.col("tag").isNotNull()).groupBy("tag")
               .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("talks")))
     return counts.join(lookup, "tag", "left").select(

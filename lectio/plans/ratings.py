@@ -55,9 +55,7 @@ def submit_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: in
     t = Tables(spark, tables_dir)
     validated = _validated(t)
     ok = validated.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
-    receipts = rt.rating_receipts(ok, cat.seed_ratings(t.talks, seed), span).drop("talk_id")
-    return validated.join(receipts, "seq", "left").select("seq", "talk_id", "status", "old_avg", "new_avg",
-                                                          "total_votes")
+    return rt.request_outcomes(validated, rt.rating_receipts(ok, cat.seed_ratings(t.talks, seed), span))
 
 
 def talk_stats(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
