@@ -99,9 +99,8 @@ def job_record_votes(spark, a):
     from lectio.sources.tables import read_table
     raw = read_table(spark, a.tables, "votes")
     outcomes = vt.record_votes(raw, a.span)
-    accepted = vt.accepted_votes(raw).join(outcomes.select("seq", "avg_rating", "total_votes"), "seq")
     rejected = vt.validate_votes(raw).filter(F.col("status") != L.OK)
-    accepted.write.mode("append").parquet(a.vote_log)
+    vt.append_votes(raw, a.vote_log)
     _write(rejected, a.quarantine, sort_by=["seq"])
     _write(outcomes, a.output_outcomes, sort_by=["seq"])
 
@@ -132,7 +131,7 @@ def job_replace_classrooms(spark, a):
     from lectio.operators import classrooms as cr
     from lectio.sources.documents import read_documents
     current = read_documents(spark, a.current, schemas.CLASSROOMS, a.current_format)
-    incoming = read_documents(spark, a.incoming, schemas.CLASSROOMS, a.incoming_format)
+    incoming = cr.with_created_at(read_documents(spark, a.incoming, schemas.CLASSROOMS, a.incoming_format))
     _write(cr.replace_classrooms(current, incoming), a.output)
 
 

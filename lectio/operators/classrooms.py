@@ -194,12 +194,25 @@ def add_assigned_talks(classrooms: DataFrame, outcomes: DataFrame, span: int = D
                     F.coalesce(F.size("_new"), F.lit(0)).alias("talks_added"))
 
 
-def lookup_classrooms(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
-    keys = requests.groupBy("classroom_id").agg(F.count_distinct("seq").alias("requests"))
-    info = classrooms.select("classroom_id", F.col("name").alias("_name"),
+def lookup_classrooms(requests: DataFrame, classrooms: DataFrame, by: str = "classroom_id") -> DataFrame:
+    """Status per requested class key (``by`` = ``classroom_id`` or ``name``), with
+    the class's name, student count and the number of distinct requests.
+
+    Looking up by name resolves a repeated name to its least classroom id.
+    """
+    keys = requests.groupBy(by).agg(F.count_distinct("seq").alias("requests"))
+    if by == "name":
+        classrooms = classrooms.join(class_ids_by_name(classrooms).withColumnRenamed("_class_id", "classroom_id"),
+                                     ["name", "classroom_id"], "left_semi")
+    info = classrooms.select(F.col(by).alias("_key"), F.col("name").alias("_name"),
                              F.coalesce(F.size("students"), F.lit(0)).alias("_students"), F.lit(True).alias("_ok"))
-    j = keys.join(info, "classroom_id", "left")
+    j = keys.join(info, keys[by] == info["_key"], "left")
     ok = F.col("_ok").isNotNull()
-    return j.select("classroom_id", F.when(ok, L.OK).otherwise(L.NOT_FOUND).alias("status"),
+    return j.select(by, F.when(ok, L.OK).otherwise(L.NOT_FOUND).alias("status"),
                     F.when(ok, F.col("_name")).alias("name"), F.when(ok, F.col("_students")).alias("students"),
                     "requests")
+
+
+def with_created_at(classrooms: DataFrame) -> DataFrame:
+    """Classroom documents with a missing creation time stamped with the load time."""
+    return classrooms.withColumn("created_at", F.coalesce(F.col("created_at"), F.current_timestamp()))

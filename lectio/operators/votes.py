@@ -45,6 +45,16 @@ def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFram
     return d.select("seq", "ts", "talk_id", "student_id", "rating", status.alias("status"))
 
 
+def append_votes(votes: DataFrame, path: str) -> None:
+    """Append accepted votes, each seq once, to the vote log at ``path``.
+
+    A vote without a client time is stamped with the time of the write; repeat
+    voters are kept, as both rating paths allow.
+    """
+    accepted_votes(votes).withColumn("ts", F.coalesce(F.col("ts"), F.current_timestamp())) \
+        .write.mode("append").parquet(path)
+
+
 def rating_summary(votes: DataFrame) -> DataFrame:
     """Per talk: the rounded mean of accepted votes and their number."""
     acc = accepted_votes(votes)

@@ -169,3 +169,19 @@ def test_assignment_ordering(spark):
                                  schemas.CLASSROOM_TALK_REQUESTS)
     talks = cr.add_assigned_talks(classrooms, cr.classroom_talk_outcomes(adds, classrooms)).first()
     assert talks.assigned_talks == ["10", "20"] and talks.talks_added == 2
+
+
+def test_lookup_by_name_and_defaults(spark, scratch):
+    classrooms = spark.createDataFrame([("c2", "A", ["s1", "s2"], None, None, None), ("c1", "A", None, None, None, None),
+                                        ("c3", "B", None, None, None, None)], schemas.CLASSROOMS)
+    requests = spark.createDataFrame([(1, "A"), (2, "A"), (3, "Z")], "seq bigint, name string")
+    got = {r.name: (r.status, r.students, r.requests) for r in cr.lookup_classrooms(requests, classrooms, "name").collect()}
+    assert got == {"A": ("ok", 0, 2), "Z": ("not_found", None, 1)}
+    stamped = cr.with_created_at(classrooms).filter(F.col("created_at").isNull()).count()
+    assert stamped == 0
+    votes = spark.createDataFrame([(1, None, "t", "s", 5.0), (1, None, "t", "s", 5.0), (2, None, "", "s", 5.0)],
+                                  schemas.VOTES)
+    vt.append_votes(votes, f"{scratch}/log")
+    vt.append_votes(votes, f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.count() == 2 and log.filter(F.col("ts").isNull()).count() == 0
