@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lectio.functions.labels import FALLBACK_SUBJECT
 from lectio.functions.text import clean_description
-from lectio.operators.common import broadcast_if_small
+from lectio.operators.common import broadcast_if_small, talk_ids
 
 TALK_COLUMNS = ("id", "slug", "speakers", "title", "url")
 CARD_FIELDS = ("id", "title", "slug", "url", "speaker", "image_url")
@@ -99,7 +99,7 @@ def tag_profile(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def classify_subjects(talks: DataFrame, tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Subjects per talk in taxonomy order, with the fallback subject when none match."""
     profile = tag_profile(tags, taxonomy)
-    return (talks.select("id").distinct().join(profile, "id", "left")
+    return (talk_ids(talks).join(profile, "id", "left")
             .select("id", with_fallback_subject(F.col("matched_subjects")).alias("subjects"),
                     F.coalesce(F.col("matched_tags"), F.lit(0)).alias("matched_tags")))
 
@@ -225,7 +225,7 @@ def seed_ratings(talks: DataFrame, seed: int = 0) -> DataFrame:
     from lectio.functions.hashing import uniform_from_key
     from lectio.functions.rounding import round_shortest_half_up
 
-    ids = talks.select("id").distinct()
+    ids = talk_ids(talks)
     u = uniform_from_key(seed, "avg_rating", F.col("id"))
     v = uniform_from_key(seed, "num_votes", F.col("id"))
     return ids.select("id", round_shortest_half_up(u * 9 + 1).alias("avg_rating"),

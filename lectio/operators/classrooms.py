@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lectio.functions import labels as L
 from lectio.functions.requests import field, parse_objects, string_field
 from lectio.functions.text import is_blank, trim_unicode
-from lectio.operators.common import dedupe_by
+from lectio.operators.common import dedupe_by, talk_ids
 from lectio.operators.segments import DEFAULT_SPAN, ordered_collect, running_totals
 
 ASSIGNMENT_KEYS = ("class_name", "prof_email", "subject", "video_id", "date")
@@ -80,7 +80,7 @@ def unknown_assigned_videos(classrooms: DataFrame, talks: DataFrame) -> DataFram
                                   ).select("classroom_id", "video_id", F.lit(0).alias("_in_a"),
                                            F.lit(True).alias("_in_t"))
     both = from_entries.unionByName(from_list).filter(~is_blank(F.col("video_id")))
-    unknown = both.join(talks.select(F.col("id").alias("video_id")).distinct(), "video_id", "left_anti")
+    unknown = both.join(talk_ids(talks, "video_id"), "video_id", "left_anti")
     return unknown.groupBy("classroom_id", "video_id").agg(
         F.sum("_in_a").cast("bigint").alias("in_assignments"), F.max("_in_t").alias("in_assigned_talks"))
 

@@ -38,6 +38,12 @@ def materialize(df: DataFrame, keep: list[str], exprs: dict[str, "F.Column"]) ->
     return df.select(*keep, F.inline(F.array(row)))
 
 
+def talk_ids(talks: DataFrame, alias: str = "id") -> DataFrame:
+    """The ids of a talk list.  Talk ids are the list's unique key, so this is a
+    projection, not a ``distinct`` (which would add a shuffle)."""
+    return talks.select(F.col("id").alias(alias))
+
+
 def dedupe_by(df: DataFrame, key: str = "seq") -> DataFrame:
     """Keep one row per ``key``.
 

@@ -23,6 +23,7 @@ from lectio.functions import labels as L
 from lectio.functions.requests import double_field, parse_objects, string_field
 from lectio.functions.rounding import TenthsGrid
 from lectio.functions.text import is_blank
+from lectio.operators.common import talk_ids
 from lectio.operators.segments import DEFAULT_SPAN, segment_of
 
 GRID = TenthsGrid(0, 100)
@@ -60,7 +61,7 @@ def decode_rating_requests_stream(raw: DataFrame) -> DataFrame:
 
 def validate_rating_requests(decoded: DataFrame, talks: DataFrame) -> DataFrame:
     """First failing check wins: malformed, missing field, out of range, unknown talk."""
-    known = talks.select(F.col("id").alias("_known_id")).distinct()
+    known = talk_ids(talks, "_known_id")
     d = decoded.join(known, decoded["talk_id"] == known["_known_id"], "left")
     status = (F.when(F.col("malformed"), L.MALFORMED)
               .when(is_blank(F.col("talk_id")) | F.col("rating").isNull(), L.MISSING_FIELD)

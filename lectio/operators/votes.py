@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectio.functions import labels as L
 from lectio.functions.rounding import round_binary_half_up
 from lectio.functions.text import is_blank
-from lectio.operators.common import dedupe_by
+from lectio.operators.common import dedupe_by, talk_ids
 from lectio.operators.segments import DEFAULT_SPAN, running_max_before, running_totals
 
 
@@ -39,7 +39,7 @@ def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFram
     d = dedupe_by(votes)
     status = rating_check(F.col("talk_id"), F.col("rating"))
     if talks is not None:
-        known = talks.select(F.col("id").alias("_known_id")).distinct()
+        known = talk_ids(talks, "_known_id")
         d = d.join(known, d["talk_id"] == known["_known_id"], "left")
         status = F.when(status != L.OK, status).when(F.col("_known_id").isNull(), L.NOT_FOUND).otherwise(L.OK)
     return d.select("seq", "ts", "talk_id", "student_id", "rating", status.alias("status"))

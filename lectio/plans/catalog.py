@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectio.functions.labels import FALLBACK_SUBJECT, UNKNOWN_TALK_TITLE
 from lectio.operators import catalog as cat
-from lectio.operators.common import broadcast_if_small
+from lectio.operators.common import broadcast_if_small, talk_ids
 from lectio.sources.documents import json_documents
 from lectio.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def talk_tag_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lists = cat.collect_tags(t.tags)
-    return (t.talks.select("id").distinct().join(lists, "id", "left")
+    return (talk_ids(t.talks).join(lists, "id", "left")
             .select("id", "tags", F.coalesce(F.size("tags"), F.lit(0)).alias("tag_count")))
 
 
@@ -103,11 +103,11 @@ def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
 def catalog_input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality counts of the raw catalog inputs, one row per check."""
     t = Tables(spark, tables_dir)
-    talk_ids = t.talks.select("id").distinct()
+    ids = talk_ids(t.talks)
     detail_n = t.details.groupBy("id").agg(F.count(F.lit(1)).alias("details_n"))
     image_n = t.images.groupBy("id").agg(F.count(F.lit(1)).alias("images_n"))
     profile = cat.tag_profile(t.tags, t.taxonomy)
-    per_talk = (talk_ids.join(detail_n, "id", "left").join(image_n, "id", "left")
+    per_talk = (ids.join(detail_n, "id", "left").join(image_n, "id", "left")
                 .join(profile, "id", "left"))
     talk_checks = per_talk.agg(
         F.count(F.lit(1)).alias("talks"),
@@ -119,7 +119,7 @@ def catalog_input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.coalesce(F.size("matched_subjects"), F.lit(0)) == 0, 1).otherwise(0))
         .alias("interdisciplinary_talks"),
     )
-    orphans = (t.details.select("id").distinct().join(talk_ids, "id", "left_anti")
+    orphans = (t.details.select("id").distinct().join(ids, "id", "left_anti")
                .agg(F.count(F.lit(1)).alias("orphan_detail_ids")))
     slugs = t.talks.select(F.col("slug").alias("ref_slug")).distinct().withColumn("known", F.lit(True))
     sources = t.talks.select(F.col("id").alias("src_id"), F.col("slug").alias("src_slug"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lectio.operators import catalog as cat
 from lectio.operators import recommend as rec
+from lectio.operators.common import talk_ids
 from lectio.sources.tables import Tables
 
 
@@ -93,7 +94,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, seed: int = 0,
     t = Tables(spark, tables_dir)
     per_source = watch_next(spark, tables_dir, seed, k).groupBy("source_id").agg(
         F.count(F.lit(1)).alias("n"))
-    per_talk = (t.talks.select(F.col("id").alias("source_id")).distinct()
+    per_talk = (talk_ids(t.talks, "source_id")
                 .join(per_source, "source_id", "left")
                 .select(F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("n")))
     counts = per_talk.groupBy("n").agg(F.count(F.lit(1)).alias("talks"))

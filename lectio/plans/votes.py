@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lectio.operators import catalog as cat
 from lectio.operators import votes as vt
 from lectio.operators.segments import DEFAULT_SPAN
+from lectio.operators.common import talk_ids
 from lectio.sources.tables import Tables
 
 
@@ -31,7 +32,7 @@ def record_votes(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN)
 def talk_vote_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     summary = vt.rating_summary(t.votes)
-    return (t.talks.select(F.col("id").alias("talk_id")).distinct().join(summary, "talk_id", "left")
+    return (talk_ids(t.talks, "talk_id").join(summary, "talk_id", "left")
             .select("talk_id", F.coalesce(F.col("avg_rating"), F.lit(0.0)).alias("avg_rating"),
                     F.coalesce(F.col("total_votes"), F.lit(0)).cast("bigint").alias("total_votes")))
 
