@@ -82,8 +82,9 @@ def job_submit_ratings(spark, a):
     from lectio.sources.tables import read_table
     catalog = read_documents(spark, a.catalog, schemas.RATED_CATALOG, "parquet")
     raw = read_table(spark, a.tables, "rating_requests")
-    validated = rt.validate_rating_requests(rt.decode_rating_requests(raw),
-                                            catalog.select(F.col("_id").alias("id")))
+    from lectio.operators.common import cut_lineage
+    validated = cut_lineage(rt.validate_rating_requests(rt.decode_rating_requests(raw),
+                                                        catalog.select(F.col("_id").alias("id"))))
     ok = validated.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
     state = catalog.select(F.col("_id").alias("id"), "avg_rating", "num_votes")
     finals = rt.fold_states(ok, state, a.span)
@@ -109,8 +110,9 @@ def job_assign_videos(spark, a):
     from lectio.operators import classrooms as cr
     from lectio.sources.tables import read_table
     classrooms = spark.read.schema(schemas.CLASSROOMS).parquet(a.classrooms)
-    validated = cr.validate_assignments(cr.decode_assignment_requests(read_table(spark, a.tables, "assignment_requests")),
-                                        classrooms, a.default_date)
+    from lectio.operators.common import cut_lineage
+    validated = cut_lineage(cr.validate_assignments(
+        cr.decode_assignment_requests(read_table(spark, a.tables, "assignment_requests")), classrooms, a.default_date))
     _write(cr.append_assignments(classrooms, validated, a.span), a.output_classrooms)
     _write(cr.assignment_outcomes(classrooms, validated, a.span), a.output_outcomes, sort_by=["seq"])
 

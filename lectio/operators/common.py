@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,22 @@ def materialize(df: DataFrame, keep: list[str], exprs: dict[str, "F.Column"]) ->
     return df.select(*keep, F.inline(F.array(row)))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from stable storage.
+
+    With a checkpoint folder configured (shared storage on a cluster) this is a
+    reliable checkpoint: the rows are written once, later plans read them, and
+    a lost executor does not replay the work before this point.  Without one,
+    the rows are persisted to local disk, and lost blocks are recomputed from
+    the lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    return kept
+
+
 def talk_ids(talks: DataFrame, alias: str = "id") -> DataFrame:
     """The ids of a talk list.  Talk ids are the list's unique key, so this is a
     projection, not a ``distinct`` (which would add a shuffle)."""

@@ -11,18 +11,10 @@ with the number of rounds and a lost executor costs one round, not all.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _cut(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    kept.count()
-    return kept
+from lectio.operators.common import cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -37,8 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         ids.select(F.col("id").alias("dst")), "dst", "left_semi")
     both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         e.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()
-    both = _cut(both)
-    labels = _cut(ids.select("id", F.col("id").alias("label")))
+    both = cut_lineage(both)
+    labels = cut_lineage(ids.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         from_neighbours = (both.join(labels.select(F.col("id").alias("a"), F.col("label").alias("la")), "a")
                            .groupBy(F.col("b").alias("id")).agg(F.min("la").alias("m")))
@@ -48,7 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         parent = step.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
         jumped = step.join(parent, step["label"] == parent["pid"], "left").select(
             "id", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
-        jumped = _cut(jumped)
+        jumped = cut_lineage(jumped)
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:

@@ -160,20 +160,49 @@ def _summarise_partition(batches):
 RECEIPT_SCHEMA = "seq bigint, talk_id string, old_avg double, new_avg double, total_votes bigint"
 
 
-def _segment_receipts(pdf: pd.DataFrame) -> pd.DataFrame:
+def _receipt_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Receipts for a frame of complete segments sorted by (talk, segment, seq):
+    one pass over the rows, restarting from each segment's starting state."""
+    talk = pdf["talk_id"].tolist()
+    seg = pdf["_seg"].tolist()
     ratings = [float(x) for x in pdf["rating"].tolist()]
-    avg0 = float(pdf["_seg_avg"].iloc[0])
-    n0 = int(pdf["_n_start"].iloc[0])
-    after, _ = _fold_scalar(avg0, n0, ratings)
-    before = [avg0] + after[:-1]
-    return {"seq": pdf["seq"].astype("int64").tolist(), "talk_id": pdf["talk_id"].tolist(),
-            "old_avg": before, "new_avg": after,
-            "total_votes": list(range(n0 + 1, n0 + 1 + len(ratings)))}
+    start_avg = pdf["_seg_avg"].tolist()
+    start_n = pdf["_n_start"].tolist()
+    old, new, total = [], [], []
+    key, avg, n = None, 0.0, 0
+    for i, x in enumerate(ratings):
+        if (talk[i], seg[i]) != key:
+            key, avg, n = (talk[i], seg[i]), float(start_avg[i]), int(start_n[i])
+        old.append(avg)
+        avg = round((avg * n + x) / (n + 1), 1)
+        n += 1
+        new.append(avg)
+        total.append(n)
+    return pd.DataFrame({"seq": pdf["seq"].astype("int64").tolist(), "talk_id": talk,
+                         "old_avg": old, "new_avg": new, "total_votes": total})
+
+
+def complete_groups(batches, keys: list[str]):
+    """Frames holding only complete groups of a partition sorted by ``keys``: the
+    last group of each batch is held back and joined to the next batch."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        bounds = _group_bounds(pdf, keys)
+        if not bounds:
+            continue
+        cut = bounds[-1][0]
+        carry = pdf.iloc[cut:].reset_index(drop=True)
+        if cut:
+            yield pdf.iloc[:cut]
+    if carry is not None and len(carry):
+        yield carry
 
 
 def _receipts_partition(batches):
-    yield from map_sorted_groups(batches, ["talk_id", "_seg"], _segment_receipts,
-                                 ["seq", "talk_id", "old_avg", "new_avg", "total_votes"])
+    for frame in complete_groups(batches, ["talk_id", "_seg"]):
+        yield _receipt_rows(frame)
 
 
 def _by_segment(rows: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lectio.operators import catalog as cat
 from lectio.operators import classrooms as cr
+from lectio.operators.common import cut_lineage
 from lectio.operators.segments import DEFAULT_SPAN
 from lectio.sources.tables import Tables
 
 
 def _validated(t: Tables) -> DataFrame:
-    return cr.validate_assignments(cr.decode_assignment_requests(t.assignment_requests), t.classrooms)
+    """Validated assignment requests, materialised once for the append and the outcomes."""
+    return cut_lineage(cr.validate_assignments(cr.decode_assignment_requests(t.assignment_requests), t.classrooms))
 
 
 def decode_assignment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +22,8 @@ def decode_assignment_requests(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def validate_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validated(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return cr.validate_assignments(cr.decode_assignment_requests(t.assignment_requests), t.classrooms)
 
 
 def append_assignments(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:

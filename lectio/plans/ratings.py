@@ -10,12 +10,16 @@ from lectio.functions import labels as L
 from lectio.operators import catalog as cat
 from lectio.operators import ratings as rt
 from lectio.operators import votes as vt
+from lectio.operators.common import cut_lineage
 from lectio.operators.segments import DEFAULT_SPAN
 from lectio.sources.tables import Tables
 
 
 def _validated(t: Tables) -> DataFrame:
-    return rt.validate_rating_requests(rt.decode_rating_requests(t.rating_requests), t.talks)
+    """Validated requests, materialised once: every later step (segments, the
+    fold, receipts, outcomes) reads these typed rows instead of re-parsing bodies."""
+    checked = rt.validate_rating_requests(rt.decode_rating_requests(t.rating_requests), t.talks)
+    return cut_lineage(checked)
 
 
 def _ok_requests(t: Tables) -> DataFrame:
@@ -31,7 +35,8 @@ def decode_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validated(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return rt.validate_rating_requests(rt.decode_rating_requests(t.rating_requests), t.talks)
 
 
 def fold_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
