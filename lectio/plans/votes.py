@@ -84,3 +84,24 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_voted_talks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vt.top_voted_talks(Tables(spark, tables_dir).votes)
+
+
+def subject_vote_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vote log rates each subject's talks: talks with accepted votes,
+    accepted votes, and their mean (plain and rounded half up on the binary value).
+
+    Votes are summed per talk first, so the join to subjects and the explode
+    of subject lists see one row per talk, never one per vote.
+    """
+    from lectio.functions.rounding import round_binary_half_up
+    t = Tables(spark, tables_dir)
+    per_talk = vt.accepted_votes(t.votes).groupBy("talk_id").agg(
+        F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy).select(
+        F.col("id").alias("talk_id"), "subjects")
+    rows = per_talk.join(attrs, "talk_id").select(F.explode("subjects").alias("subject"), "talk_id", "_sum", "_n")
+    agg = rows.groupBy("subject").agg(F.count(F.lit(1)).alias("talks"), F.sum("_n").alias("votes"),
+                                      F.sum("_sum").alias("_total"))
+    mean = F.col("_total") / F.col("votes")
+    return agg.select("subject", "talks", "votes", mean.alias("avg_rating"),
+                      round_binary_half_up(mean).alias("rounded_avg"))

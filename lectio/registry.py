@@ -67,6 +67,7 @@ QUERIES = {
     "approx_distinct_voters": votes.approx_distinct_voters,
     "approx_rating_quantiles": votes.approx_rating_quantiles,
     "approx_top_voted_talks": votes.approx_top_voted_talks,
+    "subject_vote_summary": votes.subject_vote_summary,
     # classrooms
     "decode_assignment_requests": classrooms.decode_assignment_requests,
     "validate_assignments": classrooms.validate_assignments,
