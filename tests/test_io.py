@@ -61,3 +61,18 @@ def test_snapshot_refuses_to_overwrite_its_source(spark, scratch):
         pass
     else:
         raise AssertionError("overwrite of the source snapshot was allowed")
+
+
+def test_watch_next_json_parses_back_to_the_rows(spark, data_root):
+    from lectio.plans import recommend
+    tables = f"{data_root}/odd"
+    bodies = {r.source_id: json.loads(r.body) for r in recommend.export_watch_next_json(spark, tables).collect()}
+    rows = {}
+    for r in recommend.watch_next(spark, tables).orderBy("source_id", "rank").collect():
+        rows.setdefault(r.source_id, []).append({
+            "id": r.id, "title": r.title, "speaker": r.speaker, "image": r.image, "subjects": r.subjects,
+            "rating": r.rating, "scores": {"subject_match": r.scores.subject_match, "tag_match": r.scores.tag_match},
+            "reason": r.reason})
+    talks = {r.id for r in spark.read.parquet(f"{tables}/talks.parquet").select("id").collect()}
+    assert set(bodies) == talks
+    assert all(bodies[k] == rows.get(k, []) for k in talks)
