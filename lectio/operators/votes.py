@@ -34,10 +34,12 @@ def accepted_votes(votes: DataFrame) -> DataFrame:
     return dedupe_by(votes).filter(rating_check(F.col("talk_id"), F.col("rating")) == L.OK)
 
 
-def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFrame:
-    """One status per distinct seq; with ``talks``, unknown talk ids are ``not_found``."""
-    d = dedupe_by(votes)
+def vote_status(votes: DataFrame, talks: DataFrame | None = None) -> DataFrame:
+    """Each vote row (copies included) with its status; with ``talks``, unknown
+    talk ids are ``not_found``.  Copies of a seq are identical, so they get the
+    same status."""
     status = rating_check(F.col("talk_id"), F.col("rating"))
+    d = votes
     if talks is not None:
         known = talk_ids(talks, "_known_id")
         d = d.join(known, d["talk_id"] == known["_known_id"], "left")
@@ -45,6 +47,11 @@ def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFram
     return d.select("seq", "ts", "talk_id", "student_id", "rating", status.alias("status"))
 
 
+def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFrame:
+    """One status per distinct seq; with ``talks``, unknown talk ids are ``not_found``."""
+    return vote_status(dedupe_by(votes), talks)
+
+
 def append_votes(votes: DataFrame, path: str) -> None:
     """Append accepted votes, each seq once, to the vote log at ``path``.
 
@@ -117,10 +124,15 @@ def student_activity(votes: DataFrame) -> DataFrame:
 
 
 def vote_status_counts(votes: DataFrame, talks: DataFrame) -> DataFrame:
-    """Votes per UTC day and status, and how many raw rows were redeliveries."""
-    copies = votes.groupBy("seq").agg(F.count(F.lit(1)).alias("_copies"))
-    checked = validate_votes(votes, talks).join(copies, "seq", "inner")
-    return checked.groupBy(utc_day(F.col("ts")).alias("day"), "status").agg(
+    """Votes per UTC day and status, and how many raw rows were redeliveries.
+
+    Raw rows are validated as they are (copies of a seq share day and status),
+    counted per (seq, day, status), and those counts summed per (day, status):
+    two partial aggregations and no join on seq.
+    """
+    checked = vote_status(votes, talks).select("seq", utc_day(F.col("ts")).alias("day"), "status")
+    per_seq = checked.groupBy("seq", "day", "status").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_seq.groupBy("day", "status").agg(
         F.count(F.lit(1)).alias("votes"), F.sum(F.col("_copies") - 1).cast("bigint").alias("redelivered"))
 
 
