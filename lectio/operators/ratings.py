@@ -4,12 +4,15 @@ into each talk's running mean.
 The endpoint updates ``(avg, n)`` per vote as ``avg = r((avg*n + x)/(n+1))``,
 ``n = n+1``, where ``r`` rounds to one decimal from the exact binary value with
 exact halves to even.  The fold is sequential and not associative in ``avg``,
-but after its first vote a talk's mean is always one of the 91 doubles
-1.0, 1.1, ..., 10.0.  A vote is therefore a map from that grid to itself, and
-maps compose associatively: each bounded ``seq`` segment of a talk folds into
-one 91-entry transition table, and a talk's few tables compose JVM-side.  A
-talk holding a third of all requests is so spread over many tasks and the
-result stays exact.
+but votes lie in [1, 10], so from a starting mean in [0, 10] every later mean
+is one of the 101 doubles 0.0, 0.1, ..., 10.0.  A vote is therefore a map from
+that grid to itself, and maps compose associatively: each bounded ``seq``
+segment of a talk folds into one transition table over the grid, and a talk's
+few tables compose JVM-side into the starting mean of each later segment.  A
+final pass then replays every segment from its own start in parallel.  A talk
+holding a third of all requests is so spread over many tasks and the result
+stays exact.  A talk whose starting mean lies off the scale (corrupt state) is
+replayed as one sequential group instead, which is exact too.
 """
 
 from __future__ import annotations
@@ -84,7 +87,8 @@ def _fold_scalar(avg: float, n: int, ratings: list[float]) -> tuple[list[float],
 
 
 def _transition_table(n: int, ratings: list[float]) -> list[int]:
-    """Grid index reached from each grid start after the votes, starting at count ``n``."""
+    """Grid index reached from each grid start after the votes, starting at count ``n``
+    (the mean is rounded with Python's exact rule through the grid thresholds)."""
     state = _GRID_VALUES.copy()
     idx = np.arange(len(state))
     for x in ratings:
@@ -161,10 +165,10 @@ RECEIPT_SCHEMA = "seq bigint, talk_id string, old_avg double, new_avg double, to
 
 
 def _receipt_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Receipts for a frame of complete segments sorted by (talk, segment, seq):
-    one pass over the rows, restarting from each segment's starting state."""
+    """Receipts for a frame of complete replay groups sorted by (talk, group, seq):
+    one pass over the rows, restarting from each group's starting state."""
     talk = pdf["talk_id"].tolist()
-    seg = pdf["_seg"].tolist()
+    seg = pdf["_grp"].tolist()
     ratings = [float(x) for x in pdf["rating"].tolist()]
     start_avg = pdf["_seg_avg"].tolist()
     start_n = pdf["_n_start"].tolist()
@@ -201,7 +205,7 @@ def complete_groups(batches, keys: list[str]):
 
 
 def _receipts_partition(batches):
-    for frame in complete_groups(batches, ["talk_id", "_seg"]):
+    for frame in complete_groups(batches, ["talk_id", "_grp"]):
         yield _receipt_rows(frame)
 
 
@@ -210,6 +214,11 @@ def _by_segment(rows: DataFrame) -> DataFrame:
     return rows.repartition("talk_id", "_seg").sortWithinPartitions("talk_id", "_seg", "seq")
 
 
+def _by_group(rows: DataFrame) -> DataFrame:
+    """Co-locate each (talk, replay group) and order its rows by seq."""
+    return rows.repartition("talk_id", "_grp").sortWithinPartitions("talk_id", "_grp", "seq")
+
+
 def _grid_value(idx) -> F.Column:
     """The grid double at an index: (idx + 10) / 10 rounds to the same double as the decimal."""
     return (idx + F.lit(_GRID_LO)).cast("double") / F.lit(10.0)
@@ -237,7 +246,8 @@ def _segmented(votes: DataFrame, state: DataFrame, span: int) -> tuple[DataFrame
                     F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before")))
     segs = segs.select("talk_id", "_seg", "_c", "_start_avg", "_start_n", "_j",
                        (F.col("_j") == 0).alias("_first"), (F.col("_j") == F.col("_segs_of_talk") - 1).alias("_last"),
-                       (F.col("_start_n") + F.col("_before")).alias("_n_start"))
+                       (F.col("_start_n") + F.col("_before")).alias("_n_start"),
+                       (~F.col("_start_avg").between(0.0, 10.0)).alias("_offgrid"))
     return v, segs
 
 
@@ -251,7 +261,7 @@ def segment_starts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN)
     so a talk with one segment (the common case) costs nothing here.
     """
     v, segs = _segmented(votes, state, span)
-    inner = segs.filter(~F.col("_last"))
+    inner = segs.filter(~F.col("_last") & ~F.col("_offgrid"))
     rows = v.join(inner.select("talk_id", "_seg", "_n_start", "_start_avg", "_first"), ["talk_id", "_seg"])
     summaries = _by_segment(rows).mapInPandas(_summarise_partition, SEGMENT_SUMMARY_SCHEMA)
     per_talk = summaries.groupBy("talk_id").agg(
@@ -264,17 +274,24 @@ def segment_starts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN)
         lambda acc, part: F.concat(acc, F.array(F.element_at(part["_table"], F.element_at(acc, -1) + 1))))
     composed = per_talk.select("talk_id", after.alias("_after"))
     starts = segs.join(composed, "talk_id", "left").select(
-        "talk_id", "_seg", "_n_start",
+        "talk_id", "_seg", "_n_start", "_offgrid",
         F.when(F.col("_j") == 0, F.col("_start_avg"))
-        .otherwise(_grid_value(F.element_at(F.col("_after"), F.col("_j").cast("int")))).alias("_seg_avg"))
+        .when(~F.col("_offgrid"), _grid_value(F.element_at(F.col("_after"), F.col("_j").cast("int"))))
+        .alias("_seg_avg"))
     return v, starts, segs
 
 
+def _replay_groups(v: DataFrame, starts: DataFrame) -> DataFrame:
+    """Votes with their segment start and replay group: the segment itself, or
+    the whole talk (group -1) when the talk's start is off the grid."""
+    rows = v.join(starts, ["talk_id", "_seg"])
+    return rows.withColumn("_grp", F.when(F.col("_offgrid"), F.lit(-1).cast("bigint")).otherwise(F.col("_seg")))
+
+
 def rating_receipts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """For every folded vote: the mean before and after it and the new vote total."""
     v, starts, _ = segment_starts(votes, state, span)
-    rows = v.join(starts, ["talk_id", "_seg"])
-    return _by_segment(rows).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
+    return _by_group(_replay_groups(v, starts)).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
 
 
 def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
@@ -285,7 +302,7 @@ def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) ->
     num_votes, applied``: the final state is the talk's last receipt.
     """
     v, starts, segs = segment_starts(votes, state, span)
-    receipts = _by_segment(v.join(starts, ["talk_id", "_seg"])).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
+    receipts = _by_group(_replay_groups(v, starts)).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
     last = receipts.groupBy("talk_id").agg(
         F.max_by(F.struct("new_avg", "total_votes"), F.col("seq")).alias("_last"),
         F.count(F.lit(1)).alias("applied"))

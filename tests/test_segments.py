@@ -62,9 +62,10 @@ def test_ordered_collect(spark, span):
 def test_fold_matches_sequential_loop(spark, span):
     rows = _hot_log(800, seed=11)
     votes = spark.createDataFrame([(s, k, x) for s, k, x, _ in rows], "seq bigint, talk_id string, rating double")
-    state = spark.createDataFrame([("hot", 3.3, 7), ("k1", 9.9, 0), ("k2", 0.0, 0)],
+    # k3 starts off the rating scale (corrupt state), which the fold must still replay exactly.
+    state = spark.createDataFrame([("hot", 3.3, 7), ("k1", 9.9, 0), ("k2", 0.0, 0), ("k3", 42.0, 3)],
                                   "id string, avg_rating double, num_votes bigint")
-    start = {"hot": (3.3, 7), "k1": (9.9, 0), "k2": (0.0, 0)}
+    start = {"hot": (3.3, 7), "k1": (9.9, 0), "k2": (0.0, 0), "k3": (42.0, 3)}
     cur, receipts = {}, {}
     for seq, k, x, _ in sorted(rows):
         avg, n = cur.get(k, start.get(k, (0.0, 0)))
