@@ -153,7 +153,7 @@ def job_export_json(spark, a):
 def job_stream(spark, a):
     from lectio.streaming import runner
     runner.run_stream_job(spark, a.job, a.source, a.tables, a.output, a.checkpoint,
-                          seed=a.seed, available_now=not a.continuous)
+                          seed=a.seed, available_now=not a.continuous, files_per_trigger=a.files_per_trigger)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -217,12 +217,14 @@ def main(argv: list[str] | None = None) -> int:
         st.add_argument("--output", required=True); st.add_argument("--checkpoint", required=True)
         st.add_argument("--seed", type=int, default=0)
         st.add_argument("--continuous", action="store_true", help="keep running instead of draining once")
+        st.add_argument("--files-per-trigger", type=int, default=100)
         st.set_defaults(fn=job_stream)
 
+    p.add_argument("--large-input", action="store_true", help="use the settings for very large inputs")
     a = p.parse_args(argv)
     if a.job == "export-json" and a.column is None:
         a.column = "doc" if a.query == "export_catalog_json" else "body"
-    spark = build_session(f"lectio-{a.job}")
+    spark = build_session(f"lectio-{a.job}", large_input=a.large_input)
     a.fn(spark, a)
     return 0
 

@@ -53,13 +53,22 @@ def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFram
 
 
 def append_votes(votes: DataFrame, path: str) -> None:
-    """Append accepted votes, each seq once, to the vote log at ``path``.
+    """Append accepted votes to the vote log at ``path``, each seq once.
 
-    A vote without a client time is stamped with the time of the write; repeat
-    voters are kept, as both rating paths allow.
+    Seqs already in the log are skipped (an anti-join on seq), so rerunning a
+    job on the same input appends nothing.  A vote without a client time is
+    stamped with the time of the write; repeat voters are kept, as both rating
+    paths allow.
     """
-    accepted_votes(votes).withColumn("ts", F.coalesce(F.col("ts"), F.current_timestamp())) \
-        .write.mode("append").parquet(path)
+    from pyspark.errors import AnalysisException
+    new = accepted_votes(votes)
+    spark = votes.sparkSession
+    try:
+        logged = spark.read.schema(new.schema).parquet(path).select("seq")
+        new = new.join(logged, "seq", "left_anti")
+    except AnalysisException:
+        pass
+    new.withColumn("ts", F.coalesce(F.col("ts"), F.current_timestamp())).write.mode("append").parquet(path)
 
 
 def rating_summary(votes: DataFrame) -> DataFrame:

@@ -16,14 +16,28 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Starting points for large inputs (tens of terabytes on hundreds of executors):
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB,
+# scan splits of 256 MB, and skew splitting for partitions over 5x the median.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
 
 def build_session(app_name: str = "lectio", master: str | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the engine's recommended settings."""
+                  extra_conf: dict[str, str] | None = None, large_input: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the engine's recommended settings
+    (plus ``LARGE_INPUT_CONF`` when ``large_input``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(LARGE_INPUT_CONF if large_input else {})}
+    for key, value in {**base, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

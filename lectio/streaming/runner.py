@@ -10,33 +10,37 @@ from lectio.sources.tables import Tables
 from lectio.streaming import jobs as sj
 from lectio.streaming.sinks import read_sink
 
-# Files per micro-batch; files are read in arrival (modification time) order.
-FILES_PER_TRIGGER = 1
+# Files per micro-batch; files are read in arrival (modification time) order, and
+# rows inside a micro-batch are ordered by seq, so any batch size gives the same state.
+FILES_PER_TRIGGER = 100
 
 
-def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+def file_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(folder))
 
 
 def run_stream_job(spark: SparkSession, job: str, sources: list[str], tables_dir: str, output: str,
-                   checkpoint: str, seed: int = 0, available_now: bool = True) -> None:
+                   checkpoint: str, seed: int = 0, available_now: bool = True,
+                   files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Run one streaming job until its sources are drained (or forever)."""
+    from functools import partial
     t = Tables(spark, tables_dir)
+    file_stream_ = partial(file_stream, files_per_trigger=files_per_trigger)
     out, ck = output.rstrip("/"), checkpoint.rstrip("/")
     if job == "stream-fold-ratings":
-        stream = sj.fold_ratings_stream(file_stream(spark, sources[0], schemas.RAW_REQUESTS), t.talks,
+        stream = sj.fold_ratings_stream(file_stream_(spark, sources[0], schemas.RAW_REQUESTS), t.talks,
                                         cat.seed_ratings(t.talks, seed))
         queries = [sj.start_to_folder(stream, out, ck, "update", available_now)]
     elif job == "stream-rating-summary":
-        stream = sj.rating_summary_stream(file_stream(spark, sources[0], schemas.VOTES))
+        stream = sj.rating_summary_stream(file_stream_(spark, sources[0], schemas.VOTES))
         queries = [sj.start_to_folder(stream, out, ck, "update", available_now)]
     elif job == "stream-daily-vote-counts":
-        stream = sj.daily_vote_counts_stream(file_stream(spark, sources[0], schemas.VOTES))
+        stream = sj.daily_vote_counts_stream(file_stream_(spark, sources[0], schemas.VOTES))
         queries = [sj.start_to_folder(stream, out, ck, "update", available_now)]
     elif job == "stream-assignments":
-        entries = sj.assignment_entries_stream(file_stream(spark, sources[0], schemas.RAW_REQUESTS), t.classrooms)
-        pairs = sj.assigned_pairs_stream(file_stream(spark, sources[1], schemas.CLASSROOM_TALK_REQUESTS),
+        entries = sj.assignment_entries_stream(file_stream_(spark, sources[0], schemas.RAW_REQUESTS), t.classrooms)
+        pairs = sj.assigned_pairs_stream(file_stream_(spark, sources[1], schemas.CLASSROOM_TALK_REQUESTS),
                                          t.classrooms)
         queries = [sj.start_to_folder(entries, f"{out}/entries", f"{ck}/entries", "append", available_now),
                    sj.start_to_folder(pairs, f"{out}/pairs", f"{ck}/pairs", "append", available_now)]

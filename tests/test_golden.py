@@ -184,4 +184,4 @@ def test_lookup_by_name_and_defaults(spark, scratch):
     vt.append_votes(votes, f"{scratch}/log")
     vt.append_votes(votes, f"{scratch}/log")
     log = spark.read.parquet(f"{scratch}/log")
-    assert log.count() == 2 and log.filter(F.col("ts").isNull()).count() == 0
+    assert log.count() == 1 and log.filter(F.col("ts").isNull()).count() == 0
