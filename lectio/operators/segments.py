@@ -24,26 +24,34 @@ def segment_of(seq: Column, span: int) -> Column:
 def running_totals(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column],
                    span: int = DEFAULT_SPAN) -> DataFrame:
     """Add ``_n`` (running row count) and one running sum per entry of ``sums``,
-    over rows of the same ``keys`` with ``order`` up to and including the row."""
+    over rows of the same ``keys`` with ``order`` up to and including the row.
+
+    One window pass over ``(keys, segment)`` gives each row its running values
+    inside its segment; a segment's totals are its last row's values, prefixed
+    over the key's segments (a small table) and added back.  Both uses read
+    the same columns of the same shuffle, so the input is shuffled once.
+    """
     seg = "_seg"
     d = df.withColumn(seg, segment_of(F.col(order), span))
     for name, expr in sums.items():
         d = d.withColumn(f"_v_{name}", expr)
-    per_seg = d.groupBy(*keys, seg).agg(
-        F.count(F.lit(1)).alias("_seg_n"),
-        *[F.sum(f"_v_{name}").alias(f"_seg_{name}") for name in sums])
+    upto = Window.partitionBy(*keys, seg).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = d.select(
+        *d.columns, F.count(F.lit(1)).over(upto).alias("_ln"),
+        *[F.coalesce(F.sum(f"_v_{n}").over(upto), F.lit(0)).alias(f"_l_{n}") for n in sums])
+    # A segment's totals are its last row's running values, read from the same columns.
+    per_seg = local.groupBy(*keys, seg).agg(
+        F.max("_ln").alias("_seg_n"), *[F.max_by(f"_l_{n}", "_ln").alias(f"_seg_{n}") for n in sums])
     before = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_seg.select(
         *keys, seg,
         F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_seg_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-          for name in sums])
-    upto = Window.partitionBy(*keys, seg).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = d.join(offsets, [*keys, seg], "inner")
-    out = joined.withColumn("_n", F.col("_off_n") + F.count(F.lit(1)).over(upto))
-    for name in sums:
-        out = out.withColumn(name, F.col(f"_off_{name}") + F.coalesce(F.sum(f"_v_{name}").over(upto), F.lit(0)))
-    return out.drop(seg, "_off_n", *[f"_off_{n}" for n in sums], *[f"_v_{n}" for n in sums])
+        *[F.coalesce(F.sum(f"_seg_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
+    out = local.join(offsets, [*keys, seg], "inner").withColumn("_n", F.col("_off_n") + F.col("_ln"))
+    for n in sums:
+        out = out.withColumn(n, F.col(f"_off_{n}") + F.col(f"_l_{n}"))
+    drop = [seg, "_ln", "_seg_n", "_off_n"] + [f"_{p}_{n}" for n in sums for p in ("v", "l", "seg", "off")]
+    return out.drop(*drop)
 
 
 def running_max_before(df: DataFrame, order: str, value: str, span: int = DEFAULT_SPAN) -> DataFrame:
