@@ -38,11 +38,13 @@ def _params(items: list[str]) -> dict:
     return out
 
 
-def _write(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None) -> None:
+def _write(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None,
+           reads: tuple[str, ...] = ()) -> None:
+    """Write a full snapshot, never over a snapshot the job reads (``reads``)."""
     from lectio.sources.documents import write_snapshot
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    write_snapshot(df, path, fmt)
+    write_snapshot(df, path, fmt, source_paths=reads)
 
 
 def read_raw_inputs(spark: SparkSession, tables_dir: str, input_format: str):
@@ -88,9 +90,7 @@ def job_submit_ratings(spark, a):
     ok = validated.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
     state = catalog.select(F.col("_id").alias("id"), "avg_rating", "num_votes")
     finals = rt.fold_states(ok, state, a.span)
-    if a.output_catalog.rstrip("/") == a.catalog.rstrip("/"):
-        raise SystemExit("the new catalog snapshot must not overwrite the one it reads")
-    _write(rt.update_ratings(catalog, finals), a.output_catalog)
+    _write(rt.update_ratings(catalog, finals), a.output_catalog, reads=(a.catalog,))
     outcomes = rt.request_outcomes(validated, rt.rating_receipts(ok, state, a.span))
     _write(outcomes, a.output_outcomes, sort_by=["seq"])
 
@@ -113,7 +113,7 @@ def job_assign_videos(spark, a):
     from lectio.operators.common import cut_lineage
     validated = cut_lineage(cr.validate_assignments(
         cr.decode_assignment_requests(read_table(spark, a.tables, "assignment_requests")), classrooms, a.default_date))
-    _write(cr.append_assignments(classrooms, validated, a.span), a.output_classrooms)
+    _write(cr.append_assignments(classrooms, validated, a.span), a.output_classrooms, reads=(a.classrooms,))
     _write(cr.assignment_outcomes(classrooms, validated, a.span), a.output_outcomes, sort_by=["seq"])
 
 
@@ -125,7 +125,7 @@ def job_assign_classroom_talks(spark, a):
     lists = cr.add_assigned_talks(classrooms, outcomes, a.span).select("classroom_id", F.col("assigned_talks").alias("_new"))
     updated = classrooms.join(lists, "classroom_id", "left").select(
         *[F.col("_new").alias(c) if c == "assigned_talks" else F.col(c) for c in classrooms.columns])
-    _write(updated, a.output_classrooms)
+    _write(updated, a.output_classrooms, reads=(a.classrooms,))
     _write(outcomes, a.output_outcomes, sort_by=["seq"])
 
 
@@ -134,7 +134,7 @@ def job_replace_classrooms(spark, a):
     from lectio.sources.documents import read_documents
     current = read_documents(spark, a.current, schemas.CLASSROOMS, a.current_format)
     incoming = cr.with_created_at(read_documents(spark, a.incoming, schemas.CLASSROOMS, a.incoming_format))
-    _write(cr.replace_classrooms(current, incoming), a.output)
+    _write(cr.replace_classrooms(current, incoming), a.output, reads=(a.current, a.incoming))
 
 
 def job_ingest_csv(spark, a):

@@ -49,3 +49,13 @@ def test_submit_ratings_and_assignments(spark, data_root, scratch):
     outcomes = spark.read.parquet(f"{scratch}/votes")
     assert spark.read.parquet(f"{scratch}/log").count() == outcomes.filter("status = 'ok'").count()
     assert spark.read.parquet(f"{scratch}/q").count() == outcomes.filter("status <> 'ok'").count()
+
+
+def test_jobs_refuse_to_overwrite_their_input(spark, data_root, scratch):
+    import pytest
+    tables = f"{data_root}/sf0.001"
+    read_table(spark, tables, "classrooms").write.parquet(f"{scratch}/classes")
+    with pytest.raises(ValueError):
+        jobs.main(["assign-videos", "--tables", tables, "--classrooms", f"{scratch}/classes",
+                   "--output-classrooms", f"{scratch}/classes", "--output-outcomes", f"{scratch}/o"])
+    assert spark.read.parquet(f"{scratch}/classes").count() == read_table(spark, tables, "classrooms").count()
