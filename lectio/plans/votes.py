@@ -105,3 +105,22 @@ def subject_vote_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     mean = F.col("_total") / F.col("votes")
     return agg.select("subject", "talks", "votes", mean.alias("avg_rating"),
                       round_binary_half_up(mean).alias("rounded_avg"))
+
+
+def subject_rating_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month and school subject: talks voted, accepted votes and their
+    plain mean, to follow how a subject's talks are received over the school year.
+
+    Votes are first summed per (talk, month), so subjects are joined to one row
+    per talk and month rather than to every vote.
+    """
+    t = Tables(spark, tables_dir)
+    acc = vt.accepted_votes(t.votes)
+    per_talk = acc.groupBy("talk_id", F.trunc(vt.utc_day(F.col("ts")), "month").alias("month")).agg(
+        F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy).select(
+        F.col("id").alias("talk_id"), "subjects")
+    rows = per_talk.join(attrs, "talk_id").select("month", F.explode("subjects").alias("subject"), "_sum", "_n")
+    return rows.groupBy("month", "subject").agg(
+        F.count(F.lit(1)).alias("talks"), F.sum("_n").alias("votes"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))

@@ -68,6 +68,7 @@ QUERIES = {
     "approx_rating_quantiles": votes.approx_rating_quantiles,
     "approx_top_voted_talks": votes.approx_top_voted_talks,
     "subject_vote_summary": votes.subject_vote_summary,
+    "subject_rating_trends": votes.subject_rating_trends,
     # classrooms
     "decode_assignment_requests": classrooms.decode_assignment_requests,
     "validate_assignments": classrooms.validate_assignments,
