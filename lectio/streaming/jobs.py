@@ -66,47 +66,39 @@ def fold_ratings_stream(requests: DataFrame, talks: DataFrame, start_state: Data
 
 # --- per-key sums and counts of accepted votes ---------------------------------
 
-COUNT_STATE = T.StructType([T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
-                            T.StructField("last_seq", T.LongType())])
+def count_sink_schema(key_names):
+    """Schema of the per-key sums and counts the vote streams write."""
+    out_fields = [T.StructField(k, T.DateType() if k == "day" else T.StringType()) for k in key_names]
+    return T.StructType(out_fields + [T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
+                                      T.StructField("last_seq", T.LongType())])
 
 
-def _sum_count_group(key_names):
-    out_fields = [T.StructField(k, T.DateType() if k == "day" else T.StringType()) for k in key_names]
-    schema = T.StructType(out_fields + [T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
-                                        T.StructField("last_seq", T.LongType())])
-
-    def fn(key, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq")
-        total, n, last = (float(state.get[0]), int(state.get[1]), int(state.get[2])) if state.exists else (0.0, 0, -1)
-        fresh = pdf[pdf["seq"] > last]
-        if fresh.empty:
-            return
-        total += float(fresh["rating"].sum())
-        n += len(fresh)
-        last = int(fresh["seq"].max())
-        state.update((total, n, last))
-        row = {k: [v] for k, v in zip(key_names, key)}
-        row.update({"total": [total], "n": [n], "last_seq": [last]})
-        yield pd.DataFrame(row)
-
-    return fn, schema
+def accepted_arrivals(votes: DataFrame) -> DataFrame:
+    """Accepted votes of a stream, each seq once, with state that stays bounded.
+
+    The watermark is on arrival order (``seq`` read as a time), not on the
+    vote's own time, so no vote is ever late because of its ``ts``.  Requests
+    arrive in seq order, so a row behind the arrival watermark can only be a
+    redelivered copy, and duplicates closer than that are caught by the
+    deduplication state, which the watermark then evicts.
+    """
+    acc = votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK)
+    return (acc.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
+            .withWatermark("_arrival", "0 seconds")
+            .dropDuplicatesWithinWatermark(["seq"]))
 
 
 def rating_summary_stream(votes: DataFrame) -> DataFrame:
-    """Streaming per-talk sum and count of accepted votes (``talk_id, total, n, last_seq``)."""
-    acc = votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK).select("seq", "talk_id", "rating")
-    fn, schema = _sum_count_group(["talk_id"])
-    return acc.groupBy("talk_id").applyInPandasWithState(fn, schema, COUNT_STATE, "update",
-                                                         GroupStateTimeout.NoTimeout)
+    """Streaming per-talk sum and count of accepted votes (``talk_id, total, n, last_seq``),
+    as a built-in streaming aggregation."""
+    return accepted_arrivals(votes).groupBy("talk_id").agg(
+        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
 
 
 def daily_vote_counts_stream(votes: DataFrame) -> DataFrame:
     """Streaming accepted-vote counts per UTC day and talk; late votes count on their own day."""
-    acc = votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK).select(
-        "seq", vt.utc_day(F.col("ts")).alias("day"), "talk_id", "rating")
-    fn, schema = _sum_count_group(["day", "talk_id"])
-    return acc.groupBy("day", "talk_id").applyInPandasWithState(fn, schema, COUNT_STATE, "update",
-                                                                GroupStateTimeout.NoTimeout)
+    return accepted_arrivals(votes).groupBy(vt.utc_day(F.col("ts")).alias("day"), "talk_id").agg(
+        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
 
 
 def summary_view(updates: DataFrame) -> DataFrame:

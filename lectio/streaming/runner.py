@@ -55,13 +55,11 @@ def fold_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def summary_result(spark: SparkSession, output: str) -> DataFrame:
-    _, schema = sj._sum_count_group(["talk_id"])
-    return sj.summary_view(read_sink(spark, output, schema))
+    return sj.summary_view(read_sink(spark, output, sj.count_sink_schema(["talk_id"])))
 
 
 def daily_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    _, schema = sj._sum_count_group(["day", "talk_id"])
-    return sj.daily_counts_view(read_sink(spark, output, schema))
+    return sj.daily_counts_view(read_sink(spark, output, sj.count_sink_schema(["day", "talk_id"])))
 
 
 def assignments_result(spark: SparkSession, output: str, classrooms: DataFrame) -> DataFrame:
