@@ -1,9 +1,12 @@
 """Structured Streaming forms of the rating and assignment jobs.
 
-Requests arrive in ``seq`` order; every stateful step keeps, per key, the last
-``seq`` it applied, so a redelivered request is skipped whether it arrives in
-the same micro-batch or a later one, and state grows with keys, not with
-requests.  Nothing is dropped for lateness: no watermark is used.  Sinks are
-written per micro-batch into ``batch=<id>`` folders, overwritten on replay, so
-a restarted query never duplicates output.
+Requests arrive in ``seq`` order.  The vote-log streams are built-in streaming
+aggregations behind a deduplication whose watermark is on arrival order (``seq``
+read as a time), never on a vote's own time: a redelivered copy is dropped and
+its state evicted, while no vote is dropped for lateness.  The rating fold and
+the classroom streams keep, per key, the last ``seq`` they applied, so a
+redelivered request is skipped in the same or a later micro-batch and state
+grows with keys, not with requests.  Sinks are written per micro-batch into
+``batch=<id>`` folders, overwritten on replay, so a restarted query never
+duplicates output.
 """
