@@ -122,58 +122,46 @@ def fold_view(updates: DataFrame) -> DataFrame:
 ENTRY_OUT = T.StructType([T.StructField("classroom_id", T.StringType()), T.StructField("seq", T.LongType()),
                           T.StructField("prof_email", T.StringType()), T.StructField("subject", T.StringType()),
                           T.StructField("video_id", T.StringType()), T.StructField("date", T.StringType())])
-LAST_SEQ_STATE = T.StructType([T.StructField("last_seq", T.LongType())])
-
-
-def _new_entries(key, chunks, state):
-    pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    last = int(state.get[0]) if state.exists else -1
-    fresh = pdf[pdf["seq"] > last]
-    if fresh.empty:
-        return
-    state.update((int(fresh["seq"].iloc[-1]),))
-    yield fresh[["classroom_id", "seq", "prof_email", "subject", "video_id", "date"]]
-
-
 PAIR_OUT = T.StructType([T.StructField("classroom_id", T.StringType()), T.StructField("talk_id", T.StringType()),
                          T.StructField("first_seq", T.LongType())])
 
 
-def _first_sight(key, chunks, state):
-    if state.exists:
-        return
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    first = int(pdf["seq"].min())
-    state.update((first,))
-    yield pd.DataFrame({"classroom_id": [key[0]], "talk_id": [key[1]], "first_seq": [first]})
+def _once_per_seq(df: DataFrame) -> DataFrame:
+    """Each seq once, with the watermark on arrival order (see ``accepted_arrivals``)."""
+    return (df.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
+            .withWatermark("_arrival", "0 seconds").dropDuplicatesWithinWatermark(["seq"]))
 
 
 def assignment_entries_stream(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
-    """Accepted assignment entries, each seq once, decoded and validated in the stream."""
+    """Accepted assignment entries, each seq once, decoded and validated in the stream
+    (append output for an entry log)."""
     decoded = cr.decode_assignment_requests_stream(requests)
     ok = cr.validate_assignments(decoded, classrooms).filter(F.col("status") == L.OK)
-    return ok.select("classroom_id", "seq", "prof_email", "subject", "video_id", "date").groupBy(
-        "classroom_id").applyInPandasWithState(_new_entries, ENTRY_OUT, LAST_SEQ_STATE, "append",
-                                               GroupStateTimeout.NoTimeout)
+    return _once_per_seq(ok.select("classroom_id", "seq", "prof_email", "subject", "video_id", "date")).select(
+        *ENTRY_OUT.fieldNames())
 
 
 def assigned_pairs_stream(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
-    """The first accepted request of every (class, talk) pair; the pair set is the state."""
-    known = classrooms.select("classroom_id").withColumn("_known", F.lit(True))
+    """The set of assigned (class, talk) pairs with each pair's first accepted seq.
+
+    A streaming ``min(seq)`` per pair: the state is the pair set, the first seq
+    is exact whatever the order inside a micro-batch, and a redelivered request
+    changes nothing.
+    """
+    known = classrooms.select("classroom_id")
     ok = (requests.join(known, "classroom_id", "inner")
-          .filter(F.col("talk_id").isNotNull() & (F.col("talk_id") != ""))
-          .select("seq", "classroom_id", "talk_id"))
-    return ok.groupBy("classroom_id", "talk_id").applyInPandasWithState(
-        _first_sight, PAIR_OUT, LAST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout)
+          .filter(F.col("talk_id").isNotNull() & (F.col("talk_id") != "")))
+    return ok.groupBy("classroom_id", "talk_id").agg(F.min("seq").alias("first_seq"))
 
 
 def classrooms_view(classrooms: DataFrame, entries: DataFrame, pairs: DataFrame) -> DataFrame:
     """Classes with the logged entries appended and new talks added, as the batch jobs compute."""
     entry = F.struct("prof_email", "subject", "video_id", "date")
-    logged = entries.groupBy("classroom_id").agg(
+    logged = entries.dropDuplicates(["seq"]).groupBy("classroom_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", entry.alias("e")))).alias("_log"))
     existing = classrooms.select("classroom_id", F.coalesce("assigned_talks", cr.empty_ids()).alias("_existing"))
-    new_pairs = (pairs.join(existing, "classroom_id")
+    firsts = pairs.groupBy("classroom_id", "talk_id").agg(F.min("first_seq").alias("first_seq"))
+    new_pairs = (firsts.join(existing, "classroom_id")
                  .filter(~F.array_contains(F.col("_existing"), F.col("talk_id")))
                  .groupBy("classroom_id").agg(
                      F.array_sort(F.collect_list(F.struct("first_seq", "talk_id"))).alias("_added")))

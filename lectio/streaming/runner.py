@@ -43,7 +43,7 @@ def run_stream_job(spark: SparkSession, job: str, sources: list[str], tables_dir
         pairs = sj.assigned_pairs_stream(file_stream_(spark, sources[1], schemas.CLASSROOM_TALK_REQUESTS),
                                          t.classrooms)
         queries = [sj.start_to_folder(entries, f"{out}/entries", f"{ck}/entries", "append", available_now),
-                   sj.start_to_folder(pairs, f"{out}/pairs", f"{ck}/pairs", "append", available_now)]
+                   sj.start_to_folder(pairs, f"{out}/pairs", f"{ck}/pairs", "update", available_now)]
     else:
         raise ValueError(f"unknown streaming job {job}")
     for q in queries:
