@@ -1,12 +1,13 @@
-"""Structured Streaming forms of the rating and assignment jobs.
+"""Structured Streaming forms of the rating, vote-log and assignment jobs.
 
-Requests arrive in ``seq`` order.  The vote-log streams are built-in streaming
-aggregations behind a deduplication whose watermark is on arrival order (``seq``
-read as a time), never on a vote's own time: a redelivered copy is dropped and
-its state evicted, while no vote is dropped for lateness.  The rating fold and
-the classroom streams keep, per key, the last ``seq`` they applied, so a
-redelivered request is skipped in the same or a later micro-batch and state
-grows with keys, not with requests.  Sinks are written per micro-batch into
-``batch=<id>`` folders, overwritten on replay, so a restarted query never
-duplicates output.
+Requests arrive in ``seq`` order.  Redelivered copies are removed by a
+deduplication whose watermark is on arrival order (``seq`` read as a time),
+never on a request's own time: a copy is dropped and its state evicted, while
+no request is dropped for lateness.  The vote summaries and daily counts are
+then built-in streaming aggregations, the assignment log an append of accepted
+entries, and the assigned-talk set a streaming ``min(seq)`` per (class, talk).
+Only the rating fold, whose rounding after every vote is sequential, keeps
+per-talk state in Python (``applyInPandasWithState``), skipping any seq it
+already applied.  Sinks are written per micro-batch into ``batch=<id>``
+folders, overwritten on replay, so a restarted query never duplicates output.
 """
