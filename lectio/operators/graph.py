@@ -2,8 +2,8 @@
 
 Min-label propagation with pointer jumping: every node starts labelled with
 itself; each round takes the least label among a node and its neighbours,
-then replaces each label by its own label's label, which roughly halves
-the remaining distance to a component's least node.  Rounds repeat until no
+then twice replaces each label by its own label's label (pointer jumping),
+each time roughly halving the remaining distance to a component's least node.  Rounds repeat until no
 label changes.  Each round's labels are cut from the plan with a reliable
 checkpoint in the session's checkpoint folder, so the lineage never grows
 with the number of rounds and a lost executor costs one round, not all.
@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from lectio.operators.common import cut_lineage
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each label by its own label's label (pointer jumping); labels only
+    decrease and stay inside the component."""
+    parent = labels.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
+    return labels.join(parent, labels["label"] == parent["pid"], "left").select(
+        "id", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of ``nodes (id)`` with the least id of its component.
 
@@ -37,9 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         step = labels.join(from_neighbours, "id", "left").select(
             "id", F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-        parent = step.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, step["label"] == parent["pid"], "left").select(
-            "id", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
+        jumped = _jump(_jump(step))
         jumped = cut_lineage(jumped)
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("id", "label")
