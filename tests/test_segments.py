@@ -91,3 +91,15 @@ def test_fold_of_two_batches_equals_one(spark):
     for k, v in whole.items():
         if k in second:
             assert second[k] == v
+
+
+def test_fold_groups_stay_within_the_span(spark):
+    """A key holding most rows is cut into replay groups of at most ``span`` rows."""
+    rows = _hot_log(800, seed=13)
+    votes = spark.createDataFrame([(s, k, x) for s, k, x, _ in rows], "seq bigint, talk_id string, rating double")
+    state = spark.createDataFrame([("hot", 5.0, 2)], "id string, avg_rating double, num_votes bigint")
+    span = 40
+    v, starts, _ = rt.segment_starts(votes, state, span)
+    sizes = rt._replay_groups(v, starts).groupBy("talk_id", "_grp").count()
+    assert sizes.agg(F.max("count")).first()[0] <= span
+    assert sizes.filter(F.col("talk_id") == "hot").count() > 10
