@@ -59,3 +59,33 @@ def test_jobs_refuse_to_overwrite_their_input(spark, data_root, scratch):
         jobs.main(["assign-videos", "--tables", tables, "--classrooms", f"{scratch}/classes",
                    "--output-classrooms", f"{scratch}/classes", "--output-outcomes", f"{scratch}/o"])
     assert spark.read.parquet(f"{scratch}/classes").count() == read_table(spark, tables, "classrooms").count()
+
+
+def test_export_ingest_replace_and_talk_lists(spark, data_root, scratch):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from lectio.plans import catalog as catalog_plans
+    tables = f"{data_root}/sf0.001"
+    jobs.main(["export-json", "export_catalog_json", "--tables", tables, "--output", f"{scratch}/docs"])
+    lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/docs").collect()]
+    assert sorted(d["_id"] for d in lines) == sorted(r._id for r in catalog_plans.build_catalog(spark, tables).collect())
+    for name, dialect in csvsrc.TABLE_DIALECTS.items():
+        csvsrc.write_csv(read_table(spark, tables, name), f"{scratch}/csv/{name}", dialect)
+    jobs.main(["ingest-csv", "--csv-dir", f"{scratch}/csv", "--output", f"{scratch}/ingested", "--reference", tables])
+    assert spark.read.parquet(f"{scratch}/ingested/talks.parquet").count() == read_table(spark, tables, "talks").count()
+    classes = read_table(spark, tables, "classrooms")
+    classes.write.parquet(f"{scratch}/current")
+    classes.limit(2).write.json(f"{scratch}/incoming")
+    jobs.main(["replace-classrooms", "--current", f"{scratch}/current", "--incoming", f"{scratch}/incoming",
+               "--output", f"{scratch}/replaced"])
+    replaced = spark.read.parquet(f"{scratch}/replaced")
+    incoming_names = [r.name for r in classes.limit(2).collect()]
+    assert replaced.filter(F.col("name").isin(incoming_names)).count() == 2
+    jobs.main(["assign-classroom-talks", "--tables", tables, "--classrooms", f"{scratch}/current",
+               "--output-classrooms", f"{scratch}/with-talks", "--output-outcomes", f"{scratch}/talk-outcomes"])
+    assert _rows(spark.read.parquet(f"{scratch}/talk-outcomes")) == _rows(class_plans.assign_classroom_talks(spark, tables))
+    lists = {r.classroom_id: r.assigned_talks for r in class_plans.add_assigned_talks(spark, tables).collect()}
+    written = {r.classroom_id: r.assigned_talks for r in spark.read.parquet(f"{scratch}/with-talks").collect()}
+    assert written == lists
