@@ -89,3 +89,13 @@ def test_export_ingest_replace_and_talk_lists(spark, data_root, scratch):
     lists = {r.classroom_id: r.assigned_talks for r in class_plans.add_assigned_talks(spark, tables).collect()}
     written = {r.classroom_id: r.assigned_talks for r in spark.read.parquet(f"{scratch}/with-talks").collect()}
     assert written == lists
+
+
+def test_stream_job_command(spark, data_root, scratch):
+    from lectio.streaming import runner
+    tables = f"{data_root}/sf0.001"
+    read_table(spark, tables, "rating_requests").coalesce(1).write.parquet(f"{scratch}/in")
+    jobs.main(["stream-fold-ratings", "--source", f"{scratch}/in", "--tables", tables, "--output", f"{scratch}/out",
+               "--checkpoint", f"{scratch}/ck"])
+    got = _rows(runner.fold_result(spark, f"{scratch}/out"))
+    assert got == _rows(rating_plans.fold_ratings(spark, tables).select("id", "avg_rating", "num_votes"))
