@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectio.session import checkpoint_dir, scratch_path
+
 # A side is broadcast only when it is proven to hold at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -40,19 +41,22 @@ def materialize(df: DataFrame, keep: list[str], exprs: dict[str, "F.Column"]) ->
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from stable storage.
+    """Compute ``df`` once and read it back from the shared checkpoint folder: later
+    plans start from the written rows, and a lost executor does not replay the
+    work before this point."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
-    With a checkpoint folder configured (shared storage on a cluster) this is a
-    reliable checkpoint: the rows are written once, later plans read them, and
-    a lost executor does not replay the work before this point.  Without one,
-    the rows are persisted to local disk, and lost blocks are recomputed from
-    the lineage.
+    Unlike a checkpoint, the rows come back with the size of their files, which
+    the planner needs for sound joins after many steps.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    kept.count()
-    return kept
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def talk_ids(talks: DataFrame, alias: str = "id") -> DataFrame:

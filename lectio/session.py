@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,18 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage intermediate tables write below this
-    folder, which a cluster points at shared storage.  It is an error to run
-    such a job on a session that names none.
+    folder, which a cluster points at shared storage.  A session on one machine
+    that names none gets a new temporary folder; on a cluster it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this job")
-    return path
+        if not path and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this job")
+        sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from lectio.operators.graph import connected_components, with_component_sizes
+from lectio.operators.graph import connected_components, link_components, with_component_sizes
 
 
 def _union_find(nodes, edges):
@@ -39,3 +39,16 @@ def test_components_match_union_find(spark):
     for lab in expect.values():
         sizes[lab] = sizes.get(lab, 0) + 1
     assert got == {n: (lab, sizes[lab]) for n, lab in expect.items()}
+
+
+def test_long_chain_in_shuffled_order_is_one_component(spark):
+    order = list(range(1000))
+    random.Random(3).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "src long, dst long")
+    got = link_components(chain).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+
+
+def test_loops_and_null_ends_link_nothing(spark):
+    edges = spark.createDataFrame([(1, 1), (2, None), (None, None)], "src long, dst long")
+    assert link_components(edges).collect() == []
