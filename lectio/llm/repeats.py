@@ -237,9 +237,10 @@ def removed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated passages cut from ``text``; documents that were all repeats go."""
-    cut = repeated_passages(docs).select(F.col("doc_id").alias("cut_id"), "kept_text")
-    columns = [F.coalesce("kept_text", "text").alias("text") if c == "text" else
-               F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")).alias("n_chars")
-               if c == "n_chars" else F.col(c) for c in docs.columns]
-    return docs.join(cut, docs["doc_id"] == cut["cut_id"], "left").where(
-        "kept_text is null or kept_text <> ''").select(*columns)
+    cut = repeated_passages(docs)
+    kept = cut["kept_text"]
+    new = {"text": F.coalesce(kept, docs["text"])}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(kept.isNull(), docs["n_chars"]).otherwise(F.length(kept))
+    return docs.join(cut, docs["doc_id"] == cut["doc_id"], "left").where(kept.isNull() | (kept != "")).select(
+        *(new.get(c, docs[c]).alias(c) for c in docs.columns))

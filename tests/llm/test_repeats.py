@@ -52,7 +52,7 @@ def test_removed_words_match_a_plain_search(spark):
 
 
 def test_empty_table_and_other_columns(spark):
-    table = spark.createDataFrame([], "doc_id long, text string, name string, n_chars long")
+    table = spark.createDataFrame([], "doc_id long, text string, kept_text string, n_chars long")
     assert without_repeats(table).collect() == []
     text = " ".join(f"t{i}" for i in range(60))
     rows = [(1, text, None, 9), (2, text, "b", 9), (3, "tail " + text, "c", 9), (4, None, "d", None)]
