@@ -129,16 +129,17 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = [x.values.to_numpy().tolist() for x in batch["token_ids"]]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array([sha(",".join(map(str, x)).encode()) for x in ids]),
-             pa.array([sha(x.as_buffer()) for x in batch["decoded"]])], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+             pa.array([sha(x.as_buffer()) for x in batch["decoded"]]), batch["token_ids"]],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"])
 
 
 def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokens of every document, counted and digested, and a digest of the text decoded from them."""
+    """``token_ids`` of every document, their number and digest, and a digest of the text decoded from them."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return decode_tokens(encode_texts(docs, ranks), ranks).mapInArrow(
-        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token round trip of every document."""
-    return token_round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return token_round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("token_ids")

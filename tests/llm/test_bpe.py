@@ -22,6 +22,6 @@ def test_ids_and_round_trip(spark):
     expect = {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: r.token_ids for r in encode_texts(docs, ranks, table_size=20).collect()} == expect
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-    got = {r.doc_id: tuple(r)[1:] for r in token_round_trip(docs).collect()}
+    got = {r.doc_id: tuple(r)[1:4] for r in token_round_trip(docs).collect()}
     assert got == {i: (len(v), sha(",".join(map(str, v))), sha(texts[i] or "")) for i, v in expect.items()}
     assert token_round_trip(docs.limit(0)).collect() == []
