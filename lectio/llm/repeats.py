@@ -37,6 +37,8 @@ ROUNDS = 7
 # A symbol of this many words is left as it is by later rounds, so that it and
 # the context that shaped it fit into a window.
 LONGEST_SYMBOL = 16
+# Shorter ones are common by chance and tell little; a window without a longer one is looked up anyway.
+SHORTEST_SYMBOL = 3
 
 
 class Symbols:
@@ -75,7 +77,8 @@ class Symbols:
             new_high[joined] = np.maximum(high[joined], high[joined + 1])
             left = ~second
             name, start, end, low, high, wall = (x[left] for x in (name, start, end, new_low, new_high, wall))
-        self.name, self.start, self.low, self.high, self.wall = name, start, low, high, wall
+        self.name, self.start, self.low, self.high = name, start, low, high
+        self.telling = ~wall & (end - start >= SHORTEST_SYMBOL)
 
 
 def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,9 +91,9 @@ def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _complete(found: Symbols, begins: np.ndarray, walls: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols that some window of one text decides alone, and the text of each symbol."""
+    """The telling symbols that some window of one text decides alone, and the text of each symbol."""
     text = np.searchsorted(walls, found.start)
-    inside = ~found.wall & (found.low >= begins[text]) & (found.high <= walls[text])
+    inside = found.telling & (found.low >= begins[text]) & (found.high <= walls[text])
     return inside & (found.high - found.low <= window), text
 
 
