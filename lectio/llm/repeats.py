@@ -6,6 +6,7 @@ symbol, choosing pairs by the symbols' own names.  A name is a fingerprint of
 what the symbol stands for, so all executors name alike without asking each
 other, and equal passages get equal symbols except near their ends.
 
+0. Texts equal as a whole are found by a fingerprint, and only the first goes on.
 1. Spark counts every symbol's first and last document.  Symbols of one document
    alone cannot lie in a shared passage, which rules out nearly all of the text.
 2. Only windows whose complete symbols are all shared are looked up by a 96-bit
@@ -27,6 +28,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ class Symbols:
         start = np.flatnonzero(head)
         end = np.append(start[1:], n)
         name, wall = mix(words[start], end - start), wall[start]
-        low, high = np.maximum(start - 1, 0), np.minimum(end + 1, n)
+        low, high = start - 1, end + 1
         for _ in range(ROUNDS):
             free = (end - start < LONGEST_SYMBOL) & ~wall
             opens = free & (name >> np.uint64(63) == 1)
@@ -81,9 +83,8 @@ class Symbols:
         self.telling = ~wall & (end - start >= SHORTEST_SYMBOL)
 
 
-def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lay_out(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints of all words with a wall after each text, the first word and the wall of each text."""
-    words = [split_words(t) for t in texts.to_pylist()]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     walls = np.cumsum(sizes + 1) - 1
     hashes = hash_words(chain.from_iterable([*w, b""] for w in words), int(walls[-1]) + 1)
@@ -105,10 +106,14 @@ def _holding(found: Symbols, chosen: np.ndarray, window: int, count: int) -> np.
 
 
 def _name_symbols(window: int):
-    """Symbol names by document.  Name 0 says that some window, as in a long run of one word, holds none."""
+    """A fingerprint of all words, and the symbol names, of each document that holds a window.
+
+    Name 0 says that some window, as in a long run of one word, holds no symbol.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, begins, walls = _lay_out(batch["text"])
+            split = [split_words(t) for t in batch["text"].to_pylist()]
+            words, begins, walls = _lay_out(split)
             found = Symbols(words, walls)
             use, text = _complete(found, begins, walls, window)
             bare = np.flatnonzero(_holding(found, use, window, len(words)) == 0)
@@ -117,8 +122,11 @@ def _name_symbols(window: int):
             use &= (walls - begins >= window)[text]
             names = np.append(found.name[use], np.zeros(len(bare), np.uint64)).view(np.int64)
             pairs = np.unique(np.rec.fromarrays([np.append(text[use], bare), names]))
+            sizes = pa.array(walls - begins)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], lists(pairs.f1, np.bincount(pairs.f0, minlength=len(walls)))], ["doc_id", "names"])
+                [batch["doc_id"], sizes, pa.array([xxhash.xxh3_128_digest(b" ".join(w)) for w in split]),
+                 lists(pairs.f1, np.bincount(pairs.f0, minlength=len(walls)))],
+                ["doc_id", "n_words", "whole", "names"]).filter(pc.greater_equal(sizes, window))
     return run
 
 
@@ -139,7 +147,7 @@ def _window_hashes(words: np.ndarray, at: np.ndarray, window: int, base: int) ->
 def _find_windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, begins, walls = _lay_out(batch["text"])
+            words, begins, walls = _lay_out([split_words(t) for t in batch["text"].to_pylist()])
             found = Symbols(words, walls)
             use, text = _complete(found, begins, walls, window)
             shared = batch["shared"]
@@ -204,8 +212,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Ids must be unique whole numbers; other columns are ignored.
     """
     texts = texts_by_id(docs, id_col, text_col)
-    named = stage_table(texts.mapInArrow(_name_symbols(window), "doc_id long, names array<long>"), "repeat-symbols")
-    uses = named.select("doc_id", F.explode("names").alias("name"))
+    named = stage_table(texts.mapInArrow(_name_symbols(window), "doc_id long, n_words long, whole binary, names array<long>"), "repeat-symbols")
+    # Copies of a whole text lose every word and need no search; the first of them stands for all.
+    first = stage_table(named.groupBy("whole").agg(F.min("doc_id").alias("first"), F.any_value("names").alias("names")), "repeat-texts")
+    copies = named.select("doc_id", "n_words", "whole").join(first.select("whole", "first"), "whole").where("doc_id > first")
+    uses = first.select(F.col("first").alias("doc_id"), F.explode("names").alias("name"))
     spread = uses.groupBy("name").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     shared = uses.join(stage_table(spread, "repeat-shared"), "name").groupBy("doc_id").agg(F.collect_list(
         F.struct("name", F.expr("lo < doc_id").alias("earlier"), F.expr("hi > doc_id").alias("later"))).alias("shared"))
@@ -216,8 +227,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     origin = each.groupBy("first", "second").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     copied = each.join(stage_table(origin, "repeat-origins"), ["first", "second"]).where("doc_id > lo").groupBy(
         "doc_id").agg(F.collect_list("position").alias("positions"))
-    return windows.select("doc_id", "text").join(copied, "doc_id").select("doc_id", "text", "positions").mapInArrow(
+    cut = windows.select("doc_id", "text").join(copied, "doc_id").select("doc_id", "text", "positions").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
+    return cut.union(copies.select("doc_id", "n_words", "n_words", F.lit("")))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from lectio.llm.repeats import repeated_passages, without_repeats
 
 WINDOW = 50
@@ -44,9 +46,10 @@ def _documents() -> dict[int, str | None]:
     return docs
 
 
-def test_removed_words_match_a_plain_search(spark):
+@pytest.mark.parametrize("partitions", [5, 60])
+def test_removed_words_match_a_plain_search(spark, partitions):
     docs = _documents()
-    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(partitions)
     got = {r.doc_id: (r.n_removed, r.kept_text) for r in repeated_passages(table).collect()}
     assert got == _plain(docs)
 
