@@ -10,6 +10,8 @@ reordered columns still read correctly; every declared column is a string.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,18 +32,30 @@ TABLE_DIALECTS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path`` in groups that share a header line."""
+    lines = spark.read.text(path).where("value <> ''").select(
+        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [r.files for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, dialect: str) -> DataFrame:
     """Read header CSV files at ``path`` and project the declared string columns by name.
 
-    A declared column missing from the header comes back null.
+    Every file's own header counts, so files may order their columns differently
+    or have more of them.  A declared column missing from a header comes back null.
     """
-    raw = (spark.read.options(header="true", inferSchema="false", **DIALECTS[dialect])
-           .csv(path))
-    present = set(raw.columns)
-    return raw.select([
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+    reader = spark.read.options(header="true", inferSchema="false", **DIALECTS[dialect])
+    parts = []
+    for files in _files_by_header(spark, path):
+        raw = reader.csv(files)
+        present = set(raw.columns)
+        parts.append(raw.select([
+            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def write_csv(df: DataFrame, path: str, dialect: str, mode: str = "overwrite") -> None:

@@ -1,13 +1,10 @@
 """Structured Streaming forms of the rating, vote-log and assignment jobs.
 
-Requests arrive in ``seq`` order.  Redelivered copies are removed by a
-deduplication whose watermark is on arrival order (``seq`` read as a time),
-never on a request's own time: a copy is dropped and its state evicted, while
-no request is dropped for lateness.  The vote summaries and daily counts are
-then built-in streaming aggregations, the assignment log an append of accepted
-entries, and the assigned-talk set a streaming ``min(seq)`` per (class, talk).
-Only the rating fold, whose rounding after every vote is sequential, keeps
-per-talk state in Python (``applyInPandasWithState``), skipping any seq it
-already applied.  Sinks are written per micro-batch into ``batch=<id>``
-folders, overwritten on replay, so a restarted query never duplicates output.
+Requests may arrive in any order of ``seq`` and more than once; each counts once
+and none is dropped for lateness.  Vote summaries and daily counts are built-in
+streaming aggregations, assignments and accepted ratings are appended to a log,
+and the assigned-talk set is a streaming ``min(seq)`` per (class, talk).  The rating
+fold, whose rounding depends on order, is computed from its log in ``seq`` order.
+Sinks are written per micro-batch into ``batch=<id>`` folders, overwritten on
+replay, so a restarted query never duplicates output.
 """

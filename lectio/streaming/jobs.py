@@ -1,13 +1,11 @@
 """Streaming queries: the rating fold, the vote-log summary, daily vote counts
-and classroom assignments, each kept current in per-key state."""
+and classroom assignments."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lectio.functions import labels as L
 from lectio.functions.rounding import round_binary_half_up
@@ -18,50 +16,23 @@ from lectio.streaming.sinks import batch_folder_writer, latest_per_key
 
 # --- the rating fold --------------------------------------------------------------
 
-FOLD_OUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("avg_rating", T.DoubleType()),
-                         T.StructField("num_votes", T.LongType()), T.StructField("last_seq", T.LongType())])
-FOLD_STATE = T.StructType([T.StructField("avg", T.DoubleType()), T.StructField("n", T.LongType()),
-                           T.StructField("last_seq", T.LongType())])
-
-
-def _fold_group(key, chunks, state):
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values("seq")
-    if state.exists:
-        avg, n, last = state.get
-        avg, n, last = float(avg), int(n), int(last)
-    else:
-        avg = float(pdf["_start_avg"].iloc[0])
-        n = int(pdf["_start_n"].iloc[0])
-        last = -1
-    fresh = pdf[pdf["seq"] > last]
-    if fresh.empty:
-        return
-    for x in fresh["rating"].tolist():
-        avg = round((avg * n + float(x)) / (n + 1), 1)
-        n += 1
-    last = int(fresh["seq"].iloc[-1])
-    state.update((avg, n, last))
-    yield pd.DataFrame({"id": [key[0]], "avg_rating": [avg], "num_votes": [n], "last_seq": [last]})
+FOLD_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("talk_id", T.StringType()),
+                         T.StructField("rating", T.DoubleType()), T.StructField("start_avg", T.DoubleType()),
+                         T.StructField("start_votes", T.LongType())])
 
 
 def fold_ratings_stream(requests: DataFrame, talks: DataFrame, start_state: DataFrame) -> DataFrame:
-    """Streaming rating fold: raw request stream in, updated ``(id, avg, n, last_seq)`` out.
+    """Accepted rating requests, each seq once, with the state their talk starts from.
 
-    Requests are decoded and validated in the stream against the static talk
-    list; each talk's first request brings its starting state from
-    ``start_state (id, avg_rating, num_votes)``.
+    The rounded mean depends on the order of ``seq``, and a request may arrive
+    after later ones.  So the stream keeps a log of requests, and ``fold_view``
+    folds it in ``seq`` order.
     """
     decoded = rt.decode_rating_requests_stream(requests)
     validated = rt.validate_rating_requests(decoded, talks).filter(F.col("status") == L.OK)
-    start = start_state.select(F.col("id").alias("talk_id"),
-                               F.coalesce("avg_rating", F.lit(0.0)).alias("_start_avg"),
-                               F.coalesce("num_votes", F.lit(0)).cast("bigint").alias("_start_n"))
-    rows = validated.select("seq", "talk_id", "rating").join(start, "talk_id", "left").select(
-        "seq", "talk_id", "rating", F.coalesce("_start_avg", F.lit(0.0)).alias("_start_avg"),
-        F.coalesce("_start_n", F.lit(0)).cast("bigint").alias("_start_n"))
-    return rows.groupBy("talk_id").applyInPandasWithState(
-        _fold_group, FOLD_OUT, FOLD_STATE, "update", GroupStateTimeout.NoTimeout)
+    start = start_state.select(F.col("id").alias("talk_id"), F.coalesce("avg_rating", F.lit(0.0)).alias("start_avg"),
+                               F.coalesce("num_votes", F.lit(0)).cast("bigint").alias("start_votes"))
+    return _once_per_seq(validated.join(start, "talk_id", "left").select(*FOLD_OUT.fieldNames()))
 
 
 # --- per-key sums and counts of accepted votes ---------------------------------
@@ -73,19 +44,18 @@ def count_sink_schema(key_names):
                                       T.StructField("last_seq", T.LongType())])
 
 
-def accepted_arrivals(votes: DataFrame) -> DataFrame:
-    """Accepted votes of a stream, each seq once, with state that stays bounded.
+def _once_per_seq(df: DataFrame) -> DataFrame:
+    """Each seq once, in whatever order requests arrive.
 
-    The watermark is on arrival order (``seq`` read as a time), not on the
-    vote's own time, so no vote is ever late because of its ``ts``.  Requests
-    arrive in seq order, so a row behind the arrival watermark can only be a
-    redelivered copy, and duplicates closer than that are caught by the
-    deduplication state, which the watermark then evicts.
+    The state holds every seq seen: any bound on it would lose requests that
+    arrive later than the bound, or count a late copy twice.
     """
-    acc = votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK)
-    return (acc.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
-            .withWatermark("_arrival", "0 seconds")
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return df.dropDuplicates(["seq"])
+
+
+def accepted_arrivals(votes: DataFrame) -> DataFrame:
+    """Accepted votes of a stream, each seq once."""
+    return _once_per_seq(votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK))
 
 
 def rating_summary_stream(votes: DataFrame) -> DataFrame:
@@ -103,18 +73,21 @@ def daily_vote_counts_stream(votes: DataFrame) -> DataFrame:
 
 def summary_view(updates: DataFrame) -> DataFrame:
     """Current per-talk summary from the sink of ``rating_summary_stream``."""
-    cur = latest_per_key(updates, ["talk_id"])
+    cur = latest_per_key(updates, ["talk_id"], "n")
     return cur.select("talk_id", round_binary_half_up(F.col("total") / F.col("n")).alias("avg_rating"),
                       F.col("n").alias("total_votes"))
 
 
 def daily_counts_view(updates: DataFrame) -> DataFrame:
-    cur = latest_per_key(updates, ["day", "talk_id"])
+    cur = latest_per_key(updates, ["day", "talk_id"], "n")
     return cur.select("day", "talk_id", F.col("n").alias("votes"))
 
 
-def fold_view(updates: DataFrame) -> DataFrame:
-    return latest_per_key(updates, ["id"]).select("id", "avg_rating", "num_votes")
+def fold_view(log: DataFrame) -> DataFrame:
+    """Each talk's rounded mean and vote count from the log of ``fold_ratings_stream``."""
+    start = log.groupBy(F.col("talk_id").alias("id")).agg(
+        F.first("start_avg", True).alias("avg_rating"), F.first("start_votes", True).alias("num_votes"))
+    return rt.fold_states(log.select("seq", "talk_id", "rating"), start).select("id", "avg_rating", "num_votes")
 
 
 # --- classroom assignments ---------------------------------------------------------
@@ -126,12 +99,6 @@ PAIR_OUT = T.StructType([T.StructField("classroom_id", T.StringType()), T.Struct
                          T.StructField("first_seq", T.LongType())])
 
 
-def _once_per_seq(df: DataFrame) -> DataFrame:
-    """Each seq once, with the watermark on arrival order (see ``accepted_arrivals``)."""
-    return (df.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
-            .withWatermark("_arrival", "0 seconds").dropDuplicatesWithinWatermark(["seq"]))
-
-
 def assignment_entries_stream(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
     """Accepted assignment entries, each seq once, decoded and validated in the stream
     (append output for an entry log)."""

@@ -31,7 +31,7 @@ def run_stream_job(spark: SparkSession, job: str, sources: list[str], tables_dir
     if job == "stream-fold-ratings":
         stream = sj.fold_ratings_stream(file_stream_(spark, sources[0], schemas.RAW_REQUESTS), t.talks,
                                         cat.seed_ratings(t.talks, seed))
-        queries = [sj.start_to_folder(stream, out, ck, "update", available_now)]
+        queries = [sj.start_to_folder(stream, out, ck, "append", available_now)]
     elif job == "stream-rating-summary":
         stream = sj.rating_summary_stream(file_stream_(spark, sources[0], schemas.VOTES))
         queries = [sj.start_to_folder(stream, out, ck, "update", available_now)]

@@ -20,7 +20,7 @@ def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: str = "last_seq") -> DataFrame:
+def latest_per_key(updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The most recent update of each key (highest ``order``)."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return updates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")

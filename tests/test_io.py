@@ -76,3 +76,12 @@ def test_watch_next_json_parses_back_to_the_rows(spark, data_root):
     talks = {r.id for r in spark.read.parquet(f"{tables}/talks.parquet").select("id").collect()}
     assert set(bodies) == talks
     assert all(bodies[k] == rows.get(k, []) for k in talks)
+
+
+def test_csv_files_bind_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,tag\n1,x\n")
+    (tmp_path / "b.csv").write_text("tag,id\ny,2\n")
+    (tmp_path / "c.csv").write_text("note,tag,id\nn,z,3\n")
+    for dialect in csvsrc.DIALECTS:
+        back = csvsrc.read_csv(spark, str(tmp_path), schemas.TAGS, dialect).select("id", "tag").collect()
+        assert sorted(map(tuple, back)) == [("1", "x"), ("2", "y"), ("3", "z")]

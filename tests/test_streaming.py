@@ -12,7 +12,7 @@ from lectio.streaming import runner
 
 
 def _stage_and_run(spark, tables, scratch, job, names, parts=3, redeliver=True):
-    """Deliver each table in seq-ordered parts, restarting the job after each part;
+    """Deliver each table in parts by seq, the latest first, restarting the job after each;
     the last part also repeats some earlier rows, as a redelivering client would."""
     sources = [f"{scratch}/in-{n}" for n in names]
     frames = [read_table(spark, tables, n) for n in names]
@@ -20,9 +20,9 @@ def _stage_and_run(spark, tables, scratch, job, names, parts=3, redeliver=True):
     for i in range(parts):
         for src, f, (lo, hi) in zip(sources, frames, bounds):
             width = (hi - lo) // parts + 1
-            part = f.filter((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
+            part = f.filter((F.col("seq") > hi - (i + 1) * width) & (F.col("seq") <= hi - i * width))
             if redeliver and i == parts - 1:
-                part = part.unionByName(f.filter(F.col("seq") < lo + width).limit(20))
+                part = part.unionByName(f.filter(F.col("seq") > hi - width).limit(20))
             part.coalesce(1).write.mode("append").parquet(src)
         runner.run_stream_job(spark, job, sources, tables, f"{scratch}/out", f"{scratch}/ck")
     return f"{scratch}/out"
