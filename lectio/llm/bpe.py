@@ -28,9 +28,9 @@ from lectio.llm.batches import lists, slices, texts_by_id
 
 # The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TABLE_SIZE = 200_000
+TABLE_SIZE = 100_000
 # A task hands its counts on and starts anew at so many distinct pre-tokens.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,6 +89,15 @@ def _encode(shared):
     return run
 
 
+def _share_table(texts: DataFrame, ranks: dict[bytes, int], table_size: int):
+    """The most frequent pre-tokens of all ``texts`` with their token ids, and the ranks, for every task."""
+    frequent = texts.select("text").mapInArrow(_count, "word string, uses long").groupBy("word").agg(
+        F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(table_size)
+    merged = frequent.select("word").mapInArrow(_merge_words(ranks), "word string, ids array<int>")
+    table = {r.word: tuple(r.ids) for r in merged.toLocalIterator()}
+    return texts.sparkSession.sparkContext.broadcast((table, ranks))
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
                  table_size: int = TABLE_SIZE) -> DataFrame:
     """``doc_id, token_ids`` for every document, without special tokens.
@@ -98,16 +107,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     other columns are ignored.
     """
     texts = texts_by_id(docs, id_col, text_col)
-    frequent = texts.select("text").mapInArrow(_count, "word string, uses long").groupBy("word").agg(
-        F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(table_size)
-    merged = frequent.select("word").mapInArrow(_merge_words(ranks), "word string, ids array<int>")
-    table = {r.word: tuple(r.ids) for r in merged.toLocalIterator()}
-    return texts.mapInArrow(_encode(docs.sparkSession.sparkContext.broadcast((table, ranks))), "doc_id long, token_ids array<int>")
+    return texts.mapInArrow(_encode(_share_table(texts, ranks, table_size)), "doc_id long, token_ids array<int>")
 
 
 def _decode(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {i: token for token, i in shared.value.items()}
+        token_bytes = {i: token for token, i in shared.value[1].items()}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -119,7 +124,7 @@ def _decode(shared):
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, to ``encoded (doc_id, token_ids)``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(({}, ranks))
     return encoded.select("doc_id", "token_ids").mapInArrow(_decode(shared), "doc_id long, token_ids array<int>, decoded binary")
 
 
@@ -136,8 +141,12 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_ids`` of every document, their number and digest, and a digest of the text decoded from them."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode_tokens(encode_texts(docs, ranks), ranks).mapInArrow(
-        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
+    texts = texts_by_id(docs, "doc_id", "text")
+    shared = _share_table(texts, ranks, TABLE_SIZE)
+    encode, decode = _encode(shared), _decode(shared)
+    # One Python worker does all three steps; a plan step for each would hold three at once.
+    return texts.mapInArrow(lambda batches: _digest(decode(encode(batches))),
+                            "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

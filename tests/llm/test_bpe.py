@@ -8,7 +8,7 @@ import random
 
 import tiktoken
 
-from lectio.llm.bpe import PATTERN, encode_texts, read_ranks, token_round_trip
+from lectio.llm.bpe import PATTERN, decode_tokens, encode_texts, read_ranks, token_round_trip
 
 
 def test_ids_and_round_trip(spark):
@@ -21,6 +21,8 @@ def test_ids_and_round_trip(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
     expect = {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: r.token_ids for r in encode_texts(docs, ranks, table_size=20).collect()} == expect
+    decoded = decode_tokens(encode_texts(docs, ranks), ranks).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in decoded} == {i: (t or "").encode() for i, t in enumerate(texts)}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     got = {r.doc_id: tuple(r)[1:4] for r in token_round_trip(docs).collect()}
     assert got == {i: (len(v), sha(",".join(map(str, v))), sha(texts[i] or "")) for i, v in expect.items()}
