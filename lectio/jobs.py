@@ -13,6 +13,7 @@ Parquet snapshot.  The other jobs write several outputs or read other inputs:
 * ``replace-classrooms``: current and incoming classroom documents -> snapshot.
 * ``ingest-csv``: the raw CSV exports -> Parquet tables with a round-trip report.
 * ``export-json``: catalog or watch-next lists as JSON lines, one per talk.
+* ``answer-watch-next``: saved catalog -> recommendations for all or chosen talks.
 * ``stream-*``: the streaming jobs, reading request files as they arrive.
 """
 
@@ -147,9 +148,20 @@ def job_export_json(spark, a):
     from lectio.registry import QUERIES
     from lectio.sources.documents import write_json_lines
     df = QUERIES[a.query](spark, a.tables, **_params(a.param))
+    if a.query == "export_watch_next_json" and a.column == "doc":
+        from lectio.operators.recommend import recommendation_documents
+        df = recommendation_documents(df)
     write_json_lines(df, a.output, column=a.column)
 
 
+def job_answer_watch_next(spark, a):
+    from lectio.operators.recommend import answer_watch_next
+    from lectio.sources.documents import read_documents
+    catalog = read_documents(spark, a.catalog, schemas.RATED_CATALOG, "parquet")
+    ids = None if a.ids is None else spark.createDataFrame([(i,) for i in a.ids], "source_id string")
+    _write(answer_watch_next(catalog, ids, a.k), a.output, sort_by=["source_id", "rank"], reads=(a.catalog,))
+
+
 def job_stream(spark, a):
     from lectio.streaming import runner
     runner.run_stream_job(spark, a.job, a.source, a.tables, a.output, a.checkpoint,
@@ -207,9 +219,15 @@ def main(argv: list[str] | None = None) -> int:
     ej = sub.add_parser("export-json")
     ej.add_argument("query", choices=["export_catalog_json", "export_watch_next_json"])
     ej.add_argument("--tables", required=True); ej.add_argument("--output", required=True)
-    ej.add_argument("--column", default=None); ej.add_argument("--param", action="append")
+    ej.add_argument("--column", default="doc"); ej.add_argument("--param", action="append")
     ej.set_defaults(fn=job_export_json)
 
+    aw = sub.add_parser("answer-watch-next")
+    aw.add_argument("--catalog", required=True); aw.add_argument("--output", required=True)
+    aw.add_argument("--ids", nargs="*", help="talks to answer for; all when left out")
+    aw.add_argument("--k", type=int, default=6)
+    aw.set_defaults(fn=job_answer_watch_next)
+
     for name in ("stream-fold-ratings", "stream-rating-summary", "stream-daily-vote-counts", "stream-assignments"):
         st = sub.add_parser(name)
         st.add_argument("--source", required=True, nargs="+", help="folder(s) the request files arrive in")
@@ -222,8 +240,6 @@ def main(argv: list[str] | None = None) -> int:
 
     p.add_argument("--large-input", action="store_true", help="use the settings for very large inputs")
     a = p.parse_args(argv)
-    if a.job == "export-json" and a.column is None:
-        a.column = "doc" if a.query == "export_catalog_json" else "body"
     spark = build_session(f"lectio-{a.job}", large_input=a.large_input)
     a.fn(spark, a)
     return 0

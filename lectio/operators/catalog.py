@@ -10,7 +10,7 @@ hash partitioning across them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectio.functions.labels import FALLBACK_SUBJECT
@@ -118,6 +118,27 @@ def count_unmapped_tags(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return unmapped_tags(tags, taxonomy).agg(F.count(F.lit(1)).alias("unmapped"))
 
 
+def propose_tag_subjects(talks: DataFrame, tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """School subjects for each tag outside the taxonomy, by the share of a subject's talks that carry the tag.
+
+    A tag that only talks without a mapped tag carry gives one row without a subject.
+    """
+    subjects = classify_subjects(talks, tags, taxonomy).select("id", "subjects", (F.col("matched_tags") == 0).alias("fallback"))
+    known = broadcast_if_small(taxonomy.select("tag").distinct(), bounded_by=taxonomy)
+    carried = tags.filter(F.col("tag").isNotNull()).join(known, "tag", "left_anti").distinct().join(subjects, "id")
+    per_tag = carried.groupBy("tag").agg(F.count_if("fallback").alias("fallback_talks"))
+    mapped = subjects.filter(~F.col("fallback")).select(F.explode("subjects").alias("subject"))
+    totals = mapped.groupBy("subject").agg(F.count(F.lit(1)).alias("_all")).join(
+        taxonomy.groupBy("subject").agg(F.min("subject_ord").alias("_ord")), "subject")
+    shared = (carried.filter(~F.col("fallback")).select("tag", F.explode("subjects").alias("subject"))
+              .groupBy("tag", "subject").agg(F.count(F.lit(1)).alias("talks"))
+              .join(broadcast_if_small(totals, bounded_by=taxonomy), "subject")
+              .withColumn("share", F.col("talks") / F.col("_all")))
+    best = Window.partitionBy("tag").orderBy(F.desc("share"), "_ord")
+    ranked = shared.withColumn("rank", F.row_number().over(best).cast("int"))
+    return per_tag.join(ranked, "tag", "left").select("tag", "rank", "subject", "talks", "share", "fallback_talks")
+
+
 # --- related talks ------------------------------------------------------------------
 
 def talk_card(id_col="id", title="title", slug="slug", url="url", speaker="speakers",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lectio.functions import labels as L
 from lectio.functions.requests import field, parse_objects, string_field
 from lectio.functions.text import is_blank, trim_unicode
-from lectio.operators.common import dedupe_by, talk_ids
+from lectio.operators.common import dedupe_by, join_spread, talk_ids
 from lectio.operators.segments import DEFAULT_SPAN, ordered_collect, running_totals
 
 ASSIGNMENT_KEYS = ("class_name", "prof_email", "subject", "video_id", "date")
@@ -85,6 +85,32 @@ def unknown_assigned_videos(classrooms: DataFrame, talks: DataFrame) -> DataFram
         F.sum("_in_a").cast("bigint").alias("in_assignments"), F.max("_in_t").alias("in_assigned_talks"))
 
 
+def given_talks(classrooms: DataFrame) -> DataFrame:
+    """Distinct ``(classroom_id, talk_id)`` of the assignment history and the assigned list together."""
+    both = F.concat(entry_video_ids(F.col("assignments")), F.coalesce("assigned_talks", empty_ids()))
+    return (classrooms.select("classroom_id", F.explode(F.array_distinct(both)).alias("talk_id"))
+            .filter(F.col("talk_id") != "").distinct())
+
+
+def watch_progress(classrooms: DataFrame, votes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per class and given talk, the class's students and how many of them voted the talk.
+
+    ``votes``: accepted ``(student_id, talk_id)``; ``accounts``: ``(student_id,
+    email)``.  A student is an email; any of its accounts may have voted.
+    """
+    members = (classrooms.select("classroom_id", F.explode(F.array_distinct("students")).alias("email"))
+               .filter(F.col("email") != "").distinct())
+    sizes = members.groupBy("classroom_id").agg(F.count(F.lit(1)).alias("students"))
+    given = given_talks(classrooms)
+    voted = votes.select("student_id", "talk_id").distinct().join(accounts.select("student_id", "email").distinct(), "student_id")
+    # Votes meet their voters' classes, never all members times all given talks.
+    voters = (voted.select("email", "talk_id").distinct().join(members, "email").groupBy("classroom_id", "talk_id")
+              .agg(F.count(F.lit(1)).alias("voters")))
+    return given.join(voters, ["classroom_id", "talk_id"], "left").join(sizes, "classroom_id", "left").select(
+        "classroom_id", "talk_id", F.coalesce("students", F.lit(0)).alias("students"),
+        F.coalesce("voters", F.lit(0)).alias("voters"))
+
+
 def replace_classrooms(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Drop every current class whose name an incoming class carries, then add the incoming ones."""
     names = incoming.select("name").filter(F.col("name").isNotNull()).distinct()
@@ -131,8 +157,8 @@ def validate_assignments(decoded: DataFrame, classrooms: DataFrame,
         trim_unicode(F.col("subject")).alias("subject"), "video_id",
         F.when(F.col("date_absent"), F.lit(default_date)).otherwise(trim_unicode(F.col("date"))).alias("date"),
         "malformed")
-    names = class_ids_by_name(classrooms)
-    j = d.join(names, d["class_name"] == names["name"], "left")
+    names = class_ids_by_name(classrooms).withColumnRenamed("name", "class_name")
+    j = join_spread(d, names, "class_name", by="seq", how="left")
     status = (F.when(F.col("malformed"), L.MALFORMED)
               .when(is_blank(F.col("class_name")) | is_blank(F.col("video_id")) | is_blank(F.col("prof_email")),
                     L.MISSING_FIELD)
@@ -171,16 +197,16 @@ def assignment_outcomes(classrooms: DataFrame, validated: DataFrame, span: int =
 def classroom_talk_outcomes(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
     """Per distinct seq: not_found, missing_field or ok, and whether an ok request added the talk."""
     d = dedupe_by(requests).select("seq", "classroom_id", "talk_id")
-    known = classrooms.select("classroom_id", F.coalesce("assigned_talks", empty_ids()).alias("_existing"))
-    j = d.join(known.withColumn("_known", F.lit(True)), "classroom_id", "left")
+    j = join_spread(d, classrooms.select("classroom_id", F.lit(True).alias("_known")), "classroom_id", by="seq", how="left")
     status = (F.when(F.col("_known").isNull(), L.NOT_FOUND)
               .when(is_blank(F.col("talk_id")), L.MISSING_FIELD).otherwise(L.OK))
-    checked = j.select("seq", "classroom_id", "talk_id", status.alias("status"), "_existing")
+    checked = j.select("seq", "classroom_id", "talk_id", status.alias("status"))
+    existing = classrooms.select("classroom_id", F.explode(F.array_distinct("assigned_talks")).alias("talk_id"))
     firsts = (checked.filter(F.col("status") == L.OK).groupBy("classroom_id", "talk_id")
-              .agg(F.min("seq").alias("_first_seq")))
+              .agg(F.min("seq").alias("_first_seq"))
+              .join(existing, ["classroom_id", "talk_id"], "left_anti"))
     out = checked.join(firsts, ["classroom_id", "talk_id"], "left")
-    added = F.when(F.col("status") == L.OK,
-                   (F.col("seq") == F.col("_first_seq")) & ~F.array_contains(F.col("_existing"), F.col("talk_id")))
+    added = F.when(F.col("status") == L.OK, F.col("seq").eqNullSafe(F.col("_first_seq")))
     return out.select("seq", "classroom_id", "talk_id", "status", added.alias("added"))
 
 

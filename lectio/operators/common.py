@@ -59,6 +59,18 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, details: DataFrame, key: str, by: str, how: str = "inner", parts: int = 8) -> DataFrame:
+    """Join ``details``, unique by ``key``, to ``rows`` where a few keys may hold most rows.
+
+    ``rows`` of one key are dealt over ``parts`` tasks by their ``by`` column and
+    ``details`` is copied to each.  Both sides are then shuffled for this join
+    alone, so adaptive execution can split what is still skewed.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    copies = details.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, "_part"], how).drop("_part")
+
+
 def talk_ids(talks: DataFrame, alias: str = "id") -> DataFrame:
     """The ids of a talk list.  Talk ids are the list's unique key, so this is a
     projection, not a ``distinct`` (which would add a shuffle)."""

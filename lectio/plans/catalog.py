@@ -242,3 +242,9 @@ def suggest_subjects(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     texts = core.select(F.col("_id").alias("id"),
                         F.concat_ws(" ", F.col("title"), F.col("description")).alias("text"))
     return suggest(texts, core.select(F.col("_id").alias("id"), "subjects"), k)
+
+
+def propose_tag_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects that curators could give to the tags the taxonomy lacks."""
+    t = Tables(spark, tables_dir)
+    return cat.propose_tag_subjects(t.talks, t.tags, t.taxonomy)

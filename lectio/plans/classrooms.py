@@ -9,6 +9,7 @@ from lectio.operators import catalog as cat
 from lectio.operators import classrooms as cr
 from lectio.operators.common import cut_lineage
 from lectio.operators.segments import DEFAULT_SPAN
+from lectio.operators.votes import accepted_votes
 from lectio.sources.tables import Tables
 
 
@@ -77,6 +78,12 @@ def professor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.professor_activity(Tables(spark, tables_dir).classrooms)
 
 
+def classroom_watch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many students of each class have voted each talk the class was given."""
+    t = Tables(spark, tables_dir)
+    return cr.watch_progress(t.classrooms, accepted_votes(t.votes), t.student_accounts)
+
+
 def student_assignment_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy).select(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lectio.operators import catalog as cat
 from lectio.operators import recommend as rec
-from lectio.operators.common import talk_ids
+from lectio.operators.classrooms import given_talks
+from lectio.operators.common import stage_table, talk_ids
 from lectio.sources.tables import Tables
 
 
@@ -32,7 +33,8 @@ def scored_pairs(t: Tables, features: DataFrame) -> DataFrame:
 
 def watch_next(spark: SparkSession, tables_dir: str, seed: int = 0, k: int = 6) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rec.top_k(scored_pairs(t, rated_features(t, seed)), k)
+    features = rated_features(t, seed)
+    return rec.top_k(scored_pairs(t, features), features, k)
 
 
 def related_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def export_watch_next_json(spark: SparkSession, tables_dir: str, seed: int = 0,
 def watch_next_with_ratings(t: Tables, ratings: DataFrame, seed: int = 0, k: int = 6) -> DataFrame:
     """Watch-next lists where ``ratings`` (``id, avg_rating``) override the seeded means."""
     feats = rec.with_ratings(rated_features(t, seed), ratings)
-    return rec.top_k(scored_pairs(t, feats), k)
+    return rec.top_k(scored_pairs(t, feats), feats, k)
 
 
 def watch_next_from_vote_log(spark: SparkSession, tables_dir: str, seed: int = 0, k: int = 6) -> DataFrame:
@@ -82,6 +84,20 @@ def watch_next_after_ratings(spark: SparkSession, tables_dir: str, seed: int = 0
     return watch_next_with_ratings(t, folded, seed, k)
 
 
+def answer_watch_next(spark: SparkSession, tables_dir: str, seed: int = 0, k: int = 6) -> DataFrame:
+    """Watch-next answers for the talks that classes ask for, from the catalog saved after the rating fold."""
+    from lectio.plans.ratings import update_ratings
+    catalog = stage_table(update_ratings(spark, tables_dir, seed), "rated-catalog")
+    asked = Tables(spark, tables_dir).classroom_talk_requests.select(F.col("talk_id").alias("source_id"))
+    return rec.answer_watch_next(catalog, asked, k)
+
+
+def recommend_for_classes(spark: SparkSession, tables_dir: str, seed: int = 0, k: int = 6) -> DataFrame:
+    """Talks to give each class next, from the watch-next lists of those it has."""
+    recs = watch_next_after_ratings(spark, tables_dir, seed, 6)
+    return rec.recommend_for_classes(given_talks(Tables(spark, tables_dir).classrooms), recs, k)
+
+
 def recommendation_reach(spark: SparkSession, tables_dir: str, seed: int = 0, k: int = 6) -> DataFrame:
     recs = watch_next(spark, tables_dir, seed, k)
     return recs.groupBy("id").agg(

@@ -31,6 +31,7 @@ QUERIES = {
     "talk_cards": catalog.talk_cards,
     "talk_detail_view": catalog.talk_detail_view,
     "suggest_subjects": catalog.suggest_subjects,
+    "propose_tag_subjects": catalog.propose_tag_subjects,
     # recommendation
     "watch_next": recommend.watch_next,
     "related_candidates": recommend.related_candidates,
@@ -39,6 +40,8 @@ QUERIES = {
     "export_watch_next_json": recommend.export_watch_next_json,
     "watch_next_from_vote_log": recommend.watch_next_from_vote_log,
     "watch_next_after_ratings": recommend.watch_next_after_ratings,
+    "answer_watch_next": recommend.answer_watch_next,
+    "recommend_for_classes": recommend.recommend_for_classes,
     "recommendation_reach": recommend.recommendation_reach,
     "recommendation_coverage": recommend.recommendation_coverage,
     "related_in_degree": recommend.related_in_degree,
@@ -83,6 +86,7 @@ QUERIES = {
     "unknown_assigned_videos": classrooms.unknown_assigned_videos,
     "classroom_subject_mix": classrooms.classroom_subject_mix,
     "professor_activity": classrooms.professor_activity,
+    "classroom_watch_progress": classrooms.classroom_watch_progress,
     "student_assignment_cards": classrooms.student_assignment_cards,
     # search
     "search_talks": search.search_talks,

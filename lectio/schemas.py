@@ -64,6 +64,8 @@ RATED_CATALOG = T.StructType(
     + CATALOG.fields[11:]
 )
 
+STUDENT_ACCOUNTS = T.StructType([T.StructField(c, S) for c in ("student_id", "email")])
+
 TABLE_SCHEMAS = {
     "talks": TALKS,
     "details": DETAILS,
@@ -77,4 +79,5 @@ TABLE_SCHEMAS = {
     "classrooms": CLASSROOMS,
     "classroom_talk_requests": CLASSROOM_TALK_REQUESTS,
     "search_queries": SEARCH_QUERIES,
+    "student_accounts": STUDENT_ACCOUNTS,
 }

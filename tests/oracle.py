@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("talks", "details", "images", "tags", "related", "taxonomy", "votes", "rating_requests",
-          "classrooms", "assignment_requests", "classroom_talk_requests", "search_queries")
+          "classrooms", "assignment_requests", "classroom_talk_requests", "search_queries", "student_accounts")
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "lectio" / "plans" / "sql"
 

@@ -39,6 +39,16 @@ def test_submit_ratings_and_assignments(spark, data_root, scratch):
     assert _rows(spark.read.parquet(f"{scratch}/outcomes")) == _rows(rating_plans.submit_ratings(spark, tables))
     assert _rows(spark.read.parquet(f"{scratch}/catalog-v2").select("_id", "avg_rating", "num_votes")) == \
         _rows(rating_plans.update_ratings(spark, tables).select("_id", "avg_rating", "num_votes"))
+    after = recommend.watch_next_after_ratings(spark, tables)
+    jobs.main(["answer-watch-next", "--catalog", f"{scratch}/catalog-v2", "--output", f"{scratch}/answers"])
+    answers = spark.read.parquet(f"{scratch}/answers")
+    assert _rows(answers.filter("rank is not null").select(after.columns)) == _rows(after)
+    chosen = after.first()["source_id"]
+    jobs.main(["answer-watch-next", "--catalog", f"{scratch}/catalog-v2", "--output", f"{scratch}/chosen",
+               "--ids", chosen, "", "no such talk"])
+    few = spark.read.parquet(f"{scratch}/chosen")
+    assert _rows(few.filter("rank is not null").select(after.columns)) == _rows(after.filter(after.source_id == chosen))
+    assert _rows(few.filter("rank is null").select("source_id", "status")) == [("", "missing"), ("no such talk", "not_found")]
     read_table(spark, tables, "classrooms").write.parquet(f"{scratch}/classes-v1")
     jobs.main(["assign-videos", "--tables", tables, "--classrooms", f"{scratch}/classes-v1",
                "--output-classrooms", f"{scratch}/classes-v2", "--output-outcomes", f"{scratch}/assign"])
@@ -71,6 +81,9 @@ def test_export_ingest_replace_and_talk_lists(spark, data_root, scratch):
     jobs.main(["export-json", "export_catalog_json", "--tables", tables, "--output", f"{scratch}/docs"])
     lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/docs").collect()]
     assert sorted(d["_id"] for d in lines) == sorted(r._id for r in catalog_plans.build_catalog(spark, tables).collect())
+    jobs.main(["export-json", "export_watch_next_json", "--tables", tables, "--output", f"{scratch}/lists"])
+    lists = {d["source_id"]: d["watch_next"] for d in (json.loads(r.value) for r in spark.read.text(f"{scratch}/lists").collect())}
+    assert lists == {r.source_id: json.loads(r.body) for r in recommend.export_watch_next_json(spark, tables).collect()}
     for name, dialect in csvsrc.TABLE_DIALECTS.items():
         csvsrc.write_csv(read_table(spark, tables, name), f"{scratch}/csv/{name}", dialect)
     jobs.main(["ingest-csv", "--csv-dir", f"{scratch}/csv", "--output", f"{scratch}/ingested", "--reference", tables])
@@ -99,3 +112,12 @@ def test_stream_job_command(spark, data_root, scratch):
                "--checkpoint", f"{scratch}/ck"])
     got = _rows(runner.fold_result(spark, f"{scratch}/out"))
     assert got == _rows(rating_plans.fold_ratings(spark, tables).select("id", "avg_rating", "num_votes"))
+
+
+def test_requested_answers_equal_the_lists_after_the_rating_fold(spark, data_root):
+    tables = f"{data_root}/odd"
+    answers = recommend.answer_watch_next(spark, tables)
+    asked = read_table(spark, tables, "classroom_talk_requests").selectExpr("talk_id as source_id").distinct()
+    after = recommend.watch_next_after_ratings(spark, tables)
+    assert _rows(answers.filter("rank is not null").select(after.columns)) == _rows(after.join(asked, "source_id", "left_semi"))
+    assert _rows(answers.select("source_id").distinct()) == _rows(asked)

@@ -8,7 +8,7 @@ import pytest
 from lectio.registry import QUERIES
 
 PYTHON_QUERIES = {"fold_ratings", "rating_receipts", "update_ratings", "submit_ratings", "talk_stats",
-                  "rating_system_gap", "watch_next_after_ratings"}
+                  "rating_system_gap", "watch_next_after_ratings", "recommend_for_classes"}
 
 
 def _plan(df) -> str:

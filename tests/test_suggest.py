@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from lectio.operators import suggest as sg
 
@@ -32,41 +33,35 @@ def test_held_out_accuracy(spark):
     rows, labels = _talks(300, 1)
     texts = spark.createDataFrame(rows, "id string, text string")
     train_ids = {i for i, _ in labels if int(i[1:]) % 4 != 0}
-    lab = spark.createDataFrame([l for l in labels if l[0] in train_ids], "id string, subject string")
+    lab = spark.createDataFrame([x for x in labels if x[0] in train_ids], "id string, subject string")
     tokens = sg.talk_tokens(texts)
-    weights, priors = sg.train_subject_model(tokens, lab)
-    test_tokens = tokens.filter(~tokens.id.isin(sorted(train_ids)))
-    top = {r.id: r.subject for r in sg.score_talks(test_tokens, weights, priors, k=1).collect()}
-    truth = dict(labels)
-    held = [i for i in truth if i not in train_ids]
-    accuracy = sum(top.get(i) == truth[i] for i in held) / len(held)
+    held = texts.select("id").filter(~texts.id.isin(sorted(train_ids)))
+    top = {r.id: r.subject for r in sg.score_talks(held, tokens, sg.train_subject_model(tokens, lab), k=1).collect()}
+    truth = {i: s for i, s in labels if i not in train_ids}
+    accuracy = sum(top[i] == s for i, s in truth.items()) / len(truth)
     assert accuracy >= 0.9, accuracy
+    assert {"empty", "nulltext", "short"} <= set(top)
 
 
 def test_scores_equal_direct_computation(spark):
+    """Every token counts for every subject, also where the two were never seen together."""
     rows, labels = _talks(40, 2)
     texts = spark.createDataFrame(rows, "id string, text string")
     lab = spark.createDataFrame(labels, "id string, subject string")
     tokens = sg.talk_tokens(texts)
-    weights, priors = sg.train_subject_model(tokens, lab, alpha=1.0, min_df=2, max_df=0.5)
-    got = {(r.token, r.subject): r.weight for r in weights.collect()}
-    toks = {i: set(t for t in t_ids) for i, t_ids in
-            ((r.id, r.tokens) for r in tokens.groupBy("id").agg({"token": "collect_set"})
-             .withColumnRenamed("collect_set(token)", "tokens").collect())}
-    subj = dict(labels)
-    n = len(subj)
-    df_t = {}
-    for i in subj:
-        for t in toks.get(i, ()):
-            df_t[t] = df_t.get(t, 0) + 1
-    n_s = {s: sum(1 for v in subj.values() if v == s) for s in VOCAB}
-    expect = {}
-    for t, d in df_t.items():
-        if not (2 <= d <= 0.5 * n):
-            continue
-        for s in VOCAB:
-            d_ts = sum(1 for i, v in subj.items() if v == s and t in toks.get(i, ()))
-            if d_ts:
-                expect[(t, s)] = math.log((d_ts + 1) / (n_s[s] + 2)) - math.log((d - d_ts + 1) / (n - n_s[s] + 2))
+    got = {(r.id, r.subject): r.score for r in
+           sg.score_talks(texts.select("id"), tokens, sg.train_subject_model(tokens, lab), k=9).collect()}
+    toks = {i: {w for w in re.split(r"\W+", (t or "").lower()) if w} for i, t in rows}
+    n, expect = len(labels), {}
+    for s in VOCAB:
+        own = [i for i, v in labels if v == s]
+        rest = [i for i, v in labels if v != s]
+        for i in toks:
+            score = math.log((len(own) + 1) / (len(rest) + 1))
+            for t in toks[i]:
+                inside, outside = sum(t in toks[j] for j in own), sum(t in toks[j] for j in rest)
+                if inside + outside:
+                    score += math.log((inside + 1) / (len(own) + 2)) - math.log((outside + 1) / (n - len(own) + 2))
+            expect[i, s] = score
     assert got.keys() == expect.keys()
-    assert all(abs(got[k] - expect[k]) < 1e-9 for k in expect)
+    assert all(abs(got[k] - expect[k]) < 1e-6 for k in expect)
