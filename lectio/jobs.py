@@ -5,6 +5,8 @@ Parquet snapshot.  The other jobs write several outputs or read other inputs:
 
 * ``build-catalog``: raw exports (Parquet folder or header-CSV folders) ->
   catalog snapshot, with the count of unmapped tags reported.
+* ``refresh-catalog``: stored catalog and new raw exports -> new catalog snapshot
+  that keeps the ratings earned, the documents to publish and the ids to remove.
 * ``submit-ratings``: catalog snapshot and request log -> new catalog
   snapshot and one outcome per request.
 * ``record-votes``: vote log -> accepted-vote log and a quarantine table.
@@ -40,12 +42,12 @@ def _params(items: list[str]) -> dict:
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None,
-           reads: tuple[str, ...] = ()) -> None:
+           reads: tuple[str, ...] = (), options: list[str] | None = None) -> None:
     """Write a full snapshot, never over a snapshot the job reads (``reads``)."""
     from lectio.sources.documents import write_snapshot
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    write_snapshot(df, path, fmt, source_paths=reads)
+    write_snapshot(df, path, fmt, dict(o.split("=", 1) for o in options or []), source_paths=reads)
 
 
 def read_raw_inputs(spark: SparkSession, tables_dir: str, input_format: str):
@@ -74,11 +76,26 @@ def job_build_catalog(spark, a):
         doc = cat.build_catalog(talks, details, images, tags, related, taxonomy)
     else:
         doc = cat.build_rated_catalog(talks, details, images, tags, related, taxonomy, a.seed)
-    _write(doc, a.output, a.doc_format)
+    _write(doc, a.output, a.doc_format, options=a.doc_option)
     unmapped = cat.count_unmapped_tags(tags, taxonomy).first()["unmapped"]
     print(json.dumps({"catalog": a.output, "unmapped_tags": unmapped}))
 
 
+def job_refresh_catalog(spark, a):
+    from lectio.operators import catalog as cat
+    from lectio.operators.common import stage_table
+    from lectio.sources.documents import read_documents
+    stored = read_documents(spark, a.catalog, schemas.RATED_CATALOG, "parquet")
+    talks, *others = read_raw_inputs(spark, a.tables, a.input_format)
+    refreshed = stage_table(cat.refresh_catalog(stored, cat.build_catalog(talks, *others), cat.seed_ratings(talks, a.seed)),
+                            "refreshed-catalog")
+    reads = (a.catalog, a.tables)
+    _write(refreshed.filter("change <> 'removed'").drop("change"), a.output_catalog, reads=reads)
+    _write(refreshed.filter("change in ('added', 'changed')").drop("change"), a.output_documents, a.doc_format,
+           reads=reads, options=a.doc_option)
+    _write(refreshed.filter("change = 'removed'").select("_id"), a.output_removed, a.doc_format, reads=reads, options=a.doc_option)
+
+
 def job_submit_ratings(spark, a):
     from lectio.operators import ratings as rt
     from lectio.sources.documents import read_documents
@@ -90,9 +107,9 @@ def job_submit_ratings(spark, a):
                                                         catalog.select(F.col("_id").alias("id"))))
     ok = validated.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
     state = catalog.select(F.col("_id").alias("id"), "avg_rating", "num_votes")
-    finals = rt.fold_states(ok, state, a.span)
-    _write(rt.update_ratings(catalog, finals), a.output_catalog, reads=(a.catalog,))
-    outcomes = rt.request_outcomes(validated, rt.rating_receipts(ok, state, a.span))
+    receipts = cut_lineage(rt.rating_receipts(ok, state, a.span))
+    _write(rt.update_ratings(catalog, rt.final_states(receipts)), a.output_catalog, reads=(a.catalog,))
+    outcomes = rt.request_outcomes(validated, receipts)
     _write(outcomes, a.output_outcomes, sort_by=["seq"])
 
 
@@ -168,6 +185,11 @@ def job_stream(spark, a):
                           seed=a.seed, available_now=not a.continuous, files_per_trigger=a.files_per_trigger)
 
 
+def _document_arguments(parser: argparse.ArgumentParser, default: str) -> None:
+    parser.add_argument("--doc-format", default=default, help="any Spark output format, such as a document store's")
+    parser.add_argument("--doc-option", action="append", help="key=value option of that format")
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="lectio.jobs")
     sub = p.add_subparsers(dest="job", required=True)
@@ -181,10 +203,20 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build-catalog")
     b.add_argument("--tables", required=True); b.add_argument("--output", required=True)
     b.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
-    b.add_argument("--doc-format", choices=["parquet", "json"], default="parquet")
+    _document_arguments(b, "parquet")
     b.add_argument("--seed", type=int, default=None, help="add seeded starting ratings")
     b.set_defaults(fn=job_build_catalog)
 
+    rf = sub.add_parser("refresh-catalog")
+    rf.add_argument("--catalog", required=True, help="the stored, rated catalog"); rf.add_argument("--tables", required=True)
+    rf.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
+    rf.add_argument("--output-catalog", required=True)
+    rf.add_argument("--output-documents", required=True, help="added and changed talks, as whole documents")
+    rf.add_argument("--output-removed", required=True, help="ids of removed talks")
+    _document_arguments(rf, "json")
+    rf.add_argument("--seed", type=int, default=0, help="seed of new talks' starting ratings")
+    rf.set_defaults(fn=job_refresh_catalog)
+
     s = sub.add_parser("submit-ratings")
     s.add_argument("--tables", required=True); s.add_argument("--catalog", required=True)
     s.add_argument("--output-catalog", required=True); s.add_argument("--output-outcomes", required=True)

@@ -261,6 +261,28 @@ def add_ratings(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
             .select(*cols, "avg_rating", "num_votes", "related_videos_data"))
 
 
+def refresh_catalog(stored: DataFrame, fresh: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The catalog ``fresh``, with the ratings earned in ``stored`` and how each talk changed.
+
+    ``stored`` is a rated catalog; talks that it lacks start from ``seeds``.  ``change``
+    is ``added``, ``changed``, ``unchanged`` or ``removed``; a removed talk keeps its
+    ``_id`` alone.  Both catalogs are keyed by ``_id``, so one join compares them.
+    """
+    document = F.struct(*fresh.columns)
+    old = stored.select(F.col("_id").alias("_old_id"), document.alias("_old"),
+                        F.col("avg_rating").alias("_avg"), F.col("num_votes").alias("_votes"))
+    new = add_ratings(fresh, seeds)
+    both = new.join(old, new["_id"] == old["_old_id"], "full")
+    is_stored, is_fresh = F.col("_old_id").isNotNull(), F.col("_id").isNotNull()
+    change = (F.when(~is_stored, "added").when(~is_fresh, "removed")
+              .when(document.eqNullSafe(F.col("_old")), "unchanged").otherwise("changed"))
+    earned = {"avg_rating": "_avg", "num_votes": "_votes"}
+    columns = {c: F.when(is_stored & is_fresh, F.col(earned[c])).otherwise(F.col(c)) if c in earned else F.col(c)
+               for c in new.columns}
+    columns["_id"] = F.coalesce("_id", "_old_id")
+    return both.select(*(e.alias(c) for c, e in columns.items()), change.alias("change"))
+
+
 def build_rated_catalog(talks, details, images, tags, related, taxonomy, seed: int = 0) -> DataFrame:
     """The catalog with seeded starting ratings."""
     return add_ratings(build_catalog(talks, details, images, tags, related, taxonomy),

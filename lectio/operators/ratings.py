@@ -313,6 +313,13 @@ def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) ->
         F.col("_last.total_votes").alias("num_votes"), F.col("applied").cast("bigint"))
 
 
+def final_states(receipts: DataFrame) -> DataFrame:
+    """``id, avg_rating, num_votes`` of every talk that was voted: its last receipt."""
+    last = receipts.groupBy("talk_id").agg(F.max_by(F.struct("new_avg", "total_votes"), F.col("seq")).alias("_last"))
+    return last.select(F.col("talk_id").alias("id"), F.col("_last.new_avg").alias("avg_rating"),
+                       F.col("_last.total_votes").alias("num_votes"))
+
+
 def request_outcomes(validated: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per request: accepted ones with their receipt, others with nulls.
 

@@ -7,13 +7,13 @@ exact binary value with exact halves going up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectio.functions import labels as L
 from lectio.functions.rounding import round_binary_half_up
 from lectio.functions.text import is_blank
-from lectio.operators.common import dedupe_by, talk_ids
+from lectio.operators.common import dedupe_by, join_spread, stage_table, talk_ids
 from lectio.operators.segments import DEFAULT_SPAN, running_max_before, running_totals
 
 
@@ -125,6 +125,27 @@ def repeat_voters(votes: DataFrame) -> DataFrame:
         F.transform("_r", lambda r: r["rating"]).alias("ratings"))
 
 
+def talks_voted_together(votes: DataFrame, talks: DataFrame, k: int = 6) -> DataFrame:
+    """For every talk, the ``k`` others whose voters overlap most with its own.
+
+    ``similarity`` is the share of students with an accepted vote for either talk
+    who voted both.  Talks meet only through a common student, each pair once, and
+    carry their number of voters along, so the counted pairs need no further join.
+    """
+    accepted = validate_votes(votes, talks).filter((F.col("status") == L.OK) & (F.col("student_id") != ""))
+    voters = stage_table(accepted.select("talk_id", "student_id").distinct(), "talk-voters")
+    sizes = voters.groupBy("talk_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = join_spread(voters, sizes, "talk_id", by="student_id")
+    a, b = (sized.select("student_id", F.col("talk_id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
+    pairs = a.join(b, "student_id").filter("a < b").groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared"))
+    similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    way = lambda x, y: F.struct(F.col(x).alias("talk_id"), F.col(y).alias("other_id"))
+    both_ways = pairs.select("shared", similarity.alias("similarity"), F.inline(F.array(way("a", "b"), way("b", "a"))))
+    best = Window.partitionBy("talk_id").orderBy(F.desc("similarity"), "other_id")
+    return both_ways.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
+        "talk_id", F.col("rank").cast("int"), "other_id", "shared", "similarity")
+
+
 def student_activity(votes: DataFrame) -> DataFrame:
     acc = accepted_votes(votes).filter(F.col("student_id").isNotNull())
     return acc.groupBy("student_id").agg(

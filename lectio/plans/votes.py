@@ -45,6 +45,11 @@ def repeat_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vt.repeat_voters(Tables(spark, tables_dir).votes)
 
 
+def talks_voted_together(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return vt.talks_voted_together(t.votes, t.talks, k)
+
+
 def student_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vt.student_activity(Tables(spark, tables_dir).votes)
 

@@ -63,6 +63,7 @@ QUERIES = {
     "talk_vote_stats": votes.talk_vote_stats,
     "daily_vote_summary": votes.daily_vote_summary,
     "repeat_voters": votes.repeat_voters,
+    "talks_voted_together": votes.talks_voted_together,
     "student_activity": votes.student_activity,
     "top_rated_by_subject": votes.top_rated_by_subject,
     "vote_status_counts": votes.vote_status_counts,

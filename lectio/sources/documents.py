@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,15 +15,20 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
 
+def _plain_path(path: str) -> str:
+    """One spelling for a path: no ``file:`` scheme, doubled or trailing slashes, or dots."""
+    return posixpath.normpath(path.removeprefix("file:")).replace("//", "/") + "/"
+
+
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None, source_paths: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a complete snapshot at ``path``; a rerun replaces it.
 
-    Refuses to overwrite a path the same plan reads (``source_paths``): updates
-    always go to a new snapshot.
+    Refuses to overwrite a path the same plan reads (``source_paths``), or a folder
+    above or below it: updates always go to a new snapshot.
     """
-    target = path.rstrip("/")
-    if any(target == p.rstrip("/") for p in source_paths):
+    target, sources = _plain_path(path), [_plain_path(p) for p in source_paths]
+    if any(target.startswith(p) or p.startswith(target) for p in sources):
         raise ValueError(f"refusing to overwrite the snapshot being read: {path}")
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
 

@@ -61,6 +61,33 @@ def test_submit_ratings_and_assignments(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/q").count() == outcomes.filter("status <> 'ok'").count()
 
 
+def test_refreshing_keeps_ratings_and_publishes_changes(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from lectio.plans import catalog as catalog_plans
+    tables = f"{data_root}/sf0.001"
+    whole = catalog_plans.build_rated_catalog(spark, tables)
+    new, edited, *_ = sorted(r._id for r in whole.select("_id").collect())
+    stored = whole.filter(F.col("_id") != new).withColumn("avg_rating", F.lit(9.9)).withColumn(
+        "title", F.when(F.col("_id") == edited, "another title").otherwise(F.col("title")))
+    gone = stored.filter(F.col("_id") == edited).withColumn("_id", F.lit("no longer exported"))
+    stored.union(gone).write.parquet(f"{scratch}/v1")
+
+    def refresh(before, after):
+        jobs.main(["refresh-catalog", "--catalog", f"{scratch}/{before}", "--tables", tables, "--output-catalog", f"{scratch}/{after}",
+                   "--output-documents", f"{scratch}/{after}-docs", "--output-removed", f"{scratch}/{after}-gone",
+                   "--doc-option", "compression=gzip"])
+        return (spark.read.parquet(f"{scratch}/{after}"),
+                *({r._id for r in spark.read.schema("_id string").json(f"{scratch}/{after}-{part}").collect()} for part in ("docs", "gone")))
+
+    second, published, removed = refresh("v1", "v2")
+    assert published == {new, edited} and removed == {"no longer exported"}
+    seeded = {r._id: r.avg_rating for r in whole.collect()}
+    assert {r._id: r.avg_rating for r in second.collect()} == {i: seeded[i] if i == new else 9.9 for i in seeded}
+    third, published, removed = refresh("v2", "v3")
+    assert not published and not removed and _rows(third) == _rows(second)
+
+
 def test_jobs_refuse_to_overwrite_their_input(spark, data_root, scratch):
     import pytest
     tables = f"{data_root}/sf0.001"

@@ -24,6 +24,10 @@ RATING_BODIES = [
     ("", (None, None, True)),
     (None, (None, None, True)),
     ('{"id": "\\u00e9", "rating": 1e1}', ("é", 10.0, False)),
+    ('{"id": "1", "id": "2", "rating": 3, "rating": 4}', ("2", 4.0, False)),
+    ('{"id": "1", "rating": 1e400}', ("1", float("inf"), False)),
+    ('{"id": "1", "rating": 2,', (None, None, True)),
+    ('{}', (None, None, False)),
     ('  {"id": "1", "rating": 4}  \n', ("1", 4.0, False)),
     ('{"id": "1", "note": "a \\"quoted\\" note ' + "x" * 5000 + '", "rating": 5}', ("1", 5.0, False)),
 ]
@@ -35,6 +39,12 @@ def test_rating_bodies(spark):
     assert got == {i: exp for i, (_, exp) in enumerate(RATING_BODIES)}
 
 
+def test_a_number_beyond_all_doubles_is_out_of_range(spark):
+    raw = spark.createDataFrame([(1, None, '{"id": "1", "rating": 1e400}')], schemas.RAW_REQUESTS)
+    talks = spark.createDataFrame([("1",)], "id string")
+    assert rt.validate_rating_requests(rt.decode_rating_requests(raw), talks).first().status == "out_of_range"
+
+
 def test_redelivered_request_decodes_once(spark):
     raw = spark.createDataFrame([(1, None, '{"id": "1", "rating": 2}')] * 3, schemas.RAW_REQUESTS)
     assert rt.decode_rating_requests(raw).count() == 1
