@@ -66,8 +66,9 @@ def append_votes(votes: DataFrame, path: str) -> None:
     try:
         logged = spark.read.schema(new.schema).parquet(path).select("seq")
         new = new.join(logged, "seq", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     new.withColumn("ts", F.coalesce(F.col("ts"), F.current_timestamp())).write.mode("append").parquet(path)
 
 
