@@ -14,7 +14,7 @@ ranked inside segments of bounded size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectio.operators.common import stage_table
@@ -63,8 +63,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     or empty text has length 0, copies are placed like any document, and an empty
     table gives no rows.  ``docs`` needs ``doc_id, source, text``.
     """
+    return _placed(docs, weights, block_chars, period).drop("text_id")
+
+
+def _text_id() -> Column:
+    """What tells documents without an id apart; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text", "source"))
+
+
+def _placed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+    rows = docs.select("doc_id", _text_id().alias("text_id"), F.coalesce("source", F.lit("")).alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
     rows = stage_table(rows, "mixing-documents")
     sizes = rows.groupBy("source").agg(F.count("*").alias("n"), F.sum("n_chars").alias("chars")).collect()
     if not sizes:
@@ -75,16 +84,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     plan = F.broadcast(period_schedule(spark, parts))  # one row for each slot of the period
     known = F.broadcast(spark.createDataFrame([(r.source, -(-r.n // SEGMENT_DOCUMENTS), parts[r.source]) for r in sizes],
                                               "source string, segments long, parts long"))
-    shuffled = F.xxhash64("doc_id", F.lit("order"))
-    cut = rows.join(known, "source").withColumn("segment", F.pmod(F.xxhash64("doc_id"), F.col("segments")))
+    shuffled = F.xxhash64("doc_id", "text_id", F.lit("order"))
+    cut = rows.join(known, "source").withColumn("segment", F.pmod(F.xxhash64("doc_id", "text_id"), F.col("segments")))
     before = Window.partitionBy("source").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cut.groupBy("source", "segment").agg(F.sum("n_chars").alias("held")).select(
         "source", "segment", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("source", "segment").orderBy(shuffled, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "segment").orderBy(shuffled, "doc_id", "text_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = cut.withColumn("ahead", F.coalesce(F.sum("n_chars").over(inside), F.lit(0))).join(offsets, ["source", "segment"])
     placed = placed.withColumn("at", F.col("offset") + F.col("ahead")).withColumn("block", F.expr(f"at div {block_chars}"))
     return placed.withColumn("nth", F.expr("block % parts")).join(plan, ["source", "nth"]).select(
-        "doc_id", "source", "n_chars", "block",
+        "doc_id", "text_id", "source", "n_chars", "block",
         (F.expr("block div parts") * sum(parts.values()) + F.col("slot")).alias("slot"), F.expr(f"at % {block_chars}").alias("place"))
 
 
@@ -94,7 +103,8 @@ def mixed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """``docs`` sorted into the mixture, all of them."""
-    order = mix_sources(docs)
-    return docs.join(order, docs["doc_id"] == order["doc_id"]).orderBy(order["slot"], order["place"], order["doc_id"]).select(
-        *(docs[c] for c in docs.columns))
+    """``docs`` sorted into the mixture, all of them; equal texts without an id stand together."""
+    order = _placed(docs).groupBy("doc_id", "text_id").agg(F.min(F.struct("slot", "place")).alias("at"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own_id"), _text_id().alias("own_text"))
+    return rows.join(order, rows["own_id"].eqNullSafe(order["doc_id"]) & rows["own_text"].eqNullSafe(order["text_id"])).orderBy(
+        "at", "own_id", "own_text").select("row.*")

@@ -147,6 +147,6 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document, by id, of each near-copy group."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` with only the first document, by id, of each near-copy group, and all that have no id."""
+    later = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti")

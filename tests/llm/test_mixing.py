@@ -37,3 +37,9 @@ def test_documents_fill_blocks_in_order(spark):
     mixed = in_mixed_order(docs)
     assert mixed.columns == docs.columns and sorted(map(repr, mixed.collect())) == sorted(map(repr, docs.collect()))
     assert in_mixed_order(docs.limit(0)).collect() == []
+
+
+def test_documents_without_an_id_are_placed(spark):
+    rows = [(i if i % 3 else None, f"text {i % 40}", f"s{i % 2}") for i in range(200)] + [(None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(repr, map(tuple, in_mixed_order(docs).collect()))) == sorted(map(repr, rows))

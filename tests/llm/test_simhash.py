@@ -60,3 +60,9 @@ def test_empty_table_and_other_columns(spark):
     assert without_near_copies(spark.createDataFrame([], schema)).collect() == []
     kept = without_near_copies(spark.createDataFrame([(2, "a b c", None, 1), (1, "A b c", "x", 1), (3, "z", "y", 2)], schema))
     assert sorted(map(tuple, kept.collect())) == [(1, "A b c", "x", 1), (3, "z", "y", 2)]
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (2, "a b c"), (1, "A b c"), (None, "only here"), (None, None)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [r for r in rows if r[0] != 2]))
