@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectio.llm import bpe, mixing, repeats, simhash, toxicity
-from lectio.operators.common import stage_table
+from lectio.operators.common import stage_table, with_position
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text they decode to."""
-    return bpe.token_round_trip(docs)
+    """Token ids of every document, with digests of the ids and of the text they decode to, and its ``position`` in training order."""
+    return bpe.token_round_trip(with_position(docs), keep=("position",))
 
 
 STAGES = [

@@ -138,15 +138,20 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"])
 
 
-def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``token_ids`` of every document, their number and digest, and a digest of the text decoded from them."""
+def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``token_ids`` of every document, their number and digest, and a digest of the text decoded from them.
+
+    The columns of ``docs`` named in ``keep`` follow unchanged.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    texts = texts_by_id(docs, "doc_id", "text")
+    # The id takes the kept columns along, as the steps pass it on whatever it is.
+    texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep).alias("doc_id"), F.col("text").cast("string").alias("text"))
     shared = _share_table(texts, ranks, TABLE_SIZE)
     encode, decode = _encode(shared), _decode(shared)
     # One Python worker does all three steps; a plan step for each would hold three at once.
-    return texts.mapInArrow(lambda batches: _digest(decode(encode(batches))),
-                            "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
+    done = texts.mapInArrow(lambda batches: _digest(decode(encode(batches))), f"doc_id {dict(texts.dtypes)['doc_id']}, "
+                            "n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
+    return done.select("doc_id.doc_id", *done.columns[1:], *(f"doc_id.{c}" for c in keep))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

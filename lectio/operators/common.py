@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectio.session import checkpoint_dir, scratch_path
@@ -59,6 +59,18 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_position(table: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a table read from Parquet files, from 0, in the order in which they were written.
+
+    Reading packs files into tasks by size, so the order of rows read says nothing.
+    """
+    rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg(F.count("*").alias("held")).select(
+        "_file", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("_begin"))  # one row for each file
+    return rows.join(F.broadcast(files), "_file").select(*table.columns, (F.col("_begin") + F.col("_row")).alias(name))
+
+
 def join_spread(rows: DataFrame, details: DataFrame, key: str, by: str, how: str = "inner", parts: int = 8) -> DataFrame:
     """Join ``details``, unique by ``key``, to ``rows`` where a few keys may hold most rows.
 
