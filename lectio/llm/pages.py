@@ -1,14 +1,13 @@
 """Main text of web pages, by wrappers learnt for each host.
 
-Pages are read as trees of blocks.  For every host, the trees of a few pages are
-aligned by simple tree matching.  A place in the tree that says the same on all of
-them belongs to the host's template; places whose text varies are slots for
-content.  A page's main text is what its slots hold, without the blocks that HTML
-or their class names mark as navigation, adverts, comments and the like.
-
-Only compact outlines of the trees, with fingerprints for texts, are gathered to
-learn a wrapper, and a bounded number for each host, so a host with most of the
-pages costs no more than any other.
+Pages are read as trees of blocks.  Every page is aligned with one page of its host
+by simple tree matching, which tells which of its texts stand in the same place.  A
+text that most of the host's pages have in one place belongs to the host's template.
+A page's main text is all the rest, without the blocks that HTML or their class names
+mark as navigation, adverts, comments and the like.
+
+Texts are counted over all pages, as fingerprints and with partial sums, so a host
+with most of the pages costs no task more than any other.
 """
 
 from __future__ import annotations
@@ -20,13 +19,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectio.llm.batches import slices
 from lectio.operators.common import stage_table
 
-ALIGNED_PAGES = 4
+# A text is a template's if so large a share of a host's different pages, and so many at least, have it in one place.
+TEMPLATE_SHARE = 0.75
+TEMPLATE_PAGES = 3
 # Elements that make a block of their own; the text of all others runs on inside its block.
 BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
                    "blockquote pre figure figcaption hr address details summary header footer nav aside form fieldset menu dialog "
@@ -163,61 +164,80 @@ def template_places(trees: list[list]) -> list[str]:
     return fixed if len(fixed) < len(same) else []
 
 
-def main_text(root: Block, template: set[str]) -> str:
-    """The texts of a page's slots in page order, blocks parted by an empty line."""
-    found: list[tuple[int, str]] = []
+def placed_texts(root: Block, reference: list | None = None) -> list[tuple[int, str, int]]:
+    """What may be content, in page order: how surely, the text, and a fingerprint of the text in its place.
 
-    def walk(block: Block, place: str) -> None:
-        if block.content:
-            for part in block.parts:
-                if not isinstance(part, str):
-                    walk(part, f"{place}/{part.label}")
-                elif place not in template:
-                    found.append((block.content, part))
-
-    walk(root, root.label)
+    The place is that of the text aligned with it in ``reference``, a numbered
+    outline, and the labels around it where none is.
+    """
+    found: list[tuple[int, str, str]] = []
+    tree = numbered(root, found)
+    aligned = {y: x for x, y, _ in match(reference, tree)[1]} if reference and _label(reference) == _label(tree) else {}
+    return [(level, text, xxhash.xxh3_64_intdigest(f"{place}\n{aligned.get(i, '')}\n{text}".encode()) - 2**63)
+            for i, (level, text, place) in enumerate(found) if level]
+
+
+def numbered(block: Block, found: list[tuple[int, str, str]], around: str = "") -> list:
+    """A tree as nested lists: labels, and numbers in place of texts, which are added to ``found``."""
+    place, tree = f"{around}/{block.label}", [block.label]
+    for part in block.parts:
+        if isinstance(part, str):
+            tree.append(len(found))
+            found.append((block.content, part, place))
+        else:
+            tree.append(numbered(part, found, place))
+    return tree
+
+
+def main_text(root: Block, template: set[int], reference: list | None = None) -> str:
+    """The texts of a page that are not its host's, in page order, blocks parted by an empty line."""
+    found = [(level, text) for level, text, name in placed_texts(root, reference) if name not in template]
     # An element that names itself the article holds all of it.
-    level = max((c for c, _ in found), default=0)
-    return "\n\n".join(t for c, t in found if c == level)
+    top = max((level for level, _ in found), default=0)
+    return "\n\n".join(text for level, text in found if level == top)
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        trees = [json.dumps(outline(parse(page))) for page in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(trees)], ["host", "tree"])
+        trees = [json.dumps(numbered(parse(page), [])) for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(trees, pa.string())], ["host", "tree"])
 
 
-def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places = [template_places([json.loads(t) for t in sorted(trees)]) for trees in batch["trees"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(places, pa.list_(pa.string()))], ["host", "template"])
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html"):
+        names = [sorted({name for _, _, name in placed_texts(parse(page), json.loads(tree or "[]"))}) for page, tree in zip(
+            batch["html"].to_pylist(), batch["tree"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(names, pa.list_(pa.int64()))], ["host", "names"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts = [main_text(parse(page), set(t or ())) for page, t in zip(
-            batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+        texts = [main_text(parse(page), set(names or ()), json.loads(tree or "[]")) for page, tree, names in zip(
+            *(batch[c].to_pylist() for c in ("html", "tree", "template")), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, aligned_pages: int = ALIGNED_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages (page_id, url, html)``.
 
     ``text`` has the article's blocks, character references decoded and white
     space single, parted by ``\\n\\n``; it is empty where there is none and for null
-    or empty pages.  Pages without a host share one wrapper, copies get equal
-    texts, and other columns are ignored.
+    or empty pages.  Pages without a host share one template, copies get equal
+    texts and count once for the template, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")).alias("host"))
-    # A few pages of each host, picked by hash before their pages are read.
-    rank = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    picked = rows.select("host", "page_id").withColumn("rank", F.row_number().over(rank)).where(
-        F.col("rank") <= aligned_pages).select("page_id")
-    trees = rows.join(picked, "page_id", "left_semi").select("host", "html").mapInArrow(_outlines, "host string, tree string")
-    wrappers = stage_table(trees.groupBy("host").agg(F.collect_list("tree").alias("trees")).mapInArrow(
-        _wrappers, "host string, template array<string>").where("size(template) > 0"), "page-wrappers")
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    # Any page serves as the reference: what it lacks is still counted, by the labels around it.
+    picked = rows.groupBy("host").agg(F.min(F.struct(F.xxhash64("page_id"), "page_id")).alias("least")).select("host", "least.page_id")
+    references = stage_table(rows.join(picked, ["host", "page_id"], "left_semi").select("host", "html").mapInArrow(
+        _references, "host string, tree string").groupBy("host").agg(F.min("tree").alias("tree")), "page-references")
+    different = stage_table(rows.select("host", "html").join(references, "host", "left").mapInArrow(
+        _names, "host string, names array<long>").where("size(names) > 0").distinct(), "page-names")
+    held = different.groupBy("host").agg(F.count("*").alias("pages"))
+    shared = different.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count("*").alias("uses"))
+    templates = stage_table(shared.where(F.col("uses") >= TEMPLATE_PAGES).join(held, "host").where(
+        F.col("uses") >= template_share * F.col("pages")).groupBy("host").agg(F.collect_list("name").alias("template")), "page-templates")
+    return rows.join(templates.join(references, "host", "left"), "host", "left").select("page_id", "url", "html", "tree", "template").mapInArrow(
         _texts, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
 
 

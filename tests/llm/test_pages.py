@@ -33,3 +33,14 @@ def test_tree_matching_is_the_largest_alignment():
     assert match(a, b)[0] == match(b, a)[0] == 5
     assert template_places([a, a]) == []
     assert main_text(parse("<p>x</p><main><p>y</p></main>"), set()) == "y"
+
+
+def test_template_is_what_most_pages_of_a_host_say(spark):
+    # Every page ends with the same words in a paragraph like any other; some share a heading of their own.
+    story = "<div><h2>Background</h2></div><p>Story {0}</p>"
+    bodies = [(story if i % 2 else "<p>Story {0}</p>").format(i) + "<p>Written by our staff</p>" for i in range(20)]
+    pages = spark.createDataFrame([(i, "https://h.example/", _page(b)) for i, b in enumerate([*bodies, bodies[1]])],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    expect = [f"Background\n\nStory {i}" if i % 2 else f"Story {i}" for i in range(20)]
+    assert got == dict(enumerate([*expect, expect[1]]))
