@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lectio.operators.common import stage_table
 
 PERIOD = 1000
-BLOCK_CHARS = 1_000_000
+# A few documents, so that small tables are mixed too.
+BLOCK_CHARS = 10_000
 SEGMENT_DOCUMENTS = 10_000
 # Default weights: a source's share of the text to this power, which lifts small sources.
 SMOOTHING = 0.7

@@ -43,3 +43,9 @@ def test_documents_without_an_id_are_placed(spark):
     rows = [(i if i % 3 else None, f"text {i % 40}", f"s{i % 2}") for i in range(200)] + [(None, None, None)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert sorted(map(repr, map(tuple, in_mixed_order(docs).collect()))) == sorted(map(repr, rows))
+
+
+def test_small_sources_interleave(spark):
+    docs = spark.createDataFrame([(i, "x" * 2000, f"s{i % 4}") for i in range(200)], "doc_id long, text string, source string")
+    order = [r.source for r in sorted(mix_sources(docs).collect(), key=lambda r: (r.slot, r.place))]
+    assert sum(a != b for a, b in zip(order, order[1:], strict=False)) >= 20
