@@ -236,8 +236,8 @@ def extract_main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE)
     held = different.groupBy("host").agg(F.count("*").alias("pages"))
     shared = different.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count("*").alias("uses"))
     templates = stage_table(shared.where(F.col("uses") >= TEMPLATE_PAGES).join(held, "host").where(
-        F.col("uses") >= template_share * F.col("pages")).groupBy("host").agg(F.collect_list("name").alias("template")), "page-templates")
-    return rows.join(templates.join(references, "host", "left"), "host", "left").select("page_id", "url", "html", "tree", "template").mapInArrow(
+        F.col("uses") >= template_share * F.col("pages")).groupBy("host").agg(F.collect_list("name").alias("template")).join(references, "host", "left"), "page-templates")
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "tree", "template").mapInArrow(
         _texts, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
 
 
