@@ -81,7 +81,7 @@ class WordEncoder:
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
         begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
+        distinct = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(distinct)
         # The first word of a text has no space before it.
         ids = [*map(self.known.__getitem__, distinct), *self.pieces(flat.take(pa.array(begins)).cast(pa.string()).to_pylist())]
