@@ -9,7 +9,8 @@ Parquet snapshot.  The other jobs write several outputs or read other inputs:
   that keeps the ratings earned, the documents to publish and the ids to remove.
 * ``submit-ratings``: catalog snapshot and request log -> new catalog
   snapshot and one outcome per request.
-* ``record-votes``: vote log -> accepted-vote log and a quarantine table.
+* ``record-votes``: a new file of votes -> the stored vote log or the quarantine, and an
+  answer for each vote with its talk's mean over all votes stored so far.
 * ``assign-videos`` / ``assign-classroom-talks``: classroom snapshot and
   request log -> new classroom snapshot and one outcome per request.
 * ``replace-classrooms``: current and incoming classroom documents -> snapshot.
@@ -114,14 +115,9 @@ def job_submit_ratings(spark, a):
 
 
 def job_record_votes(spark, a):
-    from lectio.operators import votes as vt
+    from lectio.operators.vote_log import record_batch
     from lectio.sources.tables import read_table
-    raw = read_table(spark, a.tables, "votes")
-    outcomes = vt.record_votes(raw, a.span)
-    rejected = vt.validate_votes(raw).filter(F.col("status") != L.OK)
-    vt.append_votes(raw, a.vote_log)
-    _write(rejected, a.quarantine, sort_by=["seq"])
-    _write(outcomes, a.output_outcomes, sort_by=["seq"])
+    record_batch(read_table(spark, a.tables, "votes"), a.vote_log, a.quarantine, a.output_outcomes, a.span)
 
 
 def job_assign_videos(spark, a):
@@ -224,8 +220,9 @@ def main(argv: list[str] | None = None) -> int:
     s.set_defaults(fn=job_submit_ratings)
 
     v = sub.add_parser("record-votes")
-    v.add_argument("--tables", required=True); v.add_argument("--vote-log", required=True)
-    v.add_argument("--quarantine", required=True); v.add_argument("--output-outcomes", required=True)
+    v.add_argument("--tables", required=True, help="folder with the new file of votes")
+    v.add_argument("--vote-log", required=True, help="the stored log; a new one is begun if there is none")
+    v.add_argument("--quarantine", required=True, help="the stored rejected votes"); v.add_argument("--output-outcomes", required=True)
     v.add_argument("--span", type=int, default=1 << 20)
     v.set_defaults(fn=job_record_votes)
 

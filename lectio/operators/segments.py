@@ -46,7 +46,7 @@ def running_totals(df: DataFrame, keys: list[str], order: str, sums: dict[str, C
     offsets = per_seg.select(
         *keys, seg,
         F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_seg_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
+        *[F.coalesce(F.sum(f"_seg_{n}").over(before), F.lit(0)).cast(per_seg.schema[f"_seg_{n}"].dataType).alias(f"_off_{n}") for n in sums])
     out = local.join(offsets, [*keys, seg], "inner").withColumn("_n", F.col("_off_n") + F.col("_ln"))
     for n in sums:
         out = out.withColumn(n, F.col(f"_off_{n}") + F.col(f"_l_{n}"))

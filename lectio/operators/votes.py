@@ -52,40 +52,30 @@ def validate_votes(votes: DataFrame, talks: DataFrame | None = None) -> DataFram
     return vote_status(dedupe_by(votes), talks)
 
 
-def append_votes(votes: DataFrame, path: str) -> None:
-    """Append accepted votes to the vote log at ``path``, each seq once.
+def exact_rating(rating) -> F.Column:
+    """An accepted rating as a decimal that holds all its digits, so that sums do not depend on row order."""
+    return rating.cast("decimal(18,16)")
 
-    Seqs already in the log are skipped (an anti-join on seq), so rerunning a
-    job on the same input appends nothing.  A vote without a client time is
-    stamped with the time of the write; repeat voters are kept, as both rating
-    paths allow.
-    """
-    from pyspark.errors import AnalysisException
-    new = accepted_votes(votes)
-    spark = votes.sparkSession
-    try:
-        logged = spark.read.schema(new.schema).parquet(path).select("seq")
-        new = new.join(logged, "seq", "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    new.withColumn("ts", F.coalesce(F.col("ts"), F.current_timestamp())).write.mode("append").parquet(path)
+
+def mean_rating(total, votes) -> F.Column:
+    """The rounded mean from an exact sum."""
+    return round_binary_half_up(total.cast("double") / votes)
 
 
 def rating_summary(votes: DataFrame) -> DataFrame:
     """Per talk: the rounded mean of accepted votes and their number."""
     acc = accepted_votes(votes)
     return (acc.groupBy("talk_id")
-            .agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("total_votes"))
-            .select("talk_id", round_binary_half_up(F.col("_sum") / F.col("total_votes")).alias("avg_rating"),
+            .agg(F.sum(exact_rating(F.col("rating"))).alias("_sum"), F.count(F.lit(1)).alias("total_votes"))
+            .select("talk_id", mean_rating(F.col("_sum"), F.col("total_votes")).alias("avg_rating"),
                     "total_votes"))
 
 
 def running_rating_summary(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """After every accepted vote, the talk's rounded log mean and vote count."""
     acc = accepted_votes(votes).select("seq", "talk_id", "rating")
-    run = running_totals(acc, ["talk_id"], "seq", {"_sum": F.col("rating")}, span)
-    return run.select("seq", "talk_id", round_binary_half_up(F.col("_sum") / F.col("_n")).alias("avg_rating"),
+    run = running_totals(acc, ["talk_id"], "seq", {"_sum": exact_rating(F.col("rating"))}, span)
+    return run.select("seq", "talk_id", mean_rating(F.col("_sum"), F.col("_n")).alias("avg_rating"),
                       F.col("_n").cast("bigint").alias("total_votes"))
 
 
@@ -99,9 +89,9 @@ def record_votes(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     d = dedupe_by(votes).select("seq", "talk_id", "rating",
                                 rating_check(F.col("talk_id"), F.col("rating")).alias("status"))
     ok = d.filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
-    run = running_totals(ok, ["talk_id"], "seq", {"_sum": F.col("rating")}, span).select(
+    run = running_totals(ok, ["talk_id"], "seq", {"_sum": exact_rating(F.col("rating"))}, span).select(
         "seq", "talk_id", F.lit(L.OK).alias("status"),
-        round_binary_half_up(F.col("_sum") / F.col("_n")).alias("avg_rating"),
+        mean_rating(F.col("_sum"), F.col("_n")).alias("avg_rating"),
         F.col("_n").cast("bigint").alias("total_votes"))
     rejected = d.filter(F.col("status") != L.OK).select(
         "seq", "talk_id", "status", F.lit(None).cast("double").alias("avg_rating"),

@@ -101,13 +101,13 @@ def subject_vote_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lectio.functions.rounding import round_binary_half_up
     t = Tables(spark, tables_dir)
     per_talk = vt.accepted_votes(t.votes).groupBy("talk_id").agg(
-        F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        F.sum(vt.exact_rating(F.col("rating"))).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy).select(
         F.col("id").alias("talk_id"), "subjects")
     rows = per_talk.join(attrs, "talk_id").select(F.explode("subjects").alias("subject"), "talk_id", "_sum", "_n")
     agg = rows.groupBy("subject").agg(F.count(F.lit(1)).alias("talks"), F.sum("_n").alias("votes"),
                                       F.sum("_sum").alias("_total"))
-    mean = F.col("_total") / F.col("votes")
+    mean = F.col("_total").cast("double") / F.col("votes")
     return agg.select("subject", "talks", "votes", mean.alias("avg_rating"),
                       round_binary_half_up(mean).alias("rounded_avg"))
 
@@ -122,10 +122,10 @@ def subject_rating_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     acc = vt.accepted_votes(t.votes)
     per_talk = acc.groupBy("talk_id", F.trunc(vt.utc_day(F.col("ts")), "month").alias("month")).agg(
-        F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        F.sum(vt.exact_rating(F.col("rating"))).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     attrs = cat.talk_attributes(t.talks, t.images, t.tags, t.taxonomy).select(
         F.col("id").alias("talk_id"), "subjects")
     rows = per_talk.join(attrs, "talk_id").select("month", F.explode("subjects").alias("subject"), "_sum", "_n")
     return rows.groupBy("month", "subject").agg(
         F.count(F.lit(1)).alias("talks"), F.sum("_n").alias("votes"),
-        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
+        (F.sum("_sum").cast("double") / F.sum("_n")).alias("avg_rating"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectio.functions import labels as L
-from lectio.functions.rounding import round_binary_half_up
 from lectio.operators import classrooms as cr
 from lectio.operators import ratings as rt
 from lectio.operators import votes as vt
@@ -40,7 +39,7 @@ def fold_ratings_stream(requests: DataFrame, talks: DataFrame, start_state: Data
 def count_sink_schema(key_names):
     """Schema of the per-key sums and counts the vote streams write."""
     out_fields = [T.StructField(k, T.DateType() if k == "day" else T.StringType()) for k in key_names]
-    return T.StructType(out_fields + [T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
+    return T.StructType(out_fields + [T.StructField("total", T.DecimalType(28, 16)), T.StructField("n", T.LongType()),
                                       T.StructField("last_seq", T.LongType())])
 
 
@@ -62,19 +61,19 @@ def rating_summary_stream(votes: DataFrame) -> DataFrame:
     """Streaming per-talk sum and count of accepted votes (``talk_id, total, n, last_seq``),
     as a built-in streaming aggregation."""
     return accepted_arrivals(votes).groupBy("talk_id").agg(
-        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
+        F.sum(vt.exact_rating(F.col("rating"))).alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
 
 
 def daily_vote_counts_stream(votes: DataFrame) -> DataFrame:
     """Streaming accepted-vote counts per UTC day and talk; late votes count on their own day."""
     return accepted_arrivals(votes).groupBy(vt.utc_day(F.col("ts")).alias("day"), "talk_id").agg(
-        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
+        F.sum(vt.exact_rating(F.col("rating"))).alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
 
 
 def summary_view(updates: DataFrame) -> DataFrame:
     """Current per-talk summary from the sink of ``rating_summary_stream``."""
     cur = latest_per_key(updates, ["talk_id"], "n")
-    return cur.select("talk_id", round_binary_half_up(F.col("total") / F.col("n")).alias("avg_rating"),
+    return cur.select("talk_id", vt.mean_rating(F.col("total"), F.col("n")).alias("avg_rating"),
                       F.col("n").alias("total_votes"))
 
 

@@ -13,6 +13,7 @@ from lectio.operators import classrooms as cr
 from lectio.operators import ratings as rt
 from lectio.operators import recommend as rec
 from lectio.operators import search as se
+from lectio.operators import vote_log
 from lectio.operators import votes as vt
 from lectio.sources import csv as csvsrc
 
@@ -181,7 +182,7 @@ def test_lookup_by_name_and_defaults(spark, scratch):
     assert stamped == 0
     votes = spark.createDataFrame([(1, None, "t", "s", 5.0), (1, None, "t", "s", 5.0), (2, None, "", "s", 5.0)],
                                   schemas.VOTES)
-    vt.append_votes(votes, f"{scratch}/log")
-    vt.append_votes(votes, f"{scratch}/log")
+    vote_log.record_batch(votes, f"{scratch}/log", f"{scratch}/rejected", f"{scratch}/answers")
+    vote_log.record_batch(votes, f"{scratch}/log", f"{scratch}/rejected", f"{scratch}/answers-again")
     log = spark.read.parquet(f"{scratch}/log")
     assert log.count() == 1 and log.filter(F.col("ts").isNull()).count() == 0
