@@ -15,8 +15,11 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +43,8 @@ NEVER_CONTENT = frozenset("head title nav footer aside form menu dialog button s
 MARKS = frozenset("ad ads advert advertisement sponsor sponsored banner promo nav navbar navigation menu breadcrumb breadcrumbs sidebar "
                   "footer header masthead cookie cookies consent notice popup modal newsletter subscribe signup login comment comments "
                   "respond replies disqus share sharing social related recommended widget pagination pager skip".split())
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# A tag that is never closed ends where the next one begins.
+PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>=]++|=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|=)*+)>?|<[!?/][^<>]*+>?", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WHITE = re.compile(r"\s+")
 
@@ -62,7 +66,7 @@ class Block:
 def parse(page: str | None) -> Block:
     """The tree of blocks of a page, however broken its markup."""
     root = Block("page", "", None)
-    stack, text, at = [root], [], 0
+    stack, text, at, opened = [root], [], 0, Counter()
 
     def end_text() -> None:
         if text:
@@ -85,111 +89,183 @@ def parse(page: str | None) -> Block:
             continue
         end_text()
         if m[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                closed = stack.pop().tag
+                opened[closed] -= 1
+                if closed == tag:
                     break
             continue
         if len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag in CLOSED_BY_NEXT.get(tag, "").split()):
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         named = " ".join(x for g in NAMED.findall(m[4]) for x in g if x).lower() if m[4] else ""
         block = Block(tag, named, stack[-1])
         stack[-1].parts.append(block)
         if tag not in EMPTY:
             stack.append(block)
+            opened[tag] += 1
     text.append(page[at:])
     end_text()
     return root
 
 
-def outline(block: Block) -> list:
-    """A tree as nested lists: labels, and fingerprints in place of texts."""
-    return [block.label, *(xxhash.xxh3_64_intdigest(p.encode()) if isinstance(p, str) else outline(p) for p in block.parts)]
+@dataclass
+class Tree:
+    """A page's elements and texts in page order: each one's label, and the number of the element around it."""
 
+    labels: list[str]
+    parents: list[int]
 
-def _label(node: list | int) -> str:
-    return node[0] if isinstance(node, list) else "#text"
+    @classmethod
+    def read(cls, text: str | None) -> Tree | None:
+        return cls(*json.loads(text)) if text else None
 
+    def write(self) -> str:
+        return json.dumps([self.labels, self.parents])
 
-def match(a: list | int, b: list | int) -> tuple[int, list[tuple]]:
-    """Simple tree matching: the size of the largest alignment that keeps order and depth, and its pairs of texts.
 
-    Children that agree in label at either end are aligned there; what lies between is
-    aligned by dynamic programming.
+TEXT = "#text"
+
+
+def flatten(root: Block) -> tuple[Tree, list[tuple[int, str, int]]]:
+    """The tree of a page, and its texts: how surely each is content, the text, and a number for the labels around it."""
+    tree, found = Tree([], []), []
+    todo: list[tuple[Block | str, int, int, int]] = [(root, -1, 0, 0)]
+    while todo:
+        part, parent, around, content = todo.pop()
+        tree.parents.append(parent)
+        if isinstance(part, str):
+            tree.labels.append(TEXT)
+            found.append((content, part, around))
+        else:
+            own = len(tree.labels)
+            tree.labels.append(part.label)
+            place = xxhash.xxh3_64_intdigest(f"{around}/{part.label}".encode())
+            todo.extend((p, own, place, part.content) for p in reversed(part.parts))
+    return tree, found
+
+
+class Matching:
+    """Simple tree matching: the largest alignment of two trees that keeps order, depth and labels.
+
+    Its size depends on the trees' shapes only, and pages repeat few shapes, so each
+    pair of shapes is matched once.
     """
-    if not isinstance(a, list):
-        return 1, [(a, b, ())]
-    size, pairs, low = 1, [], 1
-
-    def take(found: tuple[int, list[tuple]], label: str) -> None:
-        nonlocal size
-        size += found[0]
-        pairs.extend((x, y, (label, *path)) for x, y, path in found[1])
-
-    high_a, high_b = len(a), len(b)
-    while low < min(high_a, high_b) and _label(a[low]) == _label(b[low]):
-        take(match(a[low], b[low]), a[0])
-        low += 1
-    while min(high_a, high_b) > low and _label(a[high_a - 1]) == _label(b[high_b - 1]):
-        high_a, high_b = high_a - 1, high_b - 1
-        take(match(a[high_a], b[high_b]), a[0])
-    rest_a, rest_b = a[low:high_a], b[low:high_b]
-    if rest_a and rest_b:
-        best: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(rest_b) + 1)]
-        for x in rest_a:
-            row = [(0, None)]
-            for j, y in enumerate(rest_b):
-                options = [best[-1][j + 1], row[j]]
-                if _label(x) == _label(y):
-                    found = match(x, y)
-                    options.append((best[-1][j][0] + found[0], (found, best[-1][j][1])))
-                row.append(max(options, key=lambda o: o[0]))
-            best.append(row)
-        chain = best[-1][-1][1]
-        while chain:
-            take(chain[0], a[0])
-            chain = chain[1]
-    return size, pairs
-
-
-def template_places(trees: list[list]) -> list[str]:
-    """Places that hold the same text wherever the trees align; none unless another place varies."""
-    same: dict[str, bool] = {}
-    for other in trees[1:]:
-        if _label(trees[0]) == _label(other):
-            for x, y, path in match(trees[0], other)[1]:
-                place = "/".join(path)
-                same[place] = same.get(place, True) and x == y
-    fixed = sorted(p for p, s in same.items() if s)
-    return fixed if len(fixed) < len(same) else []
-
-
-def placed_texts(root: Block, reference: list | None = None) -> list[tuple[int, str, int]]:
+
+    def __init__(self, a: Tree, b: Tree):
+        self.ids: dict[tuple, int] = {}
+        self.labels: list[str] = []
+        self.inside: list[tuple[int, ...]] = []
+        self.sizes: list[int] = []
+        self.known: dict[tuple[int, int], int] = {}
+        self.a, self.b = self._shapes(a), self._shapes(b)
+
+    def _shapes(self, tree: Tree) -> tuple[list[int], list[list[int]]]:
+        """The shape of each node, and the nodes directly inside it."""
+        shapes, inside = [0] * len(tree.labels), [[] for _ in tree.labels]
+        for i in range(len(tree.labels) - 1, -1, -1):
+            inside[i].reverse()
+            parts = tuple(shapes[k] for k in inside[i])
+            shapes[i] = self.ids.setdefault((tree.labels[i], parts), len(self.ids))
+            if shapes[i] == len(self.labels):
+                self.labels.append(tree.labels[i])
+                self.inside.append(parts)
+                self.sizes.append(1 + sum(self.sizes[k] for k in parts))
+            if i:
+                inside[tree.parents[i]].append(i)
+        return shapes, inside
+
+    @staticmethod
+    def _ends(x: Sequence[int], y: Sequence[int]) -> tuple[int, int]:
+        """How many shapes are equal at the beginning and at the end; matching those is always best."""
+        short = min(len(x), len(y))
+        head = next((i for i in range(short) if x[i] != y[i]), short)
+        tail = next((i for i in range(short - head) if x[-1 - i] != y[-1 - i]), short - head)
+        return head, tail
+
+    def _totals(self, x: Sequence[int], y: Sequence[int]) -> Iterator[np.ndarray]:
+        """The greatest matches of each beginning of ``x`` with all beginnings of ``y``."""
+        kinds, which = np.unique(np.array(y, np.int64), return_inverse=True)
+        gains = {p: np.array([self.sizes[p] if p == q else self.known.get((p, q), 0) for q in kinds.tolist()], np.int64)[which] for p in set(x)}
+        best = np.zeros(len(y) + 1, np.int64)
+        for p in x:
+            best = np.concatenate([[0], np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains[p]))])
+            yield best
+
+    def size(self, a: int = 0, b: int = 0) -> int:
+        """How many nodes the largest alignment of node ``a`` of the first tree and ``b`` of the second pairs."""
+        todo = [(self.a[0][a], self.b[0][b])]
+        if self.labels[todo[0][0]] != self.labels[todo[0][1]]:
+            return 0
+        while todo:
+            p, q = todo[-1]
+            if p == q or (p, q) in self.known:
+                todo.pop()
+                continue
+            x, y = self.inside[p], self.inside[q]
+            head, tail = self._ends(x, y)
+            equal = sum(self.sizes[k] for k in (*x[:head], *x[len(x) - tail:]))
+            x, y = x[head:len(x) - tail], y[head:len(y) - tail]
+            missing = [(k, m) for k in set(x) for m in set(y) if k != m and self.labels[k] == self.labels[m] and (k, m) not in self.known]
+            if missing:
+                todo += missing
+                continue
+            best = 0
+            if x and y:
+                for totals in self._totals(x, y):
+                    best = int(totals[-1])
+            self.known[p, q] = 1 + equal + best
+        p, q = self.a[0][a], self.b[0][b]
+        return self.sizes[p] if p == q else self.known[p, q]
+
+    def pairs(self) -> list[tuple[int, int]]:
+        """The aligned nodes."""
+        if not self.size():
+            return []
+        found, todo = [], [(0, 0)]
+        while todo:
+            pair = todo.pop()
+            found.append(pair)
+            x, y = self.a[1][pair[0]], self.b[1][pair[1]]
+            shapes_x, shapes_y = [self.a[0][k] for k in x], [self.b[0][k] for k in y]
+            head, tail = self._ends(shapes_x, shapes_y)
+            todo += zip(x[:head], y[:head], strict=True)
+            todo += zip(x[len(x) - tail:], y[len(y) - tail:], strict=True)
+            x, y = x[head:len(x) - tail], y[head:len(y) - tail]
+            if not x or not y:
+                continue
+            # Where a total stays the same without the last node of one side, that node is left out.
+            without_x, without_y, last = [], [], np.zeros(len(y) + 1, np.int64)
+            for totals in self._totals(shapes_x[head:len(shapes_x) - tail], shapes_y[head:len(shapes_y) - tail]):
+                without_x.append(np.packbits(totals[1:] == last[1:]))
+                without_y.append(np.packbits(totals[1:] == totals[:-1]))
+                last = totals
+            bit = lambda rows, i, j: rows[i][j >> 3] >> (7 - (j & 7)) & 1
+            i, j = len(x) - 1, len(y) - 1
+            while i >= 0 and j >= 0:
+                if bit(without_x, i, j):
+                    i -= 1
+                elif bit(without_y, i, j):
+                    j -= 1
+                else:
+                    todo.append((x[i], y[j]))
+                    i, j = i - 1, j - 1
+        return found
+
+
+def placed_texts(root: Block, reference: Tree | None = None) -> list[tuple[int, str, int]]:
     """What may be content, in page order: how surely, the text, and a fingerprint of the text in its place.
 
-    The place is that of the text aligned with it in ``reference``, a numbered
-    outline, and the labels around it where none is.
+    The place is that of the text aligned with it in ``reference``, and the labels
+    around it where none is.
     """
-    found: list[tuple[int, str, str]] = []
-    tree = numbered(root, found)
-    aligned = {y: x for x, y, _ in match(reference, tree)[1]} if reference and _label(reference) == _label(tree) else {}
+    tree, found = flatten(root)
+    aligned = {b: a for a, b in Matching(reference, tree).pairs()} if reference else {}
+    nodes = [i for i, label in enumerate(tree.labels) if label == TEXT]
     return [(level, text, xxhash.xxh3_64_intdigest(f"{place}\n{aligned.get(i, '')}\n{text}".encode()) - 2**63)
-            for i, (level, text, place) in enumerate(found) if level]
-
-
-def numbered(block: Block, found: list[tuple[int, str, str]], around: str = "") -> list:
-    """A tree as nested lists: labels, and numbers in place of texts, which are added to ``found``."""
-    place, tree = f"{around}/{block.label}", [block.label]
-    for part in block.parts:
-        if isinstance(part, str):
-            tree.append(len(found))
-            found.append((block.content, part, place))
-        else:
-            tree.append(numbered(part, found, place))
-    return tree
+            for i, (level, text, place) in zip(nodes, found, strict=True) if level]
 
 
-def main_text(root: Block, template: set[int], reference: list | None = None) -> str:
+def main_text(root: Block, template: set[int], reference: Tree | None = None) -> str:
     """The texts of a page that are not its host's, in page order, blocks parted by an empty line."""
     found = [(level, text) for level, text, name in placed_texts(root, reference) if name not in template]
     # An element that names itself the article holds all of it.
@@ -199,20 +275,20 @@ def main_text(root: Block, template: set[int], reference: list | None = None) ->
 
 def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        trees = [json.dumps(numbered(parse(page), [])) for page in batch["html"].to_pylist()]
+        trees = [flatten(parse(page))[0].write() for page in batch["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(trees, pa.string())], ["host", "tree"])
 
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        names = [sorted({name for _, _, name in placed_texts(parse(page), json.loads(tree or "[]"))}) for page, tree in zip(
+        names = [sorted({name for _, _, name in placed_texts(parse(page), Tree.read(tree))}) for page, tree in zip(
             batch["html"].to_pylist(), batch["tree"].to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(names, pa.list_(pa.int64()))], ["host", "names"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts = [main_text(parse(page), set(names or ()), json.loads(tree or "[]")) for page, tree, names in zip(
+        texts = [main_text(parse(page), set(names or ()), Tree.read(tree)) for page, tree, names in zip(
             *(batch[c].to_pylist() for c in ("html", "tree", "template")), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
