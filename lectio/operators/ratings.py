@@ -3,36 +3,31 @@ into each talk's running mean.
 
 The endpoint updates ``(avg, n)`` per vote as ``avg = r((avg*n + x)/(n+1))``,
 ``n = n+1``, where ``r`` rounds to one decimal from the exact binary value with
-exact halves to even.  The fold is sequential and not associative in ``avg``,
-but votes lie in [1, 10], so from a starting mean in [0, 10] every later mean
-is one of the 101 doubles 0.0, 0.1, ..., 10.0.  A vote is therefore a map from
-that grid to itself, and maps compose associatively: each bounded ``seq``
-segment of a talk folds into one transition table over the grid, and a talk's
-few tables compose JVM-side into the starting mean of each later segment.  A
-final pass then replays every segment from its own start in parallel.  A talk
-holding a third of all requests is so spread over many tasks and the result
-stays exact.  A talk whose starting mean lies off the scale (corrupt state) is
-replayed as one sequential group instead, which is exact too.
+exact halves to even.  So the mean depends on the order of votes, but only of a
+talk's first ones: a vote moves the mean by at most ``10/(n+1)``, and from ``n = 200``
+on that is less than half a tenth and is always rounded away.  The fold therefore
+replays at most ``SETTLED`` votes of a talk, as one array expression, and every later
+vote is answered from its place in the log.  A hot talk costs no task more than any
+other.  Only a stored mean outside the rating scale (corrupt state) takes longer to
+settle, about 20 votes for each unit that it lies off.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectio.functions import labels as L
 from lectio.functions.requests import double_field, parse_objects, string_field
-from lectio.functions.rounding import TenthsGrid
+from lectio.functions.rounding import TenthsGrid, round_binary_half_even
 from lectio.functions.text import is_blank
-from lectio.operators.common import talk_ids
-from lectio.operators.segments import DEFAULT_SPAN, segment_of
+from lectio.operators.common import join_spread, talk_ids
+from lectio.operators.segments import DEFAULT_SPAN, running_totals
 
-GRID = TenthsGrid(0, 100)
-_GRID_VALUES = np.array(GRID.values, dtype=np.float64)
-_GRID_THRESHOLDS = np.array(GRID.thresholds, dtype=np.float64)
-_GRID_LO = GRID.lo
+# After so many votes, no vote moves a mean that is a tenth from 0 to 10.
+SETTLED = 202
+# The least doubles that round up to 0.1, 0.2, ... 10.0.
+ROUNDS_UP = TenthsGrid(0, 100).thresholds
 
 
 # --- decoding and validation ---------------------------------------------------
@@ -76,241 +71,74 @@ def validate_rating_requests(decoded: DataFrame, talks: DataFrame) -> DataFrame:
 
 # --- the fold ----------------------------------------------------------------------
 
-def _fold_scalar(avg: float, n: int, ratings: list[float]) -> tuple[list[float], float]:
-    """Apply votes one by one from ``(avg, n)``; returns the mean after each vote."""
-    out = []
-    for x in ratings:
-        avg = round((avg * n + x) / (n + 1), 1)
-        n += 1
-        out.append(avg)
-    return out, avg
-
-
-def _transition_table(n: int, ratings: list[float]) -> list[int]:
-    """Grid index reached from each grid start after the votes, starting at count ``n``
-    (the mean is rounded with Python's exact rule through the grid thresholds)."""
-    state = _GRID_VALUES.copy()
-    idx = np.arange(len(state))
-    for x in ratings:
-        mean = (state * float(n) + x) / float(n + 1)
-        idx = np.searchsorted(_GRID_THRESHOLDS, mean, side="right")
-        state = _GRID_VALUES[idx]
-        n += 1
-    return idx.astype(np.int32).tolist()
-
-
-def _group_bounds(pdf: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
-    """Row ranges of the runs of equal ``keys`` in a frame sorted by them."""
-    n = len(pdf)
-    if n == 0:
-        return []
-    change = np.zeros(n - 1, dtype=bool)
-    for k in keys:
-        col = pdf[k].to_numpy()
-        change |= col[1:] != col[:-1]
-    cuts = np.flatnonzero(change) + 1
-    edges = [0, *cuts.tolist(), n]
-    return list(zip(edges[:-1], edges[1:]))
-
-
-def map_sorted_groups(batches, keys: list[str], process, columns: list[str]):
-    """Run ``process(group_frame) -> {column: values}`` on every group of a
-    partition whose rows arrive sorted by ``keys``, yielding one frame per
-    batch.  A group cut by a batch boundary is carried into the next batch, so
-    beyond the current batch only one group's rows are ever held."""
-    carry = None
-
-    def run(frames):
-        out = {c: [] for c in columns}
-        for g in frames:
-            for c, values in process(g).items():
-                out[c].extend(values)
-        return pd.DataFrame(out, columns=columns)
-
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        bounds = _group_bounds(pdf, keys)
-        if not bounds:
-            continue
-        *complete, last = bounds
-        carry = pdf.iloc[last[0]:last[1]].reset_index(drop=True)
-        if complete:
-            yield run(pdf.iloc[a:b] for a, b in complete)
-    if carry is not None and len(carry):
-        yield run([carry])
-
-
-SEGMENT_SUMMARY_SCHEMA = "talk_id string, _seg bigint, _end double, _table array<int>"
-
-
-def _summarise_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    ratings = [float(x) for x in pdf["rating"].tolist()]
-    n0 = int(pdf["_n_start"].iloc[0])
-    if bool(pdf["_first"].iloc[0]):
-        _, end = _fold_scalar(float(pdf["_start_avg"].iloc[0]), n0, ratings)
-        table = None
-    else:
-        end, table = None, _transition_table(n0, ratings)
-    return {"talk_id": [pdf["talk_id"].iloc[0]], "_seg": [int(pdf["_seg"].iloc[0])],
-            "_end": [end], "_table": [table]}
-
-
-def _summarise_partition(batches):
-    yield from map_sorted_groups(batches, ["talk_id", "_seg"], _summarise_segment,
-                                 ["talk_id", "_seg", "_end", "_table"])
-
-
-RECEIPT_SCHEMA = "seq bigint, talk_id string, old_avg double, new_avg double, total_votes bigint"
-
-
-def _receipt_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Receipts for a frame of complete replay groups sorted by (talk, group, seq):
-    one pass over the rows, restarting from each group's starting state."""
-    talk = pdf["talk_id"].tolist()
-    seg = pdf["_grp"].tolist()
-    ratings = [float(x) for x in pdf["rating"].tolist()]
-    start_avg = pdf["_seg_avg"].tolist()
-    start_n = pdf["_n_start"].tolist()
-    old, new, total = [], [], []
-    key, avg, n = None, 0.0, 0
-    for i, x in enumerate(ratings):
-        if (talk[i], seg[i]) != key:
-            key, avg, n = (talk[i], seg[i]), float(start_avg[i]), int(start_n[i])
-        old.append(avg)
-        avg = round((avg * n + x) / (n + 1), 1)
-        n += 1
-        new.append(avg)
-        total.append(n)
-    return pd.DataFrame({"seq": pdf["seq"].astype("int64").tolist(), "talk_id": talk,
-                         "old_avg": old, "new_avg": new, "total_votes": total})
-
-
-def complete_groups(batches, keys: list[str]):
-    """Frames holding only complete groups of a partition sorted by ``keys``: the
-    last group of each batch is held back and joined to the next batch."""
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        bounds = _group_bounds(pdf, keys)
-        if not bounds:
-            continue
-        cut = bounds[-1][0]
-        carry = pdf.iloc[cut:].reset_index(drop=True)
-        if cut:
-            yield pdf.iloc[:cut]
-    if carry is not None and len(carry):
-        yield carry
-
-
-def _receipts_partition(batches):
-    for frame in complete_groups(batches, ["talk_id", "_grp"]):
-        yield _receipt_rows(frame)
-
-
-def _by_segment(rows: DataFrame) -> DataFrame:
-    """Co-locate each (talk, segment) and order its rows by seq for a partition pass."""
-    return rows.repartition("talk_id", "_seg").sortWithinPartitions("talk_id", "_seg", "seq")
-
-
-def _by_group(rows: DataFrame) -> DataFrame:
-    """Co-locate each (talk, replay group) and order its rows by seq."""
-    return rows.repartition("talk_id", "_grp").sortWithinPartitions("talk_id", "_grp", "seq")
-
-
-def _grid_value(idx) -> F.Column:
-    """The grid double at an index: (idx + 10) / 10 rounds to the same double as the decimal."""
-    return (idx + F.lit(_GRID_LO)).cast("double") / F.lit(10.0)
-
-
-def _grid_index(value) -> F.Column:
-    return (F.round(value * 10).cast("int") - F.lit(_GRID_LO))
-
-
-def _segmented(votes: DataFrame, state: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
-    """Accepted votes with their segment, and per (talk, segment): its size, its
-    0-based position among the talk's segments, whether it is the last, the
-    count before it and the talk's starting state."""
-    v = votes.select("seq", "talk_id", "rating").withColumn("_seg", segment_of(F.col("seq"), span))
-    per_seg = v.groupBy("talk_id", "_seg").agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy("talk_id").orderBy("_seg")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    st = state.select(F.col("id").alias("talk_id"), F.col("avg_rating").alias("_a"), F.col("num_votes").alias("_n"))
-    segs = (per_seg.join(st, "talk_id", "left")
-            .select("talk_id", "_seg", "_c",
-                    F.coalesce(F.col("_a"), F.lit(0.0)).alias("_start_avg"),
-                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("_start_n"),
-                    (F.row_number().over(order) - 1).alias("_j"),
-                    F.count(F.lit(1)).over(Window.partitionBy("talk_id")).alias("_segs_of_talk"),
-                    F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before")))
-    segs = segs.select("talk_id", "_seg", "_c", "_start_avg", "_start_n", "_j",
-                       (F.col("_j") == 0).alias("_first"), (F.col("_j") == F.col("_segs_of_talk") - 1).alias("_last"),
-                       (F.col("_start_n") + F.col("_before")).alias("_n_start"),
-                       (~F.col("_start_avg").between(0.0, 10.0)).alias("_offgrid"))
-    return v, segs
-
-
-def segment_starts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> tuple[DataFrame, DataFrame]:
-    """Votes by segment, and each segment's starting ``(mean, count)``.
-
-    A talk's first segment starts from its own state.  A later segment starts
-    where the earlier ones leave it: each earlier segment folds into a 101-entry
-    transition table over the tenths grid (the first one from its exact start),
-    and the tables compose in order.  Only non-final segments are summarised,
-    so a talk with one segment (the common case) costs nothing here.
-    """
-    v, segs = _segmented(votes, state, span)
-    inner = segs.filter(~F.col("_last") & ~F.col("_offgrid"))
-    rows = v.join(inner.select("talk_id", "_seg", "_n_start", "_start_avg", "_first"), ["talk_id", "_seg"])
-    summaries = _by_segment(rows).mapInPandas(_summarise_partition, SEGMENT_SUMMARY_SCHEMA)
-    per_talk = summaries.groupBy("talk_id").agg(
-        F.array_sort(F.collect_list(F.struct("_seg", "_end", "_table"))).alias("_parts"))
-    first_idx = _grid_index(F.get(F.col("_parts"), 0)["_end"])
-    # after[j]: grid index after non-final segment j; later ones apply their tables in order.
-    after = F.aggregate(
-        F.slice(F.col("_parts"), 2, F.greatest(F.size("_parts") - 1, F.lit(1))),
-        F.array(first_idx),
-        lambda acc, part: F.concat(acc, F.array(F.element_at(part["_table"], F.element_at(acc, -1) + 1))))
-    composed = per_talk.select("talk_id", after.alias("_after"))
-    starts = segs.join(composed, "talk_id", "left").select(
-        "talk_id", "_seg", "_n_start", "_offgrid",
-        F.when(F.col("_j") == 0, F.col("_start_avg"))
-        .when(~F.col("_offgrid"), _grid_value(F.element_at(F.col("_after"), F.col("_j").cast("int"))))
-        .alias("_seg_avg"))
-    return v, starts, segs
-
-
-def _replay_groups(v: DataFrame, starts: DataFrame) -> DataFrame:
-    """Votes with their segment start and replay group: the segment itself, or
-    the whole talk (group -1) when the talk's start is off the grid."""
-    rows = v.join(starts, ["talk_id", "_seg"])
-    return rows.withColumn("_grp", F.when(F.col("_offgrid"), F.lit(-1).cast("bigint")).otherwise(F.col("_seg")))
+def round_mean(mean: Column) -> Column:
+    """``round_binary_half_even`` by comparison with the rounding thresholds."""
+    def one(m: Column) -> Column:
+        tenths = F.floor(m * 10).cast("int")
+        up = F.coalesce(m >= F.get(F.lit(ROUNDS_UP), tenths), F.lit(False)).cast("int")
+        return F.when(m.between(0, 10), (tenths + up) / F.lit(10.0)).otherwise(round_binary_half_even(m))
+    return F.transform(F.array(mean), one)[0]  # evaluates the mean once
+
+
+def _starting(state: DataFrame) -> DataFrame:
+    """Each talk's mean and number of votes before the log, and how many votes settle it."""
+    start = F.coalesce("avg_rating", F.lit(0.0))
+    farthest = F.greatest(F.lit(10.0), F.abs(start - 1), F.abs(start - 10))
+    return state.select(F.col("id").alias("talk_id"), start.alias("start_avg"), F.coalesce("num_votes", F.lit(0)).cast("bigint").alias("start_votes"),
+                        F.ceil(20 * farthest + 2).alias("settled"))
+
+
+def _first_votes(votes: DataFrame, starting: DataFrame) -> DataFrame:
+    """``talk_id, first``: the votes that settle each talk's mean, in order.  Spark keeps no more of a talk in any task."""
+    placed = lambda rows: rows.withColumn("_n", F.row_number().over(Window.partitionBy("talk_id").orderBy("seq")))
+    columns = ["talk_id", "seq", "rating"]
+    first = placed(votes.select(*columns)).where(F.col("_n") <= SETTLED).select(*columns)
+    slow = starting.where(F.col("settled") > SETTLED).select("talk_id", "settled")
+    if not slow.isEmpty():
+        more = placed(votes.select(*columns).join(slow, "talk_id")).where(F.col("_n").between(SETTLED + 1, F.col("settled")))
+        first = first.union(more.select(*columns))
+    return first.groupBy("talk_id").agg(F.array_sort(F.collect_list(F.struct("seq", "rating"))).alias("first"))
+
+
+def _folded(votes: DataFrame, state: DataFrame) -> DataFrame:
+    """For each voted talk its start, the ``receipts`` of its first votes in order, and how many were ``replayed``."""
+    starting = _starting(state)
+    joined = _first_votes(votes, starting).join(starting, "talk_id", "left").withColumns(
+        {"start_avg": F.coalesce("start_avg", F.lit(0.0)), "start_votes": F.coalesce("start_votes", F.lit(0)).cast("bigint")})
+
+    def replay(done: Column, vote: Column) -> Column:
+        old = F.coalesce(F.get(done, F.size(done) - 1)["new_avg"], F.col("start_avg"))
+        count = F.col("start_votes") + F.size(done)
+        mean = (old * count + vote["rating"]) / (count + 1).cast("double")
+        return F.concat(done, F.array(F.struct(vote["seq"].alias("seq"), old.alias("old_avg"), round_mean(mean).alias("new_avg"), (count + 1).alias("total_votes"))))
+
+    none = F.array().cast("array<struct<seq: bigint, old_avg: double, new_avg: double, total_votes: bigint>>")
+    return joined.select("talk_id", "start_avg", "start_votes", F.size("first").alias("replayed"), F.aggregate("first", none, replay).alias("receipts"))
 
 
 def rating_receipts(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
-    """For every folded vote: the mean before and after it and the new vote total."""
-    v, starts, _ = segment_starts(votes, state, span)
-    return _by_group(_replay_groups(v, starts)).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
+    """For every accepted vote ``(seq, talk_id, rating)``: the mean before and after it and the new vote total.
+
+    Talks start from ``state (id, avg_rating, num_votes)``, or from ``(0, 0)`` without one.
+    """
+    folded = _folded(votes, state)
+    early = folded.select("talk_id", F.inline("receipts")).select("seq", "talk_id", "old_avg", "new_avg", "total_votes")
+    settled = folded.select("talk_id", "start_votes", "replayed", F.element_at("receipts", -1)["new_avg"].alias("mean"))
+    placed = running_totals(votes.select("seq", "talk_id"), ["talk_id"], "seq", {}, span).where(F.col("_n") > SETTLED)
+    late = join_spread(placed, settled, "talk_id", by="seq").where(F.col("_n") > F.col("replayed"))
+    return early.union(late.select("seq", "talk_id", "mean", "mean", (F.col("start_votes") + F.col("_n")).cast("bigint")))
 
 
-def fold_states(votes: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Fold accepted votes ``(seq, talk_id, rating)`` into starting states
-    ``(id, avg_rating, num_votes)``; a talk without a state starts at ``(0, 0)``.
+def fold_states(votes: DataFrame, state: DataFrame) -> DataFrame:
+    """Fold accepted votes ``(seq, talk_id, rating)`` into starting states ``(id, avg_rating, num_votes)``.
 
-    Returns per folded talk ``id, start_avg, start_votes, avg_rating,
-    num_votes, applied``: the final state is the talk's last receipt.
+    Returns per voted talk ``id, start_avg, start_votes, avg_rating, num_votes, applied``.
     """
-    v, starts, segs = segment_starts(votes, state, span)
-    receipts = _by_group(_replay_groups(v, starts)).mapInPandas(_receipts_partition, RECEIPT_SCHEMA)
-    last = receipts.groupBy("talk_id").agg(
-        F.max_by(F.struct("new_avg", "total_votes"), F.col("seq")).alias("_last"),
-        F.count(F.lit(1)).alias("applied"))
-    start = segs.filter(F.col("_first")).select("talk_id", "_start_avg", "_start_n")
-    return last.join(start, "talk_id").select(
-        F.col("talk_id").alias("id"), F.col("_start_avg").alias("start_avg"),
-        F.col("_start_n").alias("start_votes"), F.col("_last.new_avg").alias("avg_rating"),
-        F.col("_last.total_votes").alias("num_votes"), F.col("applied").cast("bigint"))
+    folded = _folded(votes, state)
+    applied = votes.groupBy("talk_id").agg(F.count(F.lit(1)).alias("applied"))
+    return folded.join(applied, "talk_id").select(
+        F.col("talk_id").alias("id"), "start_avg", "start_votes", F.element_at("receipts", -1)["new_avg"].alias("avg_rating"),
+        (F.col("start_votes") + F.col("applied")).alias("num_votes"), "applied")
 
 
 def final_states(receipts: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def _ok_requests(t: Tables) -> DataFrame:
     return _validated(t).filter(F.col("status") == L.OK).select("seq", "talk_id", "rating")
 
 
-def final_fold_states(t: Tables, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
-    return rt.fold_states(_ok_requests(t), cat.seed_ratings(t.talks, seed), span)
+def final_fold_states(t: Tables, seed: int = 0) -> DataFrame:
+    return rt.fold_states(_ok_requests(t), cat.seed_ratings(t.talks, seed))
 
 
 def decode_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def validate_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.validate_rating_requests(rt.decode_rating_requests(t.rating_requests), t.talks)
 
 
-def fold_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
-    return final_fold_states(Tables(spark, tables_dir), seed, span)
+def fold_ratings(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return final_fold_states(Tables(spark, tables_dir), seed)
 
 
 def rating_receipts(spark: SparkSession, tables_dir: str, seed: int = 0,
@@ -49,10 +49,10 @@ def rating_receipts(spark: SparkSession, tables_dir: str, seed: int = 0,
     return rt.rating_receipts(_ok_requests(t), cat.seed_ratings(t.talks, seed), span)
 
 
-def update_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
+def update_ratings(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     t = Tables(spark, tables_dir)
     rated = cat.build_rated_catalog(t.talks, t.details, t.images, t.tags, t.related, t.taxonomy, seed)
-    return rt.update_ratings(rated, final_fold_states(t, seed, span))
+    return rt.update_ratings(rated, final_fold_states(t, seed))
 
 
 def submit_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
@@ -63,10 +63,10 @@ def submit_ratings(spark: SparkSession, tables_dir: str, seed: int = 0, span: in
     return rt.request_outcomes(validated, rt.rating_receipts(ok, cat.seed_ratings(t.talks, seed), span))
 
 
-def talk_stats(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
+def talk_stats(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     t = Tables(spark, tables_dir)
     seeded = cat.seed_ratings(t.talks, seed)
-    folded = final_fold_states(t, seed, span).select(F.col("id").alias("_fid"), F.col("avg_rating").alias("_fa"),
+    folded = final_fold_states(t, seed).select(F.col("id").alias("_fid"), F.col("avg_rating").alias("_fa"),
                                                      F.col("num_votes").alias("_fn"))
     cur = seeded.join(folded, seeded["id"] == folded["_fid"], "left")
     return cur.select("id",
@@ -76,11 +76,11 @@ def talk_stats(spark: SparkSession, tables_dir: str, seed: int = 0, span: int =
                                  F.lit(0.0)).alias("avg_rating"))
 
 
-def rating_system_gap(spark: SparkSession, tables_dir: str, seed: int = 0, span: int = DEFAULT_SPAN) -> DataFrame:
+def rating_system_gap(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     t = Tables(spark, tables_dir)
     log = vt.rating_summary(t.votes).select(F.col("talk_id"), F.col("avg_rating").alias("log_avg"),
                                             F.col("total_votes").alias("log_votes"))
-    fold = final_fold_states(t, seed, span).select(F.col("id").alias("talk_id"), F.col("avg_rating").alias("fold_avg"),
+    fold = final_fold_states(t, seed).select(F.col("id").alias("talk_id"), F.col("avg_rating").alias("fold_avg"),
                                                    F.col("num_votes").alias("fold_votes"))
     return log.join(fold, "talk_id", "inner").select(
         "talk_id", "log_avg", "log_votes", "fold_avg", "fold_votes",

@@ -121,9 +121,8 @@ def test_fold_cases(spark):
         votes += [(1000 * i + j, f"t{i}", r) for j, r in enumerate(ratings)]
     v = spark.createDataFrame(votes, "seq bigint, talk_id string, rating double")
     s = spark.createDataFrame(states, "id string, avg_rating double, num_votes bigint")
-    for span in (1 << 20, 7):
-        got = {r.id: (r.avg_rating, r.num_votes) for r in rt.fold_states(v, s, span).collect()}
-        assert got == {f"t{i}": exp for i, (_, _, exp) in enumerate(FOLD_CASES)}
+    got = {r.id: (r.avg_rating, r.num_votes) for r in rt.fold_states(v, s).collect()}
+    assert got == {f"t{i}": exp for i, (_, _, exp) in enumerate(FOLD_CASES)}
 
 
 def test_vote_log_summary_and_validation(spark):

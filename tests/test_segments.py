@@ -72,7 +72,7 @@ def test_fold_matches_sequential_loop(spark, span):
         new = round((avg * n + x) / (n + 1), 1)
         receipts[seq] = (k, avg, new, n + 1)
         cur[k] = (new, n + 1)
-    finals = {r.id: (r.avg_rating, r.num_votes) for r in rt.fold_states(votes, state, span).collect()}
+    finals = {r.id: (r.avg_rating, r.num_votes) for r in rt.fold_states(votes, state).collect()}
     assert finals == cur
     got = {r.seq: (r.talk_id, r.old_avg, r.new_avg, r.total_votes)
            for r in rt.rating_receipts(votes, state, span).collect()}
@@ -93,13 +93,20 @@ def test_fold_of_two_batches_equals_one(spark):
             assert second[k] == v
 
 
-def test_fold_groups_stay_within_the_span(spark):
-    """A key holding most rows is cut into replay groups of at most ``span`` rows."""
-    rows = _hot_log(800, seed=13)
-    votes = spark.createDataFrame([(s, k, x) for s, k, x, _ in rows], "seq bigint, talk_id string, rating double")
-    state = spark.createDataFrame([("hot", 5.0, 2)], "id string, avg_rating double, num_votes bigint")
-    span = 40
-    v, starts, _ = rt.segment_starts(votes, state, span)
-    sizes = rt._replay_groups(v, starts).groupBy("talk_id", "_grp").count()
-    assert sizes.agg(F.max("count")).first()[0] <= span
-    assert sizes.filter(F.col("talk_id") == "hot").count() > 10
+def test_late_votes_of_a_talk_are_not_replayed(spark):
+    """However many votes a talk has, few of them form its group, and the fold needs no Python."""
+    rnd = random.Random(2)
+    rows = [(i, "hot" if i % 3 else f"k{i % 7}", rnd.choice([1.0, 10.0, 5.5])) for i in range(3000)]
+    votes = spark.createDataFrame(rows, "seq bigint, talk_id string, rating double")
+    starts = {"hot": (7.25, 0), "k1": (0.0, 500), "k2": (7.25, 500), "k3": (-3.0, 1), "k4": (10.0, 199)}
+    state = spark.createDataFrame([(k, *v) for k, v in starts.items()], "id string, avg_rating double, num_votes bigint")
+    folded = rt._folded(votes, state)
+    assert folded.where("talk_id = 'hot'").first().replayed == rt.SETTLED
+    found = rt.rating_receipts(votes, state)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    current, expect = dict(starts), {}
+    for seq, talk, x in rows:
+        avg, n = current.get(talk, (0.0, 0))
+        current[talk] = (round((avg * n + x) / (n + 1), 1), n + 1)
+        expect[seq] = (avg, *current[talk])
+    assert {r.seq: (r.old_avg, r.new_avg, r.total_votes) for r in found.collect()} == expect
