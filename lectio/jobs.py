@@ -17,6 +17,7 @@ Parquet snapshot.  The other jobs write several outputs or read other inputs:
 * ``ingest-csv``: the raw CSV exports -> Parquet tables with a round-trip report.
 * ``export-json``: catalog or watch-next lists as JSON lines, one per talk.
 * ``answer-watch-next``: saved catalog -> recommendations for all or chosen talks.
+* ``answer-searches``: saved catalog and search queries -> the talks that each text finds.
 * ``stream-*``: the streaming jobs, reading request files as they arrive.
 """
 
@@ -175,6 +176,14 @@ def job_answer_watch_next(spark, a):
     _write(answer_watch_next(catalog, ids, a.k), a.output, sort_by=["source_id", "rank"], reads=(a.catalog,))
 
 
+def job_answer_searches(spark, a):
+    from lectio.operators.search import answer_searches
+    from lectio.sources.documents import read_documents
+    from lectio.sources.tables import read_table
+    catalog = read_documents(spark, a.catalog, schemas.RATED_CATALOG, "parquet")
+    _write(answer_searches(catalog, read_table(spark, a.tables, "search_queries")), a.output, sort_by=["query", "talk_id"], reads=(a.catalog, a.tables))
+
+
 def job_stream(spark, a):
     from lectio.streaming import runner
     runner.run_stream_job(spark, a.job, a.source, a.tables, a.output, a.checkpoint,
@@ -257,6 +266,11 @@ def main(argv: list[str] | None = None) -> int:
     aw.add_argument("--k", type=int, default=6)
     aw.set_defaults(fn=job_answer_watch_next)
 
+    sq = sub.add_parser("answer-searches")
+    sq.add_argument("--catalog", required=True, help="the stored, rated catalog"); sq.add_argument("--output", required=True)
+    sq.add_argument("--tables", required=True, help="folder with the search queries")
+    sq.set_defaults(fn=job_answer_searches)
+
     for name in ("stream-fold-ratings", "stream-rating-summary", "stream-daily-vote-counts", "stream-assignments"):
         st = sub.add_parser(name)
         st.add_argument("--source", required=True, nargs="+", help="folder(s) the request files arrive in")

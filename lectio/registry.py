@@ -92,6 +92,7 @@ QUERIES = {
     # search
     "search_talks": search.search_talks,
     "classify_search_queries": search.classify_search_queries,
+    "answer_searches": search.answer_searches,
     "lookup_talks": search.lookup_talks,
     "search_hit_counts": search.search_hit_counts,
 }
