@@ -30,8 +30,8 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
 # A worker forgets the words it has seen when it holds more than this.
-HELD_WORDS = 600_000
-SLICE_BYTES = 8_000_000
+HELD_WORDS = 300_000
+SLICE_BYTES = 4_000_000
 
 # No token reaches over a space that something else than white space follows.
 WORD = re.compile(r" (?=\S)")
