@@ -1,4 +1,4 @@
-"""Physical plans: no cartesian products, Python only where the fold needs it,
+"""Physical plans: no cartesian products, no Python,
 top-k planned as a group limit, and scans that prune columns."""
 
 from __future__ import annotations
@@ -7,20 +7,16 @@ import pytest
 
 from lectio.registry import QUERIES
 
-PYTHON_QUERIES = {"fold_ratings", "rating_receipts", "update_ratings", "submit_ratings", "talk_stats",
-                  "rating_system_gap", "watch_next_after_ratings", "recommend_for_classes"}
-
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"related_clusters"}))
-def test_no_cartesian_and_python_only_in_fold(spark, data_root, name):
+def test_no_cartesian_and_no_python(spark, data_root, name):
     plan = _plan(QUERIES[name](spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    uses_python = any(p in plan for p in ("MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython", "ArrowEvalPython"))
-    assert uses_python == (name in PYTHON_QUERIES), name
+    assert not any(p in plan for p in ("MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython", "ArrowEvalPython")), name
 
 
 def test_top_k_is_a_group_limit(spark, data_root):
