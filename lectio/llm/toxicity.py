@@ -48,8 +48,8 @@ def fold(text: str) -> str:
     return lower.translate(FOLD)
 
 
-def learn_lexicon(labelled: DataFrame, max_terms: int = 1000) -> dict[str, float]:
-    """Weights of the insults and of up to ``max_terms`` further terms from ``labelled (text, toxic)``."""
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+    """Weights of the insults and of further terms from ``labelled (text, toxic)``, a sample of bounded size."""
     words = F.split(F.translate(F.lower("text"), LOOKALIKES, LATIN), r"[^\p{L}]+")
     uses = labelled.where("text is not null and toxic is not null").select("toxic", words.alias("w")).select(
         "toxic", F.expr("inline(transform(sequence(0, size(w) - 1), i -> struct(w[i] as term, "
@@ -65,7 +65,7 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = 1000) -> dict[str, float
     scored = terms.where(F.col("toxic_uses") > 0).withColumn("weight", odds)
     strict = (F.col("surroundings") >= MIN_SURROUNDINGS) & (F.col("surroundings") * 2 >= F.col("toxic_uses")) & (F.col("weight") >= 3)
     known = [fold(w) for w in INSULTS]
-    learnt = scored.where(strict | F.col("term").isin(known)).orderBy(F.desc("surroundings"), "term").limit(max_terms + len(known))
+    learnt = scored.where(strict | F.col("term").isin(known)).select("term", "weight")
     seen = {r.term: max(r.weight, 0.0) for r in learnt.collect()}
     return dict.fromkeys(known, DEFAULT_WEIGHT) | seen
 
@@ -74,13 +74,16 @@ class Matcher:
     """Finds lexicon terms as whole words, and stems as beginnings of words, outside exception phrases."""
 
     def __init__(self, lexicon: dict[str, float]):
-        self.search = ahocorasick.Automaton()
+        # A word, a stem and an exception phrase may have the same letters.
+        entries: dict[str, dict[str, float]] = {}
         for term, weight in lexicon.items():
-            if weight > 0:
-                stem = term.rstrip("*")
-                self.search.add_word(stem, (len(stem), weight, stem != term))
+            stem = term.rstrip("*")
+            entries.setdefault(stem, {})["stem" if stem != term else "word"] = max(weight, 0.0)
         for phrase in EXCEPTIONS:
-            self.search.add_word(fold(phrase), (len(phrase), 0.0, False))
+            entries.setdefault(fold(phrase), {})["exception"] = 1.0
+        self.search = ahocorasick.Automaton()
+        for letters, entry in entries.items():
+            self.search.add_word(letters, (len(letters), entry.get("word", 0.0), entry.get("stem", 0.0), "exception" in entry))
         self.search.make_automaton()
 
     def density(self, text: str | None) -> float:
@@ -88,15 +91,23 @@ class Matcher:
         if not text:
             return 0.0
         found: dict[int, tuple[int, float]] = {}  # a word counts once, by its heaviest term
-        clear = []
-        for last, (size, weight, is_stem) in self.search.iter(fold(text)):
+        clear: dict[int, int] = {}
+        for last, (size, word, stem, exception) in self.search.iter(fold(text)):
             start = last - size + 1
-            if not text[max(start - 1, 0):start].isalnum() and (is_stem or not text[last + 1:last + 2].isalnum()):
-                if not weight:
-                    clear.append((start, last))
-                elif weight > found.get(start, (0, 0.0))[1]:
-                    found[start] = last, weight
-        total = sum(w for a, (b, w) in found.items() if not any(c <= a and b <= d for c, d in clear))
+            if text[max(start - 1, 0):start].isalnum():
+                continue
+            whole = not text[last + 1:last + 2].isalnum()
+            weight = max(word, stem) if whole else stem
+            if exception and whole:
+                clear[start] = max(last, clear.get(start, -1))
+            if weight > found.get(start, (0, 0.0))[1]:
+                found[start] = last, weight
+        # One sweep: a term is excused if an exception phrase begins no later and ends no earlier.
+        total, reach, phrases = 0.0, -1, sorted(clear.items(), reverse=True)
+        for start, (last, weight) in sorted(found.items()):
+            while phrases and phrases[-1][0] <= start:
+                reach = max(reach, phrases.pop()[1])
+            total += weight if last > reach else 0.0
         return 100 * total / len(text.split()) if total else 0.0
 
 
@@ -156,6 +167,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score 0.5 or more."""
-    bad = toxicity_scores(docs, training_texts(docs, labels)).where("score >= 0.5").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    """``docs`` without those that score 0.5 or more.  Documents without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    bad = toxicity_scores(docs.select(key.alias("doc_id"), "text"), training_texts(docs, labels)).where("score >= 0.5")
+    return docs.join(bad.select(F.col("doc_id").alias("_toxic_id")), key == F.col("_toxic_id"), "left_anti")

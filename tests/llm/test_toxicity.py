@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import time
+
+import pytest
+
+from lectio.llm import toxicity
 from lectio.llm.toxicity import LATIN, LOOKALIKES, Matcher, toxic_documents, toxicity_scores, without_toxic
 
 
@@ -16,6 +22,23 @@ def test_matches_fold_and_respect_words_and_exceptions():
     assert density("A clown fish. Idiot!") == 50
     assert density("İ idiot") == 100
     assert Matcher({"foul*": 1.0}).density("foulest befoul") == 50
+    for lexicon in ({"abcd*": 2.0, "abcd": 3.0}, {"abcd": 3.0, "abcd*": 2.0}):
+        assert Matcher(lexicon).density("abcdxyz") == 200 and Matcher(lexicon).density("abcd") == 300
+
+
+def test_exceptions_match_a_plain_search(monkeypatch):
+    """Every term against every phrase, on made-up texts; a long text of hits takes no longer for each."""
+    monkeypatch.setattr(toxicity, "EXCEPTIONS", ["clown fish", "a clown", "old idiot box"])
+    found, rnd = Matcher({"clown": 1.0, "idiot": 2.0, "fish": 0.5}), random.Random(4)
+    weights = {"clown": 1.0, "idiot": 2.0, "fish": 0.5}
+    for _ in range(200):
+        words = rnd.choices(["a", "clown", "fish", "old", "idiot", "box"], k=12)
+        spans = [(i, i + len(p)) for p in (["clown", "fish"], ["a", "clown"], ["old", "idiot", "box"]) for i in range(12) if words[i:i + len(p)] == p]
+        total = sum(weights.get(w, 0) for i, w in enumerate(words) if not any(a <= i < b for a, b in spans))
+        assert found.density(" ".join(words)) == pytest.approx(100 * total / 12)
+    start = time.monotonic()
+    assert found.density("clown fish " * 100_000) == 0
+    assert time.monotonic() - start < 10
 
 
 def test_held_out_documents(spark, data_root):
@@ -32,6 +55,6 @@ def test_odd_tables(spark):
     none = spark.createDataFrame([], "text string, toxic int")
     assert toxicity_scores(spark.createDataFrame([], schema), none).collect() == []
     docs = spark.createDataFrame([(1, None, None, ""), (2, "", "x", ""), (3, "you idiot", "x", ""), (4, "you idiot", "x", None),
-                                  (5, "fine words " * 50_000, "", "")], schema)
+                                  (5, "fine words " * 50_000, "", ""), (None, "you idiot", "", ""), (None, "fine", "", "")], schema)
     labels = spark.createDataFrame([(1, None), (3, 1), (9, 0)], "doc_id long, toxic int")
-    assert sorted(r.doc_id for r in without_toxic(docs, labels).collect()) == [1, 2, 5]
+    assert {r.doc_id: r.text and r.text[:4] for r in without_toxic(docs, labels).collect()} == {1: None, 2: "", 5: "fine", None: "fine"}
