@@ -14,6 +14,8 @@ ranked inside segments of bounded size.
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ SMOOTHING = 0.7
 
 def whole_parts(weights: dict[str, float], period: int) -> dict[str, int]:
     """Split ``period`` slots by weight, at least one for each source, by largest remainder."""
-    spare, total = period - len(weights), sum(weights.values())
+    spare, total = period - len(weights), sum(weights.values()) or 1
     exact = {s: spare * w / total for s, w in weights.items()}
     parts = {s: 1 + int(x) for s, x in exact.items()}
     for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: period - sum(parts.values())]:
@@ -39,19 +41,20 @@ def whole_parts(weights: dict[str, float], period: int) -> dict[str, int]:
 
 def period_schedule(spark: SparkSession, parts: dict[str, int]) -> DataFrame:
     """``source, nth, slot``: the slot of each source's nth block in one period."""
-    period, names = sum(parts.values()), sorted(parts)
-    sources = spark.createDataFrame([(names, [parts[s] for s in names])], "names array<string>, parts array<long>")
+    period = sum(parts.values())
     # A block is released when its share of the period begins and due when it ends.
-    released = "state.done[i] < parts[i] and state.done[i] * {p} div parts[i] <= t"
-    due = f"if({released}, ceil((state.done[i] + 1) * {{p}} / parts[i]), 2 * {{p}})"
-    pick = f"array_min(transform(sequence(0, size(parts) - 1), i -> struct({due} as due, i as i))).i"
-    # ``turns`` holds, for each slot so far, the source chosen and how many blocks it had before.
-    schedule = sources.selectExpr("names", f"""aggregate(sequence(0, {{p}} - 1),
-        struct(transform(parts, x -> 0L) as done, cast(array() as array<struct<i: int, nth: bigint>>) as turns),
-        (state, t) -> transform(array({pick}), c -> struct(
-            transform(state.done, (d, j) -> if(j = c, d + 1, d)) as done,
-            concat(state.turns, array(struct(c as i, state.done[c] as nth))) as turns))[0]).turns as turns""".format(p=period))
-    return schedule.selectExpr("names", "posexplode(turns) as (slot, turn)").selectExpr("names[turn.i] as source", "turn.nth", "slot")
+    waiting = [(0, s, 0) for s in sorted(parts)]
+    released: list[tuple[int, str, int]] = []
+    turns = []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, source, nth = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(nth + 1) * period // parts[source]), source, nth))
+        _, source, nth = heapq.heappop(released)
+        turns.append((source, nth, slot))
+        if nth + 1 < parts[source]:
+            heapq.heappush(waiting, ((nth + 1) * period // parts[source], source, nth + 1))
+    return spark.createDataFrame(turns, "source string, nth long, slot long")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
@@ -60,7 +63,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
 
     Reading in order of ``slot`` and ``place`` gives the mixture.  ``weights`` are
     relative and name the sources to favour; others, or all without it, weigh
-    their smoothed share of the text.  A null source is the source ``""``, a null
+    their smoothed share of the text.  As no document is dropped, a source of
+    weight 0 still gets one block in each period.  A null source is the source ``""``, a null
     or empty text has length 0, copies are placed like any document, and an empty
     table gives no rows.  ``docs`` needs ``doc_id, source, text``.
     """
@@ -80,7 +84,7 @@ def _placed(docs: DataFrame, weights: dict[str, float] | None = None, block_char
     if not sizes:
         return rows.selectExpr("*", "0L as block", "0L as slot", "0L as place")
     total = sum(r.chars for r in sizes) or 1
-    shares = {r.source: (weights or {}).get(r.source) or max(r.chars / total, 1e-9) ** SMOOTHING for r in sizes}
+    shares = {r.source: (weights or {}).get(r.source, max(r.chars / total, 1e-9) ** SMOOTHING) for r in sizes}
     parts = whole_parts(shares, max(period, 10 * len(shares)))
     plan = F.broadcast(period_schedule(spark, parts))  # one row for each slot of the period
     known = F.broadcast(spark.createDataFrame([(r.source, -(-r.n // SEGMENT_DOCUMENTS), parts[r.source]) for r in sizes],

@@ -20,6 +20,21 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
         assert all(abs(seen[s] - parts[s] * (r.slot + 1) / 400) < 1 for s in parts)
 
 
+def test_many_sources_are_scheduled_whole(spark):
+    parts = whole_parts({f"s{i}": float(i % 50) for i in range(5000)}, 50_000)
+    rows = period_schedule(spark, parts).collect()
+    assert Counter(r.source for r in rows) == parts
+    assert all(r.nth * 50_000 // parts[r.source] <= r.slot < -(-(r.nth + 1) * 50_000 // parts[r.source]) for r in rows)
+
+
+def test_a_weight_of_zero_gives_the_least_share(spark):
+    docs = spark.createDataFrame([(i, "x" * 1000, "ab"[i % 2]) for i in range(100)], "doc_id long, text string, source string")
+    slots = {s: [r.slot for r in mix_sources(docs, {"a": 0, "b": 1}, block_chars=1000, period=100).collect() if r.source == s] for s in "ab"}
+    assert len(slots["a"]) == len(slots["b"]) == 50
+    assert max(slots["b"]) < 100 < max(slots["a"])
+    assert mix_sources(docs, {"a": 0, "b": 0}).count() == 100
+
+
 def test_documents_fill_blocks_in_order(spark):
     rows = [(i, "x" * (i % 7), "big" if i % 3 else f"s{i % 5}", None) for i in range(3000)] + [(3000, None, None, "y"), (3001, "", "s1", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string")
