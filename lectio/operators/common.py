@@ -63,12 +63,16 @@ def with_position(table: DataFrame, name: str = "position") -> DataFrame:
     """Number the rows of a table read from Parquet files, from 0, in the order in which they were written.
 
     Reading packs files into tasks by size, so the order of rows read says nothing.
+    A column ``name`` that the table already has is replaced.
     """
+    kept = [c for c in table.columns if c.lower() != name.lower()]
     rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # Names pad the number of the writing task to five digits only.
+    writer = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(writer, F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("_file").agg(F.count("*").alias("held")).select(
         "_file", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("_begin"))  # one row for each file
-    return rows.join(F.broadcast(files), "_file").select(*table.columns, (F.col("_begin") + F.col("_row")).alias(name))
+    return rows.join(F.broadcast(files), "_file").select(*kept, (F.col("_begin") + F.col("_row")).alias(name))
 
 
 def join_spread(rows: DataFrame, details: DataFrame, key: str, by: str, how: str = "inner", parts: int = 8) -> DataFrame:
