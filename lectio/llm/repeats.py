@@ -209,18 +209,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that lose words; all others stay whole.  Null and empty texts and texts
     under ``window`` words lose nothing, repeats inside one document count only
     where an earlier document holds them too, and an empty table gives no rows.
-    Ids must be unique whole numbers; other columns are ignored.
+    Ids are whole numbers, each of one text.  A repeated row gives no further row;
+    other columns are ignored.
     """
     texts = texts_by_id(docs, id_col, text_col)
     named = stage_table(texts.mapInArrow(_name_symbols(window), "doc_id long, n_words long, whole binary, names array<long>"), "repeat-symbols")
     # Copies of a whole text lose every word and need no search; the first of them stands for all.
     first = stage_table(named.groupBy("whole").agg(F.min("doc_id").alias("first"), F.any_value("names").alias("names")), "repeat-texts")
-    copies = named.select("doc_id", "n_words", "whole").join(first.select("whole", "first"), "whole").where("doc_id > first")
+    copies = named.select("doc_id", "n_words", "whole").join(first.select("whole", "first"), "whole").where("doc_id > first").select("doc_id", "n_words").distinct()
     uses = first.select(F.col("first").alias("doc_id"), F.explode("names").alias("name"))
     spread = uses.groupBy("name").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     shared = uses.join(stage_table(spread, "repeat-shared"), "name").groupBy("doc_id").agg(F.collect_list(
         F.struct("name", F.expr("lo < doc_id").alias("earlier"), F.expr("hi > doc_id").alias("later"))).alias("shared"))
-    windows = stage_table(texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
+    # The join has brought repeated rows together; one of them is searched.
+    windows = stage_table(texts.join(shared, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "shared").mapInArrow(
         _find_windows(window), "doc_id long, text string, position array<int>, first array<long>, second array<int>"),
         "repeat-windows")
     each = windows.select("doc_id", F.inline(F.arrays_zip("position", "first", "second")))

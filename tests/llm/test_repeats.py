@@ -62,3 +62,10 @@ def test_empty_table_and_other_columns(spark):
     kept = without_repeats(spark.createDataFrame(rows, table.schema))
     assert kept.columns == table.columns
     assert sorted(map(tuple, kept.collect())) == [(1, text, None, 9), (3, "tail", "c", 4), (4, None, "d", None)]
+
+
+def test_repeated_rows_stay_as_many(spark):
+    text = " ".join(f"t{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, "tail " + text), (3, "tail " + text), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, without_repeats(docs).collect())) == [(1, text), (1, text), (3, "tail"), (3, "tail"), (4, None), (4, None)]
