@@ -166,12 +166,18 @@ def late_votes(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
                        (F.unix_micros("_max_before") - F.unix_micros("ts")).alias("lateness_us"))
 
 
-def approx_distinct_voters(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Accepted votes per talk and a HyperLogLog++ estimate of distinct students."""
+def approx_distinct_voters(votes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Accepted votes per talk and a HyperLogLog estimate of distinct students.
+
+    The sketch of a talk grows with its voters up to ``2**lg_k`` bytes (a standard error
+    of 0.8 %), so the many talks with few voters take little memory.
+    """
     acc = accepted_votes(votes)
+    # Sketches skip empty strings, but not their hashes.
+    student = F.when(F.col("student_id").isNotNull(), F.xxhash64("student_id"))
     return acc.groupBy("talk_id").agg(
         F.count(F.lit(1)).alias("votes"),
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("approx_students"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(student, lg_k)).cast("double").alias("approx_students"))
 
 
 def approx_rating_quantiles(votes: DataFrame, accuracy: int = 10_000) -> DataFrame:

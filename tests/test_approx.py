@@ -21,6 +21,16 @@ def test_distinct_voters_within_five_percent(spark, data_root):
         assert abs(est - exact[k][1]) <= 0.05 * exact[k][1], (k, est, exact[k])
 
 
+def test_talks_with_few_voters_take_little_memory(spark):
+    """A sketch of full size for each of 60,000 talks would take hundreds of megabytes."""
+    votes = spark.range(60_000).selectExpr("id AS seq", "current_timestamp() AS ts", "string(id) AS talk_id",
+                                           "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 's' END AS student_id", "5D AS rating")
+    found = vt.approx_distinct_voters(votes)
+    rows = found.groupBy(F.col("talk_id").cast("long") % 3).agg(F.min("approx_students"), F.max("approx_students")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1), (1, 1, 1), (2, 0, 0)]
+    assert "approx_count_distinct" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quantiles_are_near_the_exact_rank(spark, data_root):
     votes = Tables(spark, f"{data_root}/sf0.01").votes
     q = {r.talk_id: (r.p50, r.p90) for r in vt.approx_rating_quantiles(votes).collect()}
