@@ -9,6 +9,8 @@ from lectio.session import checkpoint_dir, scratch_path
 
 # A side is broadcast only when it is proven to hold at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
+# Rows that one task compares by a nearly unique key.
+ROWS_PER_TASK = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
@@ -97,9 +99,13 @@ def dedupe_by(df: DataFrame, key: str = "seq") -> DataFrame:
     """Keep one row per ``key``.
 
     A redelivered request repeats every column of its first delivery, so one
-    row per ``key`` is one row per distinct row.  ``distinct`` plans a hash
-    aggregate that drops copies map-side before the shuffle, where
-    ``dropDuplicates([key])`` would sort every row to keep the first.
+    row per ``key`` is one row per distinct row.  Nearly all rows differ, so they
+    are dealt out first, and a task holds ``ROWS_PER_TASK`` rows however many there are.
     """
     assert key in df.columns
-    return df.distinct()
+    return df.repartition(task_count(df), key).distinct()
+
+
+def task_count(table: DataFrame) -> int:
+    """Over how many tasks the rows of ``table`` are dealt to be compared by a nearly unique key."""
+    return table.count() // ROWS_PER_TASK + 1

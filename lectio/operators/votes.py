@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectio.functions import labels as L
 from lectio.functions.rounding import round_binary_half_up
 from lectio.functions.text import is_blank
-from lectio.operators.common import dedupe_by, join_spread, stage_table, talk_ids
+from lectio.operators.common import dedupe_by, join_spread, stage_table, talk_ids, task_count
 from lectio.operators.segments import DEFAULT_SPAN, running_max_before, running_totals
 
 
@@ -147,14 +147,20 @@ def student_activity(votes: DataFrame) -> DataFrame:
 def vote_status_counts(votes: DataFrame, talks: DataFrame) -> DataFrame:
     """Votes per UTC day and status, and how many raw rows were redeliveries.
 
-    Raw rows are validated as they are (copies of a seq share day and status),
-    counted per (seq, day, status), and those counts summed per (day, status):
-    two partial aggregations and no join on seq.
+    Copies of a seq share day, talk and rating.  Votes are counted per day and talk
+    before the talks are looked up, so a talk that draws many votes is a few rows there.
     """
-    checked = vote_status(votes, talks).select("seq", utc_day(F.col("ts")).alias("day"), "status")
-    per_seq = checked.groupBy("seq", "day", "status").agg(F.count(F.lit(1)).alias("_copies"))
-    return per_seq.groupBy("day", "status").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum(F.col("_copies") - 1).cast("bigint").alias("redelivered"))
+    tasks = task_count(votes)
+    checked = votes.repartition(tasks, "seq").select(
+        "seq", utc_day(F.col("ts")).alias("day"), "talk_id", rating_check(F.col("talk_id"), F.col("rating")).alias("status"))
+    per_seq = checked.groupBy("seq", "day", "talk_id", "status").agg(F.count(F.lit(1)).alias("_copies"))
+    per_talk = per_seq.repartition(tasks, "talk_id", "day").groupBy("day", "talk_id", "status").agg(
+        F.count(F.lit(1)).alias("votes"), F.sum(F.col("_copies") - 1).alias("redelivered"))
+    known = talk_ids(talks, "_known_id")
+    found = per_talk.join(known, per_talk["talk_id"] == known["_known_id"], "left")
+    status = F.when((F.col("status") == L.OK) & F.col("_known_id").isNull(), L.NOT_FOUND).otherwise(F.col("status"))
+    return found.groupBy("day", status.alias("status")).agg(
+        F.sum("votes").alias("votes"), F.sum("redelivered").alias("redelivered"))
 
 
 def late_votes(votes: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
