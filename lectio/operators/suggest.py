@@ -36,9 +36,12 @@ class SubjectModel(NamedTuple):
 
 
 def talk_tokens(texts: DataFrame) -> DataFrame:
-    """Distinct lower-case word tokens per talk from ``(id, text)`` rows."""
-    words = F.split(F.lower(F.col("text")), TOKEN_SPLIT)
-    return texts.select("id", F.explode(F.array_distinct(words)).alias("token")).filter(F.col("token") != "").distinct()
+    """Distinct lower-case word tokens per talk from ``(id, text)`` rows, one for each talk.
+
+    Repeats are dropped inside a talk's list, so no task compares the tokens of many talks.
+    """
+    words = F.array_distinct(F.split(F.lower(F.col("text")), TOKEN_SPLIT))
+    return texts.select("id", F.explode(words).alias("token")).filter(F.col("token") != "")
 
 
 def train_subject_model(tokens: DataFrame, labels: DataFrame, alpha: float = 1.0) -> SubjectModel:

@@ -65,3 +65,9 @@ def test_scores_equal_direct_computation(spark):
             expect[i, s] = score
     assert got.keys() == expect.keys()
     assert all(abs(got[k] - expect[k]) < 1e-6 for k in expect)
+
+
+def test_tokens_of_different_talks_are_not_compared(spark):
+    tokens = sg.talk_tokens(spark.createDataFrame([("1", "Sea sea, deep SEA"), ("2", "sea"), ("3", None)], "id string, text string"))
+    assert sorted(map(tuple, tokens.collect())) == [("1", "deep"), ("1", "sea"), ("2", "sea")]
+    assert "Aggregate" not in tokens._jdf.queryExecution().executedPlan().toString()
