@@ -44,23 +44,30 @@ def last_batch(table: DataFrame) -> int:
     return max((int(n) for file in table.inputFiles() for n in re.findall(r"/batch=(\d+)/", file)), default=0)
 
 
-def _unknown(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows whose ``seq`` is not ``stored``; only the ranges that ``rows`` touch are read."""
+def _unknown(rows: DataFrame, stored: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Rows whose ``seq`` is not ``stored``; only the ranges that ``rows`` touch are read.
+
+    ``ranges`` lists them with ``status`` where reading them from ``rows`` would cost a shuffle.
+    """
     # A comparison on the smaller side lets Spark prune the other's partitions while it runs.
-    touched = broadcast_if_small(rows.where("status <> ''").select("seq_range").distinct())
+    touched = broadcast_if_small((rows if ranges is None else ranges).where("status <> ''").select("seq_range").distinct())
     held = stored.join(touched, "seq_range", "left_semi")
-    return rows.join(held.select("seq_range", "seq"), ["seq_range", "seq"], "left_anti")
+    return rows.join(held.select("seq"), "seq", "left_anti")
 
 
 def new_votes(votes: DataFrame, log: str, quarantine: str) -> DataFrame:
-    """Votes that neither the log nor the quarantine holds, each seq once, with ``status`` and ``seq_range``."""
+    """Votes that neither the log nor the quarantine holds, each seq once, with ``status`` and ``seq_range``.
+
+    Votes are dealt by ``seq`` once, both to drop copies and to meet the stored ones.
+    """
     spark = votes.sparkSession
-    rows = dedupe_by(votes.select("seq", "ts", "talk_id", "student_id", "rating")).select(
-        "*", rating_check(F.col("talk_id"), F.col("rating")).alias("status"), segment_of(F.col("seq"), SEQ_RANGE).alias("seq_range"))
-    rows = stage_table(rows, "votes-arrived")
-    for path in (log, quarantine):
-        rows = _unknown(rows, read_batches(spark, path, "seq long, seq_range long"))
-    return stage_table(rows, "votes-new")
+    checked = [rating_check(F.col("talk_id"), F.col("rating")).alias("status"), segment_of(F.col("seq"), SEQ_RANGE).alias("seq_range")]
+    rows = dedupe_by(votes.select("seq", "ts", "talk_id", "student_id", "rating"))
+    stored = [table for path in (log, quarantine) if last_batch(table := read_batches(spark, path, "seq long, seq_range long"))]
+    ranges = stage_table(votes.select(*checked).distinct(), "ranges-arrived") if stored else None
+    for table in stored:
+        rows = _unknown(rows, table, ranges)
+    return stage_table(rows.select("*", *checked), "votes-new")
 
 
 def talk_totals(spark: SparkSession, log: str) -> DataFrame:

@@ -59,3 +59,10 @@ def test_means_do_not_depend_on_order(spark):
     for span in (1, 3, 1 << 20):
         last = vt.running_rating_summary(votes, span).where("total_votes = 4").collect()
         assert len(last) == 24 and {r.avg_rating for r in last} == {8.3}
+
+
+def test_new_votes_are_written_once(spark, scratch, monkeypatch):
+    written, stage = [], vl.stage_table
+    monkeypatch.setattr(vl, "stage_table", lambda df, label: written.append("seq" in df.columns) or stage(df, label))
+    new = vl.new_votes(_votes(spark, (1, "a", 10.0), (1, "a", 10.0), (2, None, 1.0)), f"{scratch}/log", f"{scratch}/rejected")
+    assert sorted((r.seq, r.status) for r in new.collect()) == [(1, "ok"), (2, "missing_field")] and written == [True]
