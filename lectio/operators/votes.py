@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from lectio.functions import labels as L
 from lectio.functions.rounding import round_binary_half_up
 from lectio.functions.text import is_blank
-from lectio.operators.common import dedupe_by, join_spread, stage_table, talk_ids, task_count
+from lectio.operators.common import dedupe_by, join_spread, stage_table, talk_ids, task_count, with_position
+from lectio.operators.overlap import BEST, Sizes, most_similar
 from lectio.operators.segments import DEFAULT_SPAN, running_max_before, running_totals
 
+# Talks with more voters are not gathered in one task.
+MANY_VOTERS = 100_000
+# Pairs of talks of one student that one task counts.
+PAIRS_PER_TASK = 10_000_000
+
 
 def utc_day(ts) -> F.Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
@@ -120,20 +126,35 @@ def talks_voted_together(votes: DataFrame, talks: DataFrame, k: int = 6) -> Data
     """For every talk, the ``k`` others whose voters overlap most with its own.
 
     ``similarity`` is the share of students with an accepted vote for either talk
-    who voted both.  Talks meet only through a common student, each pair once, and
-    carry their number of voters along, so the counted pairs need no further join.
+    who voted both.  Each talk gets the talk lists of its voters, as short numbers, and
+    all that it shares is counted in one place, so no pair of talks is shuffled.  The few
+    talks with more than ``MANY_VOTERS`` are counted where the others are.
     """
-    accepted = validate_votes(votes, talks).filter((F.col("status") == L.OK) & (F.col("student_id") != ""))
+    accepted = validate_votes(votes).filter((F.col("status") == L.OK) & (F.col("student_id") != ""))
     voters = stage_table(accepted.select("talk_id", "student_id").distinct(), "talk-voters")
-    sizes = voters.groupBy("talk_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = join_spread(voters, sizes, "talk_id", by="student_id")
-    a, b = (sized.select("student_id", F.col("talk_id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    pairs = a.join(b, "student_id").filter("a < b").groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared"))
-    similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    way = lambda x, y: F.struct(F.col(x).alias("talk_id"), F.col(y).alias("other_id"))
-    both_ways = pairs.select("shared", similarity.alias("similarity"), F.inline(F.array(way("a", "b"), way("b", "a"))))
-    best = Window.partitionBy("talk_id").orderBy(F.desc("similarity"), "other_id")
-    return both_ways.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
+    sizes = voters.groupBy("talk_id").agg(F.count(F.lit(1)).alias("n")).join(talk_ids(talks, "talk_id"), "talk_id")
+    numbered = with_position(stage_table(sizes.orderBy(F.desc("n"), "talk_id"), "talk-sizes"), "number").withColumn(
+        "number", F.col("number").cast("int"))
+    by_size = Sizes({r["n"]: r["count"] for r in numbered.groupBy("n").count().collect()})
+    large = by_size.above(MANY_VOTERS)
+
+    listed = join_spread(voters, numbered.select("talk_id", "number"), "talk_id", by="student_id").select("student_id", "number")
+    lists = stage_table(listed.repartition("student_id").groupBy("student_id").agg(F.sort_array(F.collect_list("number")).alias("others"))
+                        .select("others").filter(F.size("others") > 1), "voted-lists")
+    length = F.size("others").cast("bigint")
+    tasks = (lists.select(F.sum(length * length)).first()[0] or 0) // PAIRS_PER_TASK + 1
+    own = lists.select(F.explode(F.filter("others", lambda x: x >= large)).alias("a"), "others")
+    best = own.repartition(tasks, "a").sortWithinPartitions("a").mapInArrow(lambda rows: most_similar(rows, by_size, large, k), BEST)
+    if large:
+        both = lists.select(F.filter("others", lambda x: x < large).alias("others")).select(F.explode("others").alias("a"), "others")
+        pairs = both.select("a", F.explode("others").alias("b")).filter("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+        n = lambda x: numbered.filter(F.col("number") < large).select(F.col("number").alias(x), F.col("n").alias(f"n_{x}"))
+        best = best.union(pairs.join(n("a"), "a").join(n("b"), "b").select(
+            "a", "b", "shared", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))))
+    name = lambda x, y: numbered.select(F.col("number").alias(x), F.col("talk_id").alias(y))
+    named = best.join(name("b", "other_id"), "b").join(name("a", "talk_id"), "a")
+    order = Window.partitionBy("talk_id").orderBy(F.desc("similarity"), "other_id")
+    return named.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "talk_id", F.col("rank").cast("int"), "other_id", "shared", "similarity")
 
 
