@@ -11,7 +11,7 @@ from lectio.functions import labels as L
 from lectio.operators import classrooms as cr
 from lectio.operators import ratings as rt
 from lectio.operators import votes as vt
-from lectio.streaming.sinks import batch_folder_writer, latest_per_key
+from lectio.streaming.sinks import batch_folder_writer
 
 # --- the rating fold --------------------------------------------------------------
 
@@ -21,7 +21,7 @@ FOLD_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("talk
 
 
 def fold_ratings_stream(requests: DataFrame, talks: DataFrame, start_state: DataFrame) -> DataFrame:
-    """Accepted rating requests, each seq once, with the state their talk starts from.
+    """Accepted rating requests with the state their talk starts from, for ``log_writer``.
 
     The rounded mean depends on the order of ``seq``, and a request may arrive
     after later ones.  So the stream keeps a log of requests, and ``fold_view``
@@ -31,7 +31,7 @@ def fold_ratings_stream(requests: DataFrame, talks: DataFrame, start_state: Data
     validated = rt.validate_rating_requests(decoded, talks).filter(F.col("status") == L.OK)
     start = start_state.select(F.col("id").alias("talk_id"), F.coalesce("avg_rating", F.lit(0.0)).alias("start_avg"),
                                F.coalesce("num_votes", F.lit(0)).cast("bigint").alias("start_votes"))
-    return _once_per_seq(validated.join(start, "talk_id", "left").select(*FOLD_OUT.fieldNames()))
+    return validated.join(start, "talk_id", "left").select(*FOLD_OUT.fieldNames())
 
 
 # --- per-key sums and counts of accepted votes ---------------------------------
@@ -43,42 +43,25 @@ def count_sink_schema(key_names):
                                       T.StructField("last_seq", T.LongType())])
 
 
-def _once_per_seq(df: DataFrame) -> DataFrame:
-    """Each seq once, in whatever order requests arrive.
-
-    The state holds every seq seen: any bound on it would lose requests that
-    arrive later than the bound, or count a late copy twice.
-    """
-    return df.dropDuplicates(["seq"])
-
-
 def accepted_arrivals(votes: DataFrame) -> DataFrame:
-    """Accepted votes of a stream, each seq once."""
-    return _once_per_seq(votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK))
+    """Accepted votes of a stream with their UTC day, for ``count_writer``; late votes keep their own day."""
+    accepted = votes.filter(vt.rating_check(F.col("talk_id"), F.col("rating")) == L.OK)
+    return accepted.select("seq", vt.utc_day(F.col("ts")).alias("day"), "talk_id", vt.exact_rating(F.col("rating")).alias("rating"))
 
 
-def rating_summary_stream(votes: DataFrame) -> DataFrame:
-    """Streaming per-talk sum and count of accepted votes (``talk_id, total, n, last_seq``),
-    as a built-in streaming aggregation."""
-    return accepted_arrivals(votes).groupBy("talk_id").agg(
-        F.sum(vt.exact_rating(F.col("rating"))).alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
+def _current_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("total").cast("decimal(28,16)").alias("total"), F.sum("n").alias("n"))
 
 
-def daily_vote_counts_stream(votes: DataFrame) -> DataFrame:
-    """Streaming accepted-vote counts per UTC day and talk; late votes count on their own day."""
-    return accepted_arrivals(votes).groupBy(vt.utc_day(F.col("ts")).alias("day"), "talk_id").agg(
-        F.sum(vt.exact_rating(F.col("rating"))).alias("total"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
-
-
-def summary_view(updates: DataFrame) -> DataFrame:
-    """Current per-talk summary from the sink of ``rating_summary_stream``."""
-    cur = latest_per_key(updates, ["talk_id"], "n")
+def summary_view(counts: DataFrame) -> DataFrame:
+    """Current per-talk summary from the counts of all micro-batches."""
+    cur = _current_counts(counts, ["talk_id"])
     return cur.select("talk_id", vt.mean_rating(F.col("total"), F.col("n")).alias("avg_rating"),
                       F.col("n").alias("total_votes"))
 
 
-def daily_counts_view(updates: DataFrame) -> DataFrame:
-    cur = latest_per_key(updates, ["day", "talk_id"], "n")
+def daily_counts_view(counts: DataFrame) -> DataFrame:
+    cur = _current_counts(counts, ["day", "talk_id"])
     return cur.select("day", "talk_id", F.col("n").alias("votes"))
 
 
@@ -99,12 +82,10 @@ PAIR_OUT = T.StructType([T.StructField("classroom_id", T.StringType()), T.Struct
 
 
 def assignment_entries_stream(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
-    """Accepted assignment entries, each seq once, decoded and validated in the stream
-    (append output for an entry log)."""
+    """Accepted assignment entries, decoded and validated in the stream, for ``log_writer``."""
     decoded = cr.decode_assignment_requests_stream(requests)
     ok = cr.validate_assignments(decoded, classrooms).filter(F.col("status") == L.OK)
-    return _once_per_seq(ok.select("classroom_id", "seq", "prof_email", "subject", "video_id", "date")).select(
-        *ENTRY_OUT.fieldNames())
+    return ok.select(*ENTRY_OUT.fieldNames())
 
 
 def assigned_pairs_stream(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
@@ -140,10 +121,13 @@ def classrooms_view(classrooms: DataFrame, entries: DataFrame, pairs: DataFrame)
 
 
 def start_to_folder(stream: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "update",
-                    available_now: bool = True, query_name: str | None = None):
-    """Start ``stream`` into an idempotent batch-folder sink with a checkpoint."""
+                    available_now: bool = True, query_name: str | None = None, write=None):
+    """Start ``stream`` into an idempotent batch-folder sink with a checkpoint.
+
+    ``write`` is the ``foreachBatch`` function; by default each micro-batch is written as it is.
+    """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_folder_writer(sink_path)))
+              .foreachBatch(write or batch_folder_writer(sink_path)))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

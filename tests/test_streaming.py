@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
+from lectio import schemas
 from lectio.plans import classrooms as class_plans
 from lectio.plans import ratings as rating_plans
 from lectio.plans import votes as vote_plans
@@ -55,3 +59,19 @@ def test_stream_assignments_equal_batch(spark, data_root, scratch):
     appended = {r.classroom_id: r.assignments for r in class_plans.append_assignments(spark, tables).collect()}
     added = {r.classroom_id: r.assigned_talks for r in class_plans.add_assigned_talks(spark, tables).collect()}
     assert got == {k: (appended[k], added[k]) for k in appended}
+
+
+def test_counted_votes_are_kept_in_files(spark, scratch):
+    """A copy that arrives after a restart is left out by the files of the checkpoint, not by state that executors hold."""
+    def deliver(*votes):
+        rows = [(seq, datetime(2026, 1, day, tzinfo=timezone.utc), talk, "s", 5.0) for seq, day, talk in votes]
+        spark.createDataFrame(rows, schemas.VOTES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        runner.run_stream_job(spark, "stream-daily-vote-counts", [f"{scratch}/in"], scratch, f"{scratch}/out", f"{scratch}/ck")
+
+    deliver((5_000_000, 2, "a"), (5_000_001, 2, "a"), (5_000_001, 2, "a"), (7, 1, "b"))
+    deliver((5_000_000, 2, "a"), (8, 2, "a"), (9_000_000, 3, "b"))
+    deliver((7, 1, "b"), (6, 1, "b"))
+    found = {(r.day.day, r.talk_id): r.votes for r in runner.daily_counts_result(spark, f"{scratch}/out").collect()}
+    assert found == {(2, "a"): 3, (1, "b"): 2, (3, "b"): 1}
+    assert spark.read.parquet(f"{scratch}/ck/counted").agg(F.sum("n")).first()[0] == 6
+    assert not os.path.exists(f"{scratch}/ck/state")
